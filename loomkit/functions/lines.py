@@ -24,7 +24,12 @@ def split_dropping_trailing_empty(col: Column, delimiter: str) -> Column:
     kept, an empty string gives one empty field and a non-empty string made
     only of delimiters gives no fields at all.
     """
-    parts = F.split(col, re.escape(delimiter), -1)
+    return split_on_pattern(col, re.escape(delimiter))
+
+
+def split_on_pattern(col: Column, pattern: str) -> Column:
+    """Split ``col`` on a regular expression with the same rules as above."""
+    parts = F.split(col, pattern, -1)
     last_filled_from_end = F.array_position(F.reverse(F.transform(parts, lambda x: x != "")), True)
     keep = F.when(last_filled_from_end == 0, F.lit(0)).otherwise(
         F.size(parts) - last_filled_from_end + 1
