@@ -32,7 +32,11 @@ def _report_rows(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-REPORT_ORDER = [F.desc("ucnt"), F.asc("movie_id"), F.asc("title")]
+def report_order() -> list:
+    """Most widely rated first; ties by movie id, then title."""
+    return [F.desc("ucnt"), F.asc("movie_id"), F.asc("title")]
+
+
 REPORT_COLUMNS = ["pos", "movie_id", "title", "rmax", "rmin", "ucnt"]
 
 
@@ -42,12 +46,12 @@ def item_rating_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     Statistics are aggregated before the join, so the join sees one row per
     rated movie; a movie with several catalogue lines gives one row per line.
     """
-    return with_position(_report_rows(ratings, movies), REPORT_ORDER).select(*REPORT_COLUMNS)
+    return with_position(_report_rows(ratings, movies), report_order()).select(*REPORT_COLUMNS)
 
 
 def head_rows(ratings: DataFrame, movies: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` rows of the rating report, computed with a bounded top-k."""
-    return top_k(_report_rows(ratings, movies), REPORT_ORDER, n).select(*REPORT_COLUMNS)
+    return top_k(_report_rows(ratings, movies), report_order(), n).select(*REPORT_COLUMNS)
 
 
 def sort_by_popularity(ratings: DataFrame) -> DataFrame:

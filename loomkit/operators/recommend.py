@@ -39,16 +39,19 @@ def als(rank: int = 20, max_iter: int = 10, reg_param: float = 0.01, seed: int =
 
 
 def require_int32_ids(ratings: DataFrame) -> DataFrame:
-    """Fail the job on an id outside signed 32 bits instead of wrapping it."""
-    bad = lambda c: (F.col(c) < INT32_MIN) | (F.col(c) > INT32_MAX)
-    check = F.when(bad("user_id") | bad("movie_id"), F.raise_error(F.lit("rating id beyond 32 bits")))
-    return ratings.withColumn("_id_check", check).drop("_id_check").select(
-        F.col("user_id").cast("int").alias("user_id"), F.col("movie_id").cast("int").alias("movie_id"), "rating"
-    )
+    """user_id and movie_id as int; an id outside signed 32 bits fails the job instead of wrapping."""
+
+    def checked(c: str):
+        beyond = (F.col(c) < INT32_MIN) | (F.col(c) > INT32_MAX)
+        message = F.concat(F.lit(f"{c} beyond 32 bits: "), F.col(c).cast("string"))
+        return F.when(beyond, F.raise_error(message)).otherwise(F.col(c)).cast("int").alias(c)
+
+    return ratings.select(checked("user_id"), checked("movie_id"), "rating")
 
 
 def fit_als(train: DataFrame, **params) -> ALSModel:
-    return als(**params).fit(train.select("user_id", "movie_id", "rating"))
+    """Fit ALS on the ratings of ``train`` after checking that every id fits in 32 bits."""
+    return als(**params).fit(require_int32_ids(train))
 
 
 def factor_table(model: ALSModel) -> DataFrame:
