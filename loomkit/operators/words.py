@@ -47,26 +47,6 @@ def token_counts(lines: DataFrame) -> DataFrame:
     return tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _summarise(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition's words, kept to ``counters`` entries.
-
-    Each Arrow batch is counted with pandas and merged into the running
-    summary; whenever the summary grows past ``counters`` entries, the
-    (counters+1)-th largest count is subtracted from every entry and
-    entries that reach zero are dropped. Memory is bounded by the summary
-    plus one batch, and each word's count is low by at most
-    (words seen) / (counters + 1).
-    """
-    summary = pd.Series(dtype="int64")
-    for batch in batches:
-        seen = batch["word"].value_counts()
-        summary = summary.add(seen, fill_value=0).astype("int64")
-        if len(summary) > counters:
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    yield pd.DataFrame({"word": summary.index.astype(object), "n": summary.to_numpy(dtype="int64")})
-
-
 def approx_top_words(lines: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
     """Words whose count exceeds ``support`` of all words, found with bounded memory.
 
@@ -80,8 +60,29 @@ def approx_top_words(lines: DataFrame, support: float = 0.001, error: float = 0.
     with counts between exact - error * N and exact.
     """
     counters = math.ceil(1.0 / error)
+
+    # Defined here so the function ships to the Python workers by value.
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Misra-Gries summary of one partition's words, kept to ``counters`` entries.
+
+        Each Arrow batch is counted with pandas and merged into the running
+        summary; whenever the summary grows past ``counters`` entries, the
+        (counters+1)-th largest count is subtracted from every entry and
+        entries that reach zero are dropped. Memory is bounded by the summary
+        plus one batch, and each word's count is low by at most
+        (words seen) / (counters + 1).
+        """
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            seen = batch["word"].value_counts()
+            summary = summary.add(seen, fill_value=0).astype("int64")
+            if len(summary) > counters:
+                cut = summary.nlargest(counters + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        yield pd.DataFrame({"word": summary.index.astype(object), "n": summary.to_numpy(dtype="int64")})
+
     all_words = words(lines)
-    summaries = all_words.mapInPandas(lambda it: _summarise(it, counters), "word string, n bigint")
+    summaries = all_words.mapInPandas(summarise, "word string, n bigint")
     total = all_words.select(F.count(F.lit(1))).scalar()
     merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
     return merged.where(F.col("n") >= total * F.lit(support - error)).select("word", "n")

@@ -7,10 +7,15 @@ all reports agree on which lines count.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomkit.functions.lines import field, split_dropping_trailing_empty
 from loomkit.operators import ratings as ops
+from loomkit.plans.line_sql import PARSED_MOVIES_CTE, PARSED_RATINGS_CTE, PARSED_USERS_CTE, split_sql, with_ctes
+from loomkit.session import run_dir
 from loomkit.sources import rating_files as rf
 from loomkit.sources.tables import read_lines
 
@@ -27,19 +32,26 @@ def users_table(spark: SparkSession, base: str) -> DataFrame:
     return rf.ingest_users(read_lines(spark, base, "user_lines"))
 
 
+def _ingest(spark: SparkSession, base: str, name: str, parse, columns: list[str]) -> DataFrame:
+    """Parse ``name`` once, write typed rows and quarantined lines, return the typed table as stored."""
+    out = os.path.join(run_dir(spark, f"ingest_{name}"), "parsed")
+    rf.write_ingested(parse(read_lines(spark, base, name)), columns, out)
+    return spark.read.parquet(out).where(F.col("status") == "valid").select(*columns)
+
+
 def ingest_ratings(spark: SparkSession, base: str) -> DataFrame:
-    """Typed ratings of all valid rating lines."""
-    return ratings_table(spark, base)
+    """Write the typed ratings of all valid rating lines and the quarantine of the others."""
+    return _ingest(spark, base, "rating_lines", rf.parse_ratings, rf.RATING_COLUMNS)
 
 
 def ingest_users(spark: SparkSession, base: str) -> DataFrame:
-    """Typed users of all valid user lines."""
-    return users_table(spark, base)
+    """Write the typed users of all valid user lines and the quarantine of the others."""
+    return _ingest(spark, base, "user_lines", rf.parse_users, rf.USER_COLUMNS)
 
 
 def ingest_movies(spark: SparkSession, base: str) -> DataFrame:
-    """Typed movies of all valid movie lines."""
-    return movies_table(spark, base)
+    """Write the typed movies of all valid movie lines and the quarantine of the others."""
+    return _ingest(spark, base, "movie_lines", rf.parse_movies, rf.MOVIE_COLUMNS)
 
 
 _PARSERS = {
@@ -84,8 +96,6 @@ def validate_arity(spark: SparkSession, base: str) -> DataFrame:
 
 def split_fields(spark: SparkSession, base: str) -> DataFrame:
     """User lines split into their first five '::' fields, untyped."""
-    from loomkit.functions.lines import field, split_dropping_trailing_empty
-
     lines = read_lines(spark, base, "user_lines")
     f = split_dropping_trailing_empty(F.col("value"), rf.DELIMITER)
     return lines.withColumn("_f", f).select(
@@ -203,3 +213,110 @@ def sql_over_views(spark: SparkSession, base: str, sql: str = OCCUPATION_SQL) ->
     users_table(spark, base).createOrReplaceTempView("users")
     movies_table(spark, base).createOrReplaceTempView("movies")
     return spark.sql(sql)
+
+
+# The same results stated as SQL (DuckDB dialect) over the raw line tables,
+# for checking the jobs above against an independent engine.
+
+INGEST_RATINGS_SQL = with_ctes(PARSED_RATINGS_CTE) + "SELECT user_id, movie_id, rating FROM ratings"
+
+INGEST_USERS_SQL = with_ctes(PARSED_USERS_CTE) + "SELECT user_id, gender, age, occupation, zip FROM users"
+
+INGEST_MOVIES_SQL = with_ctes(PARSED_MOVIES_CTE) + "SELECT movie_id, title, genres FROM movies"
+
+QUARANTINE_REPORT_SQL = with_ctes(PARSED_RATINGS_CTE, PARSED_USERS_CTE, PARSED_MOVIES_CTE) + """
+SELECT source, reason, COUNT(*) AS n_lines FROM (
+    SELECT 'rating_lines' AS source, CASE WHEN n_fields <> 4 THEN 'arity'
+        WHEN user_id IS NULL OR movie_id IS NULL OR rating IS NULL THEN 'number' END AS reason FROM parsed_ratings
+    UNION ALL
+    SELECT 'user_lines', CASE WHEN n_fields <> 5 THEN 'arity'
+        WHEN user_id IS NULL OR age IS NULL OR occupation IS NULL THEN 'number' END FROM parsed_users
+    UNION ALL
+    SELECT 'movie_lines', CASE WHEN n_fields <> 3 THEN 'arity'
+        WHEN movie_id IS NULL THEN 'number' END FROM parsed_movies)
+WHERE reason IS NOT NULL
+GROUP BY source, reason"""
+
+FIELD_COUNT_PROFILE_SQL = with_ctes(PARSED_RATINGS_CTE, PARSED_USERS_CTE, PARSED_MOVIES_CTE) + """
+SELECT source, n_fields, n_fields = expected AS ok, COUNT(*) AS n_lines FROM (
+    SELECT 'rating_lines' AS source, n_fields, 4 AS expected FROM parsed_ratings
+    UNION ALL SELECT 'user_lines', n_fields, 5 FROM parsed_users
+    UNION ALL SELECT 'movie_lines', n_fields, 3 FROM parsed_movies)
+GROUP BY source, n_fields, expected"""
+
+USER_FIELDS_SQL = f"""
+SELECT value, CAST(len(f) AS INTEGER) AS n_fields, f[1] AS f1, f[2] AS f2, f[3] AS f3, f[4] AS f4, f[5] AS f5
+FROM (SELECT value, {split_sql('value', '::')} AS f FROM user_lines)"""
+
+RATING_FIELD_TYPES_SQL = with_ctes(PARSED_RATINGS_CTE) + """
+SELECT value, user_id, movie_id, rating,
+       user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AS ok
+FROM parsed_ratings WHERE n_fields = 4"""
+
+CORPUS_LINES_SQL = "SELECT value FROM corpus_lines"
+
+GENRE_ROWS_SQL = with_ctes(PARSED_MOVIES_CTE) + """
+SELECT movie_id, CAST(pos AS INTEGER) AS pos, genres[pos] AS genre
+FROM (SELECT movie_id, genres, generate_subscripts(genres, 1) AS pos FROM movies)"""
+
+ITEM_RATING_STATS_SQL = with_ctes(PARSED_RATINGS_CTE) + """
+SELECT movie_id, MAX(rating) AS rmax, MIN(rating) AS rmin, COUNT(DISTINCT user_id) AS ucnt
+FROM ratings GROUP BY movie_id"""
+
+_REPORT_ROWS = """
+report_rows AS (
+    SELECT s.movie_id, m.title, s.rmax, s.rmin, s.ucnt
+    FROM (SELECT movie_id, MAX(rating) AS rmax, MIN(rating) AS rmin, COUNT(DISTINCT user_id) AS ucnt
+          FROM ratings GROUP BY movie_id) s
+    JOIN movies m ON s.movie_id = m.movie_id),
+report AS (
+    SELECT ROW_NUMBER() OVER (ORDER BY ucnt DESC, movie_id, title) AS pos, movie_id, title, rmax, rmin, ucnt
+    FROM report_rows)"""
+
+ITEM_RATING_REPORT_SQL = with_ctes(PARSED_RATINGS_CTE, PARSED_MOVIES_CTE, _REPORT_ROWS) + "SELECT * FROM report"
+
+REPORT_HEAD_SQL = with_ctes(PARSED_RATINGS_CTE, PARSED_MOVIES_CTE, _REPORT_ROWS) + "SELECT * FROM report WHERE pos <= 20"
+
+POPULARITY_RANK_SQL = with_ctes(PARSED_RATINGS_CTE) + """
+SELECT ROW_NUMBER() OVER (ORDER BY ucnt DESC, movie_id) AS pos, movie_id, ucnt
+FROM (SELECT movie_id, COUNT(DISTINCT user_id) AS ucnt FROM ratings GROUP BY movie_id)"""
+
+USER_ACTIVITY_SQL = with_ctes(PARSED_RATINGS_CTE) + "SELECT user_id, COUNT(*) AS cnt FROM ratings GROUP BY user_id"
+
+TOP_ACTIVE_USERS_SQL = with_ctes(PARSED_RATINGS_CTE) + """
+SELECT CAST(pos AS INTEGER) AS pos, user_id, cnt FROM (
+    SELECT ROW_NUMBER() OVER (ORDER BY cnt DESC, user_id) AS pos, user_id, cnt
+    FROM (SELECT user_id, COUNT(*) AS cnt FROM ratings GROUP BY user_id))
+WHERE pos <= 10"""
+
+RATING_PROFILE_SQL = with_ctes(PARSED_RATINGS_CTE) + """
+SELECT COUNT(*) AS n_ratings, COUNT(DISTINCT movie_id) AS n_movies, COUNT(DISTINCT user_id) AS n_users
+FROM ratings"""
+
+_MOST_ACTIVE = """
+most_active AS (
+    SELECT user_id FROM ratings GROUP BY user_id ORDER BY COUNT(*) DESC, user_id LIMIT 1)"""
+
+MOST_ACTIVE_HIGH_RATINGS_SQL = with_ctes(PARSED_RATINGS_CTE, _MOST_ACTIVE) + """
+SELECT r.user_id, r.movie_id, r.rating FROM ratings r JOIN most_active a ON r.user_id = a.user_id
+WHERE r.rating > 4"""
+
+MOST_ACTIVE_FAVORITES_SQL = with_ctes(PARSED_RATINGS_CTE, PARSED_MOVIES_CTE, _MOST_ACTIVE) + """
+SELECT DISTINCT m.title, r.rating
+FROM ratings r JOIN most_active a ON r.user_id = a.user_id JOIN movies m ON r.movie_id = m.movie_id
+WHERE r.rating > 4"""
+
+DISTINCT_TITLE_RATINGS_SQL = with_ctes(PARSED_RATINGS_CTE, PARSED_MOVIES_CTE) + """
+SELECT DISTINCT m.title, r.rating FROM ratings r JOIN movies m ON r.movie_id = m.movie_id"""
+
+RATING_PAIRS_SQL = with_ctes(PARSED_RATINGS_CTE) + "SELECT user_id, movie_id FROM ratings"
+
+GENRE_RATING_STATS_SQL = with_ctes(PARSED_RATINGS_CTE, PARSED_MOVIES_CTE) + """
+SELECT g.genre, COUNT(*) AS n_ratings, COUNT(DISTINCT r.user_id) AS ucnt, MAX(r.rating) AS rmax, MIN(r.rating) AS rmin
+FROM ratings r JOIN (SELECT movie_id, unnest(genres) AS genre FROM movies) g ON r.movie_id = g.movie_id
+GROUP BY g.genre"""
+
+OCCUPATION_RATINGS_SQL = with_ctes(PARSED_RATINGS_CTE, PARSED_USERS_CTE, PARSED_MOVIES_CTE) + """
+SELECT u.occupation, COUNT(*) AS n_ratings, COUNT(DISTINCT m.title) AS n_titles
+FROM ratings r JOIN users u ON r.user_id = u.user_id JOIN movies m ON r.movie_id = m.movie_id
+GROUP BY u.occupation"""

@@ -16,6 +16,7 @@ from loomkit.operators import current
 from loomkit.operators.splits import assign_parts, split_by_time
 from loomkit.operators.words import word_count as count_words
 from loomkit.plans import rating_jobs
+from loomkit.plans.line_sql import PARSED_RATINGS_CTE, with_ctes
 from loomkit.session import run_dir
 from loomkit.sources import keyed_tables as kt
 from loomkit.sources import rating_files as rf
@@ -143,3 +144,23 @@ def word_count_merge(spark: SparkSession, base: str, n_batches: int = 4, order:
     for b in order if order is not None else range(n_batches):
         kt.merge_batch(count_words(staged.where(F.col("part") == b)), table, f"lines{b}")
     return kt.read_combined(spark, table, ["word"], [F.sum("n").cast("bigint").alias("n")])
+
+
+# The same results stated as SQL (DuckDB dialect) over ``rating_lines``.
+
+LATEST_RATINGS_SQL = with_ctes(PARSED_RATINGS_CTE) + """
+SELECT user_id, movie_id, rating, ts, n_versions FROM (
+    SELECT user_id, movie_id, rating, ts,
+           COUNT(*) OVER (PARTITION BY user_id, movie_id) AS n_versions,
+           ROW_NUMBER() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, rating DESC) AS rn
+    FROM timed_ratings)
+WHERE rn = 1"""
+
+TIME_SPLIT_SQL = with_ctes(PARSED_RATINGS_CTE) + """,
+per_ts AS (SELECT ts, COUNT(*) AS n FROM timed_ratings GROUP BY ts),
+cut AS (
+    SELECT MIN(ts) AS cut FROM (
+        SELECT ts, SUM(n) OVER (ORDER BY ts) AS upto, SUM(n) OVER () AS total FROM per_ts)
+    WHERE upto * 5 >= total * 4)
+SELECT user_id, movie_id, rating, ts, CASE WHEN ts <= cut THEN 'train' ELSE 'test' END AS part
+FROM timed_ratings, cut"""

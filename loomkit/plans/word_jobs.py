@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loomkit.operators import words as ops
+from loomkit.plans.line_sql import WHITE_SPACE_RE, regex_split_sql, split_sql
 from loomkit.sources.tables import read_lines
 
 
@@ -35,3 +36,25 @@ def token_frequencies(spark: SparkSession, base: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, base: str) -> DataFrame:
     """Words above 0.1% of all words, found with bounded memory per task."""
     return ops.approx_top_words(corpus(spark, base), support=0.001, error=0.0005)
+
+
+# The same results stated as SQL (DuckDB dialect) over ``corpus_lines``.
+
+_SPACE_WORDS = split_sql("value", " ")
+
+EXPLODE_WORDS_SQL = f"""
+SELECT value, CAST(pos AS INTEGER) AS pos, w[pos] AS word
+FROM (SELECT value, w, generate_subscripts(w, 1) AS pos FROM (SELECT value, {_SPACE_WORDS} AS w FROM corpus_lines))"""
+
+WORD_COUNT_SQL = f"""
+SELECT word, COUNT(*) AS n FROM (SELECT unnest({_SPACE_WORDS}) AS word FROM corpus_lines) GROUP BY word"""
+
+TOP_WORDS_SQL = f"""
+SELECT CAST(pos AS INTEGER) AS pos, word, n FROM (
+    SELECT ROW_NUMBER() OVER (ORDER BY n DESC, word) AS pos, word, n FROM ({WORD_COUNT_SQL}))
+WHERE pos <= 20"""
+
+TOKEN_FREQUENCIES_SQL = f"""
+SELECT token, COUNT(*) AS n
+FROM (SELECT unnest({regex_split_sql("lower(value)", WHITE_SPACE_RE)}) AS token FROM corpus_lines)
+GROUP BY token"""

@@ -33,6 +33,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from loomkit.operators import current
 from loomkit.operators.text import score_texts
 from loomkit.operators.words import words
+from loomkit.plans.line_sql import PARSED_RATINGS_CTE, with_ctes
 from loomkit.plans.text_jobs import save_text_classifier
 from loomkit.session import run_dir
 from loomkit.sources import keyed_tables as kt
@@ -40,6 +41,12 @@ from loomkit.sources import rating_files as rf
 from loomkit.sources.tables import table_path
 
 LINES_SCHEMA = "value string"
+
+# What the per-day job's table holds once the stream is drained, as SQL
+# (DuckDB dialect) over ``rating_lines`` read at once.
+DAILY_RATING_COUNTS_SQL = with_ctes(PARSED_RATINGS_CTE) + """
+SELECT CAST(ts AS DATE) AS day, COUNT(*) AS n_ratings, COUNT(DISTINCT user_id) AS n_users
+FROM timed_ratings GROUP BY 1"""
 TEXTS_SCHEMA = "id bigint, text string"
 
 
