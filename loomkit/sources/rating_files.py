@@ -97,8 +97,15 @@ def parse_movies(lines: DataFrame) -> DataFrame:
 
 
 def valid(parsed: DataFrame, columns: list[str]) -> DataFrame:
-    """The typed rows of valid lines."""
-    return parsed.where(F.col("reason").isNull()).select(*columns)
+    """The typed rows of valid lines.
+
+    Each line yields a list of zero or one typed rows that is exploded,
+    rather than filtered on ``reason``: the optimizer pushes a filter below
+    the projection by copying the whole parse into the filter condition,
+    which would split and type every line twice.
+    """
+    kept = F.when(F.col("reason").isNull(), F.array(F.struct(*columns)))
+    return parsed.select(F.inline(kept))
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
@@ -126,7 +133,7 @@ def ratings_with_time(lines: DataFrame) -> DataFrame:
 
     Ratings whose fourth field is not an integer are left out.
     """
-    parsed = parse_ratings(lines).where(F.col("reason").isNull())
+    parsed = valid(parse_ratings(lines), [*RATING_COLUMNS, "ts_text"])
     secs = F.regexp_extract("ts_text", r"^\s*([+-]?[0-9]+)\s*$", 1)
     return (
         parsed.withColumn("_secs", F.when(secs != "", secs.try_cast("bigint")))
