@@ -74,10 +74,17 @@ def logistic_score(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame
 def elastic_net(
     reg_param: float = 0.1, elastic_net_param: float = 0.5, fit_intercept: bool = True, max_iter: int = 20
 ) -> LinearRegression:
-    """Least squares with an elastic-net penalty on standardised features."""
+    """Least squares with an elastic-net penalty on standardised features.
+
+    The "normal" solver reads the rows once to build the small Gram matrix
+    of the features (a tree aggregation of a 10 x 10 matrix here) and then
+    solves the penalised problem on it locally, up to ``max_iter``
+    quasi-Newton steps for an L1 part. Iterative solvers would instead pass
+    over all rows once per iteration.
+    """
     return LinearRegression(
         regParam=reg_param, elasticNetParam=elastic_net_param, fitIntercept=fit_intercept, maxIter=max_iter,
-        standardization=True,
+        standardization=True, solver="normal",
     )
 
 

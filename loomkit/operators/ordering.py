@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomkit.session import shared_dir
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
     """Sort ``df`` globally and number its rows 1..n in that order.
@@ -16,13 +18,20 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> Data
     partition row counts (one small row per partition) give each partition's
     starting offset, joined back by broadcast.
 
+    The sorted, tagged rows are checkpointed to the session's shared
+    checkpoint folder once, so the count and the numbering read the same
+    stored partitions instead of sorting twice, and a lost executor does not
+    re-run the sort.
+
     ``order`` must break all ties between distinct rows, otherwise equal rows
     get their positions in an arbitrary but consistent order.
     """
+    shared_dir(df.sparkSession)
     tagged = (
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_in_part", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33))
+        .checkpoint()
     )
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -93,7 +93,9 @@ def logistic_holdout_auc(spark: SparkSession, base: str) -> DataFrame:
 def libsvm_rows(spark: SparkSession, base: str) -> DataFrame:
     """Valid LIBSVM rows with the position of their line as a row key."""
     lines = read_lines(spark, base, "libsvm_lines", with_position=True)
-    return parse_libsvm(lines, LIBSVM_WIDTH).where(F.col("reason").isNull()).select("label", "features", "file_name", "line_no")
+    parsed = parse_libsvm(lines, LIBSVM_WIDTH)
+    kept = F.when(F.col("reason").isNull(), F.array(F.struct("label", "features", "file_name", "line_no")))
+    return parsed.select(F.inline(kept))
 
 
 def scan_libsvm(spark: SparkSession, base: str) -> DataFrame:

@@ -1,8 +1,15 @@
 """LIBSVM lines (``label index:value ...``) to a label and a fixed-width feature array.
 
 The width is declared, never inferred, so reading needs no extra pass over
-the data. Parsing is a chain of column expressions; a line that breaks the
-format is rejected with a reason instead of failing the job.
+the data. Parsing is a handful of regular expressions with literal
+patterns (compiled once per task) and no per-element lambdas, so it stays
+in generated code; a line that breaks the format is rejected with a reason
+instead of failing the job.
+
+* ``format``: the line is not a decimal label followed by
+  ``integer:decimal`` pairs separated by white space;
+* ``index``: an index lies outside 1..width;
+* ``order``: the indices are not strictly increasing.
 """
 
 from __future__ import annotations
@@ -10,41 +17,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
-PAIR = rf"^[0-9]+:{NUMBER}$"
+NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?"
+LINE = rf"^{NUMBER}(?:\s+[0-9]+:{NUMBER})*$"
 
 
-def _strictly_increasing(idx: Column) -> Column:
-    return F.forall(
-        F.sequence(F.lit(1), F.greatest(F.size(idx) - 1, F.lit(1))),
-        lambda i: (F.size(idx) < 2) | (F.get(idx, i) > F.get(idx, i - 1)),
-    )
+def _indices(text: Column) -> Column:
+    """The indices of a well-formed line, each followed by one space ('1 2 4 ')."""
+    pairs = F.regexp_replace(text, rf"^{NUMBER}\s*", "")
+    return F.regexp_replace(pairs, rf":{NUMBER}(?:\s+|$)", " ")
+
+
+def _feature(text: Column, i: int) -> Column:
+    """The value at index ``i`` (leading zeros allowed), 0.0 when absent."""
+    found = F.regexp_extract(text, rf"\s0*{i}:({NUMBER})(?=\s|$)", 1)
+    return F.when(found == "", F.lit(0.0)).otherwise(found.cast("double"))
 
 
 def parse_libsvm(lines: DataFrame, width: int = 10) -> DataFrame:
     """Add label, features (``width`` doubles, index i at position i-1, zeros elsewhere) and reason."""
     text = F.regexp_replace(F.col("value"), r"^\s+|\s+$", "")
-    parts = F.split(text, r"\s+")
-    label_text = F.get(parts, 0)
-    pairs = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
-    idx = F.transform(pairs, lambda p: F.substring_index(p, ":", 1).try_cast("int"))
-    vals = F.transform(pairs, lambda p: F.substring_index(p, ":", -1).cast("double"))
-    well_formed = (text != "") & label_text.rlike(rf"^{NUMBER}$") & F.forall(pairs, lambda p: p.rlike(PAIR))
-    in_range = F.forall(idx, lambda i: i.isNotNull() & (i >= 1) & (i <= width))
+    indices = _indices(text)
+    any_index = "|".join(str(i) for i in range(1, width + 1))
+    in_range = indices.rlike(rf"^(?:0*(?:{any_index}) )*$")
+    increasing = indices.rlike("^" + "".join(f"(?:0*{i} )?" for i in range(1, width + 1)) + "$")
     reason = (
-        F.when(~well_formed, F.lit("format"))
+        F.when(~text.rlike(LINE), F.lit("format"))
         .when(~in_range, F.lit("index"))
-        .when(~_strictly_increasing(idx), F.lit("order"))
+        .when(~increasing, F.lit("order"))
     )
-    by_index = F.map_from_arrays(idx, vals)
-    features = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda i: F.coalesce(by_index[i], F.lit(0.0)))
+    label = F.regexp_extract(text, rf"^({NUMBER})", 1).cast("double")
+    features = F.array(*[_feature(text, i) for i in range(1, width + 1)])
     return (
         lines.withColumn("reason", reason)
-        .withColumn("label", F.when(F.col("reason").isNull(), label_text.cast("double")))
+        .withColumn("label", F.when(F.col("reason").isNull(), label))
         .withColumn("features", F.when(F.col("reason").isNull(), features))
     )
 
 
 def scan_libsvm(lines: DataFrame, width: int = 10) -> DataFrame:
     """label double, features array<double> of every valid line."""
-    return parse_libsvm(lines, width).where(F.col("reason").isNull()).select("label", "features")
+    parsed = parse_libsvm(lines, width)
+    return parsed.select(F.inline(F.when(F.col("reason").isNull(), F.array(F.struct("label", "features")))))
