@@ -23,8 +23,29 @@ def split_dropping_trailing_empty(col: Column, delimiter: str) -> Column:
     Empty fields at the end are dropped, leading and inner empty fields are
     kept, an empty string gives one empty field and a non-empty string made
     only of delimiters gives no fields at all.
+
+    For a delimiter made of one repeated character (``::``, a space, ``|``)
+    the empty end fields are removed before splitting: the JVM matches the
+    delimiter from the left, so a run of that character at the end of the
+    line is all delimiters exactly when its length is a multiple of the
+    delimiter's; such a run is cut with one regular expression. Other
+    delimiters go through the general rule below.
     """
-    return split_on_pattern(col, re.escape(delimiter))
+    if len(set(delimiter)) != 1:
+        return split_on_pattern(col, re.escape(delimiter))
+    c = re.escape(delimiter[0])
+    stripped = F.regexp_replace(col, rf"(?<!{c})(?:{c}{{{len(delimiter)}}})+$", "")
+    return _split_stripped(col, stripped, re.escape(delimiter))
+
+
+def split_on_white_space(col: Column) -> Column:
+    """Split on every single white-space character, empty end fields dropped."""
+    return _split_stripped(col, F.regexp_replace(col, r"\s+$", ""), r"\s")
+
+
+def _split_stripped(col: Column, stripped: Column, pattern: str) -> Column:
+    no_fields = (col != "") & (stripped == "")
+    return F.when(no_fields, F.array().cast("array<string>")).otherwise(F.split(stripped, pattern, -1))
 
 
 def split_on_pattern(col: Column, pattern: str) -> Column:

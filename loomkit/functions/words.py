@@ -12,12 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loomkit.functions.lines import split_dropping_trailing_empty, split_on_pattern
-
-# The white-space class of Java regular expressions: space, tab, newline,
-# vertical tab, form feed and carriage return.
-WHITE_SPACE = r"\s"
-
+from loomkit.functions.lines import split_dropping_trailing_empty, split_on_white_space
 
 def space_words(text: Column) -> Column:
     """Words of a line split on single spaces (case and punctuation kept)."""
@@ -26,4 +21,4 @@ def space_words(text: Column) -> Column:
 
 def classifier_tokens(text: Column) -> Column:
     """Lower-cased text split on each white-space character; null stays null."""
-    return split_on_pattern(F.lower(text), WHITE_SPACE)
+    return split_on_white_space(F.lower(text))
