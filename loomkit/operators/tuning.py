@@ -28,7 +28,16 @@ def grid(*axes: tuple[object, Sequence[object]]) -> list[dict]:
     return maps
 
 
-def _fit_and_score(estimator, param_maps: list[dict], train: DataFrame, valid: DataFrame, evaluator: Evaluator, parallelism: int) -> list[float]:
+def _fit_and_score(
+    estimator, param_maps: list[dict], train: DataFrame, valid: DataFrame, evaluator: Evaluator, parallelism: int | None
+) -> list[float]:
+    """Fit every candidate on ``train`` and evaluate it on ``valid``.
+
+    Each fit is a chain of small distributed jobs (one per solver iteration),
+    so by default all candidates run at once and their tasks fill the
+    cluster between each other's iterations.
+    """
+    parallelism = len(param_maps) if parallelism is None else parallelism
     models = estimator.fitMultiple(train, param_maps)
     metrics = [0.0] * len(param_maps)
 
@@ -41,7 +50,9 @@ def _fit_and_score(estimator, param_maps: list[dict], train: DataFrame, valid: D
     return metrics
 
 
-def holdout_metrics(estimator, param_maps: list[dict], rows: DataFrame, part: str, evaluator: Evaluator, parallelism: int = 4) -> list[float]:
+def holdout_metrics(
+    estimator, param_maps: list[dict], rows: DataFrame, part: str, evaluator: Evaluator, parallelism: int | None = None
+) -> list[float]:
     """Each candidate's metric on the rows with ``part == 'valid'`` after fitting on 'train'."""
     cached = rows.persist()
     try:
@@ -52,7 +63,9 @@ def holdout_metrics(estimator, param_maps: list[dict], rows: DataFrame, part: st
         cached.unpersist()
 
 
-def cv_metrics(estimator, param_maps: list[dict], rows: DataFrame, fold: str, k: int, evaluator: Evaluator, parallelism: int = 4) -> list[float]:
+def cv_metrics(
+    estimator, param_maps: list[dict], rows: DataFrame, fold: str, k: int, evaluator: Evaluator, parallelism: int | None = None
+) -> list[float]:
     """Each candidate's metric averaged over ``k`` folds (fit on the others, judge on one)."""
     cached = rows.persist()
     try:
