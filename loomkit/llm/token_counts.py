@@ -7,13 +7,16 @@ a section's end counts for the section that holds its first character, so the
 sections' counts add up to the document's.
 
 Defined results for unusual input: a null or empty text is one section without
-tokens; empty sections are kept with 0 tokens; repeated rows are counted each.
+tokens; empty sections are kept with 0 tokens; repeated rows are counted each;
+a run of white space too long for the splitter is encoded 8192 characters at a
+time.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from loomkit.sources.tables import read_table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = re.compile(r"\s{8192}|(?:(?!\s{8192}).)+", re.DOTALL)
 SECTIONS = "array<struct<section:int,start:long,end:long,n_tokens:long>>"
 
 
@@ -49,6 +53,14 @@ def section_counts(text: str, starts: np.ndarray, lengths: np.ndarray) -> np.nda
     return np.diff(np.r_[0, edges, len(begins)])
 
 
+def encode(encoding, text: str) -> np.ndarray:
+    """Tokens of the text; the splitter's stack can't hold a huge run of white space, which is then cut."""
+    try:
+        return encoding.encode_to_numpy(text, disallowed_special=())
+    except ValueError:
+        return np.concatenate([encoding.encode_to_numpy(part, disallowed_special=()) for part in LONG_SPACE.findall(text)])
+
+
 def tokens_by_section(text: Column, ranks: dict[bytes, int], starts: Callable[[str], np.ndarray] = line_starts) -> Column:
     """An array of section, start, end (characters) and n_tokens; ``starts`` gives the sections' offsets in a text."""
 
@@ -64,7 +76,7 @@ def tokens_by_section(text: Column, ranks: dict[bytes, int], starts: Callable[[s
             if not text:
                 return [(0, 0, 0, 0)]
             begin = starts(text)
-            n = section_counts(text, begin, size[encoding.encode_to_numpy(text, disallowed_special=())])
+            n = section_counts(text, begin, size[encode(encoding, text)])
             return list(zip(range(len(begin)), begin.tolist(), [*begin[1:].tolist(), len(text)], n.tolist()))
 
         for texts in batches:

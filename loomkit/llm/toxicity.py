@@ -10,91 +10,165 @@ The models are fitted on at most about ``max_rows`` labelled rows, chosen by a
 hash of the text, and applied to every document.
 
 Defined results for unusual input: a null or empty text is scored like any
-text without known words; rows with a null label are not trained on; a label
-with a single value in the training rows is predicted as its share; without
-labelled rows every probability is null. Repeated rows are scored alike.
+text without known words; rows with a null label are not trained on; without
+labelled rows every probability is 0.5. Repeated rows are scored alike.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import re
+import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm.storage import stored
 from loomkit.sources.tables import read_table
 
 FOLDS = 3
-WORDS = 1 << 17
-SEPARATORS = r"[^\p{L}\p{N}]+"
+BUCKETS = 1 << 17
+BATCH = 128
+WORD = re.compile(r"[^\W_]+")
+PART = 1 << 20
+CACHED_WORDS = 400_000
+
+
+class WordBuckets(dict):
+    """Maps a word to its hashed feature; forgets all words when there are many."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        self[word] = bucket = zlib.crc32(word.encode("utf-8", "surrogatepass")) % BUCKETS
+        return bucket
+
+    def of(self, text: str | None) -> np.ndarray:
+        """The distinct features of a text."""
+        text, seen, start = text or "", set(), 0
+        while start < len(text):
+            end = start + PART
+            while start + PART < len(text) and end < len(text) and not text[end].isspace():
+                end += 1
+            seen.update(map(self.__getitem__, WORD.findall(text[start:end].lower())))
+            start = end
+        return np.fromiter(seen, dtype=np.int32, count=len(seen))
+
 
+@dataclass
+class Link:
+    """One logistic regression: word weights, weights of the earlier labels' log odds, intercept."""
 
-def with_features(docs: DataFrame, text: str) -> DataFrame:
-    """The documents in the struct ``doc``, with their hashed words in ``words``."""
-    rows = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
-        F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), SEPARATORS).alias("token"),
-    )
-    return HashingTF(numFeatures=WORDS, binary=True, inputCol="token", outputCol="words").transform(rows).drop("token")
+    words: np.ndarray
+    earlier: np.ndarray
+    intercept: float
 
+    def chance(self, score: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(score + earlier @ self.earlier + self.intercept, -30, 30)))
 
-def link_input(rows: DataFrame, earlier: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=["words", *earlier], outputCol="features").transform(rows)
 
+def log_odds(chance: np.ndarray) -> np.ndarray:
+    chance = np.clip(chance, 1e-4, 1 - 1e-4)
+    return np.log(chance / (1 - chance))
 
-def fit_link(rows: DataFrame, label: str, earlier: list[str]) -> Model:
-    classifier = LogisticRegression(labelCol=label, regParam=0.002, maxIter=60, standardization=False)
-    return classifier.fit(link_input(rows, earlier))
 
+def word_scores(features: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    return np.array([weights[f].sum() for f in features])
 
-def apply_link(rows: DataFrame, model: Model, label: str, earlier: list[str]) -> DataFrame:
-    """Add ``p_<label>``, the probability that the label is 1."""
-    scored = model.setProbabilityCol("chance").setRawPredictionCol("").setPredictionCol("").transform(link_input(rows, earlier))
-    chance = vector_to_array("chance")
-    return scored.withColumn(f"p_{label}", chance[1] if model.numClasses > 1 else F.lit(0.0)).drop("features", "chance")
 
+def telling(features: list[np.ndarray], label: np.ndarray) -> np.ndarray:
+    """How much more often each feature goes with the label than without it: log ratio, squared, with its sign."""
+    count = lambda own: np.bincount(np.concatenate([np.empty(0, np.int32), *(features[i] for i in own)]), minlength=BUCKETS)
+    odds = max(label.sum(), 1) / max(len(label) - label.sum(), 1)
+    ratio = np.log((count(np.flatnonzero(label == 1)) + 1) / (count(np.flatnonzero(label == 0)) * odds + 1))
+    return ratio * np.abs(ratio)
 
-def fit_chain(labelled: DataFrame, text: str, labels: list[str], max_rows: int = 20_000) -> list[Model]:
-    """Fit one model for each label (columns of 0 and 1), in the order given. Without rows: no models."""
-    known = labelled.dropna(subset=labels)
+
+def fit_link(features: list[np.ndarray], earlier: np.ndarray, label: np.ndarray, epochs: int = 12, decay: float = 1e-3) -> Link:
+    """Logistic regression by small batches, with a step size for each weight (AdaGrad).
+
+    Features are scaled by how telling they are, so that the penalty on the
+    weights falls on the many rare words and hardly on the few that matter.
+    """
+    scale = np.r_[telling(features, label), np.ones(earlier.shape[1])]
+    n_all = len(scale)
+    weights, squares = np.zeros(n_all), np.full(n_all, 1e-6)
+    intercept, intercept_squares = float(log_odds(np.array(label.mean()))), 1e-6
+    rng = np.random.default_rng(0)
+    for _ in range(epochs):
+        order = rng.permutation(len(label))
+        for own in (order[i : i + BATCH] for i in range(0, len(order), BATCH)):
+            row = np.repeat(np.arange(len(own)), [len(features[i]) for i in own])
+            bucket = np.concatenate([features[i] for i in own])
+            score = np.bincount(row, weights[bucket] * scale[bucket], len(own))
+            error = (Link(weights, weights[BUCKETS:], intercept).chance(score, earlier[own]) - label[own]) / len(own)
+            slope = np.bincount(bucket, error[row], n_all)
+            slope[BUCKETS:] += error @ earlier[own]
+            slope = slope * scale + decay * weights
+            squares += slope**2
+            weights -= 0.1 * slope / np.sqrt(squares)
+            intercept_squares += error.sum() ** 2
+            intercept -= 0.1 * error.sum() / np.sqrt(intercept_squares)
+    return Link(weights[:BUCKETS] * scale[:BUCKETS], weights[BUCKETS:], float(intercept))
+
+
+def fit_chain(labelled: DataFrame, text: str, labels: list[str], max_rows: int = 20_000) -> list[Link]:
+    """Fit one link for each label (columns of 0 and 1), in the order given. Without rows: no links."""
+    known = labelled.select(text, *labels).dropna(subset=labels)
     n = known.count()
-    if not n:
+    chosen = known.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < min(1.0, max_rows / max(n, 1)) * (1 << 20))
+
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        buckets = WordBuckets()
+        for b in batches:
+            fold = [zlib.crc32((t or "").encode("utf-8", "surrogatepass")) % FOLDS for t in b[text]]
+            yield pd.DataFrame({"words": [buckets.of(t) for t in b[text]], "fold": fold, "labels": b[labels].to_numpy(dtype=float).tolist()})
+
+    rows = chosen.mapInPandas(extract, "words array<int>, fold int, labels array<double>").toPandas()
+    if rows.empty:
         return []
-    chosen = known.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < min(1.0, max_rows / n) * (1 << 20))
-    rows = with_features(chosen.select(text, *labels), text)
-    fold = F.pmod(F.xxhash64(f"doc.{text}", F.lit("fold")), F.lit(FOLDS)).alias("fold")
-    rows = stored(rows.select("words", fold, *[F.col("doc")[x].cast("double").alias(x) for x in labels]), "toxicity")
-    models, earlier = [], []
-    for label in labels:
-        models.append(fit_link(rows, label, earlier))
-        if label != labels[-1]:
-            parts = [apply_link(rows.where(F.col("fold") == k), fit_link(rows.where(F.col("fold") != k), label, earlier), label, earlier) for k in range(FOLDS)]
-            rows = stored(parts[0].unionByName(parts[1]).unionByName(parts[2]), "toxicity")
-        earlier = [*earlier, f"p_{label}"]
-    return models
-
-
-def apply_chain(docs: DataFrame, text: str, labels: list[str], models: list[Model]) -> DataFrame:
-    """The documents in the struct ``doc``, with ``p_<label>`` for every label."""
-    rows, earlier = with_features(docs, text), []
-    if not models:
-        return rows.select("doc", *[F.lit(None).cast("double").alias(f"p_{x}") for x in labels])
-    for label, model in zip(labels, models):
-        rows = apply_link(rows, model, label, earlier)
-        earlier.append(f"p_{label}")
-    return rows.select("doc", *earlier)
+    features, fold, truth = rows["words"].tolist(), rows["fold"].to_numpy(), np.array(rows["labels"].tolist())
+    links, earlier = [], np.empty((len(rows), 0))
+    for k in range(len(labels)):
+        links.append(fit_link(features, earlier, truth[:, k]))
+        if k + 1 < len(labels):
+            chance = np.full(len(rows), truth[:, k].mean())
+            for out in range(FOLDS):
+                own, rest = np.flatnonzero(fold == out), np.flatnonzero(fold != out)
+                if len(own) and len(rest):
+                    link = fit_link([features[i] for i in rest], earlier[rest], truth[rest, k])
+                    chance[own] = link.chance(word_scores([features[i] for i in own], link.words), earlier[own])
+            earlier = np.c_[earlier, log_odds(chance)]
+    return links
+
+
+def chances(text: Column, links: list[Link], labels: list[str]) -> Column:
+    """A struct with the probability of each label."""
+
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        buckets = WordBuckets()
+        stacked = np.array([x.words for x in links]).reshape(len(links), BUCKETS).T.copy()
+        for texts in batches:
+            found = [buckets.of(t) for t in texts]
+            scores = np.array([stacked[f].sum(0) for f in found]).reshape(len(texts), len(links))
+            out, earlier = np.full((len(texts), len(labels)), 0.5), np.empty((len(texts), 0))
+            for k, link in enumerate(links):
+                out[:, k] = link.chance(scores[:, k], earlier)
+                earlier = np.c_[earlier, log_odds(out[:, k])]
+            yield pd.DataFrame(out, columns=labels)
+
+    return F.pandas_udf(predict, ", ".join(f"`{x}` double" for x in labels))(text)
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every stored document: doc_id, toxic (true or false), p_toxic and p_quality.
 
-    Quality comes first in the chain, as low quality and toxicity go together.
+    Quality comes first in the chain: texts of low quality are told from toxic ones that way.
     """
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     labelled = docs.join(read_table(spark, base_dir, "labels"), "doc_id")
     labels = ["quality", "toxic"]
-    scored = apply_chain(docs, "text", labels, fit_chain(labelled, "text", labels))
-    return scored.select("doc.doc_id", (F.col("p_toxic") >= 0.5).alias("toxic"), "p_toxic", "p_quality")
+    scored = docs.select("doc_id", chances(F.col("text"), fit_chain(labelled, "text", labels), labels).alias("p"))
+    return scored.select("doc_id", (F.col("p.toxic") >= 0.5).alias("toxic"), F.col("p.toxic").alias("p_toxic"), F.col("p.quality").alias("p_quality"))
