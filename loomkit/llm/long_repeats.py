@@ -304,6 +304,16 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     return joined.select(F.col("row").alias("doc"), left.alias("left")).select("doc", "left.*")
 
 
+def text_left(kept: Column) -> Column:
+    """The bytes left as text; what remains of a character cut in two goes."""
+
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for data in batches:
+            yield data.map(lambda b: b.decode("utf-8", "ignore"))
+
+    return F.pandas_udf(decode, "string")(kept)
+
+
 def document_remainders(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every stored document: doc_id, n_bytes, n_removed, n_spans, kept_sha256."""
     cut = without_repeats(read_table(spark, base_dir, "documents").select("doc_id", "text"))

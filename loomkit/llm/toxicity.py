@@ -129,7 +129,7 @@ def fit_chain(labelled: DataFrame, text: str, labels: list[str], max_rows: int =
     rows = chosen.mapInPandas(extract, "words array<int>, fold int, labels array<double>").toPandas()
     if rows.empty:
         return []
-    features, fold, truth = rows["words"].tolist(), rows["fold"].to_numpy(), np.array(rows["labels"].tolist())
+    features, fold, truth = [np.asarray(w, dtype=np.int32) for w in rows["words"]], rows["fold"].to_numpy(), np.array(rows["labels"].tolist())
     links, earlier = [], np.empty((len(rows), 0))
     for k in range(len(labels)):
         links.append(fit_link(features, earlier, truth[:, k]))
