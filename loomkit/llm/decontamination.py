@@ -30,6 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomkit.llm.storage import bound_text_batches
 from loomkit.sources.tables import read_table
 
 Q = 10
@@ -162,6 +163,7 @@ def leaks(text: str | None, index: Index) -> list[tuple[int, int, int, int]]:
 
 def leaks_of(text: Column, benchmark: DataFrame, edit_share: float = 0.08, min_chars: int = 40) -> Column:
     """An array of the matches (item_id, start, end, edits) of ``benchmark(item_id, text)`` in the text column."""
+    bound_text_batches()
     items = benchmark.select("item_id", "text").where(F.length("text") >= max(min_chars, Q))
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = -(-total // INDEX_CHARS) or 1

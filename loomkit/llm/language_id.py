@@ -33,7 +33,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm.storage import stored
+from loomkit.llm.storage import bound_text_batches, stored
 from loomkit.sources.tables import read_table
 
 LETTERS = re.compile(r"[^\W\d_]{1,32}")
@@ -42,6 +42,8 @@ UNKNOWN = "und"
 FLOOR = 1e-9
 SLICE = 1 << 20
 CACHED_WORDS = 400_000
+COUNTED_WORDS = 100_000
+WORDS_AT_ONCE = 4096
 TEXTS_AT_ONCE = 256
 
 
@@ -123,10 +125,13 @@ def forward(arcs: tuple[np.ndarray, ...], weight: np.ndarray, n_words: int) -> n
 
 
 def word_scores(words: list[str], model: PieceModel) -> np.ndarray:
-    """Log probability of every word in every language."""
-    arcs = lattice(words, model.index)
-    total = forward(arcs, model.probability[arcs[3]], len(words))
-    return np.log(total[np.arange(len(words)), [len(w) + 1 for w in words]])
+    """Log probability of every word in every language. Few words at a time bound the memory for their pieces."""
+    found = [np.empty((0, len(model.languages)))]
+    for own in (words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)):
+        arcs = lattice(own, model.index)
+        total = forward(arcs, model.probability[arcs[3]], len(own))
+        found.append(np.log(total[np.arange(len(own)), [len(w) + 1 for w in own]]))
+    return np.concatenate(found)
 
 
 def expected_pieces(languages: np.ndarray, words: list[str], counts: np.ndarray, model: PieceModel) -> np.ndarray:
@@ -150,14 +155,14 @@ def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts: dict[str, Counter] = defaultdict(Counter)
 
     def gathered() -> pd.DataFrame:
-        rows = [(lang, w, n) for lang, c in counts.items() for w, n in c.items()]
-        return pd.DataFrame(rows, columns=["lang", "word", "n"])
+        own = [pd.DataFrame({"lang": lang, "word": list(c), "n": list(c.values())}) for lang, c in counts.items()]
+        return pd.concat(own) if own else pd.DataFrame(columns=["lang", "word", "n"])
 
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
             for part in slices(text):
                 counts[lang].update(LETTERS.findall(part.lower()))
-            if sum(map(len, counts.values())) > CACHED_WORDS:
+            if sum(map(len, counts.values())) > COUNTED_WORDS:
                 yield gathered()
                 counts.clear()
     yield gathered()
@@ -170,6 +175,7 @@ def fit(docs: DataFrame, vocabulary: str, documents_per_language: int = 4000, ro
     by about that many, chosen by a hash of the text. ``vocabulary`` is the
     path of a sentencepiece model file that the driver can read.
     """
+    bound_text_batches()
     labelled = docs.select("text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
@@ -190,8 +196,9 @@ def fit(docs: DataFrame, vocabulary: str, documents_per_language: int = 4000, ro
 
         def expect(batches: Iterator[pd.DataFrame], model: PieceModel = model) -> Iterator[pd.DataFrame]:
             total = np.zeros_like(model.probability)
-            for b in batches:
-                total += expected_pieces(b["lang"].map(number).to_numpy(), b["word"].tolist(), b["n"].to_numpy(), model)
+            for batch in batches:
+                for b in (batch.iloc[i : i + WORDS_AT_ONCE] for i in range(0, len(batch), WORDS_AT_ONCE)):
+                    total += expected_pieces(b["lang"].map(number).to_numpy(), b["word"].tolist(), b["n"].to_numpy(), model)
             piece, lang = np.nonzero(total)
             yield pd.DataFrame({"piece": piece, "lang": lang, "uses": total[piece, lang]})
 
@@ -248,6 +255,7 @@ def language_of(text: Column, model: PieceModel) -> Column:
                     known = known[:0]
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
+    bound_text_batches()
     return F.pandas_udf(predict, "lang_pred string, score double")(text)
 
 

@@ -34,14 +34,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm.storage import stored
+from loomkit.llm.storage import bound_text_batches, stored
 from loomkit.sources.tables import read_table
 
 LENGTH = 100
 GRAM = 32
 GRAMS = LENGTH - GRAM + 1
 PART = 1 << 19
-STRETCHES_AT_ONCE = 1 << 20
+STRETCHES_AT_ONCE = 1 << 18
 TEXT_AT_ONCE = 1 << 18
 BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 BASE = 0x9E3779B97F4A7C15
@@ -263,6 +263,7 @@ def cut_out(data: bytes, places: np.ndarray) -> tuple[int, int, bytes]:
 
 def repeated_places(texts: DataFrame) -> DataFrame:
     """Repeats as rows doc, variant, place, from ``doc`` (long), ``variant`` (22 bits of the text's hash) and ``data``."""
+    bound_text_batches()
     found = texts.mapInPandas(find_stretches, "key long, anchor long, content long, doc long, place long")
     dealt = found.repartition("key").sortWithinPartitions("anchor", "content", "doc", "place")
     compared = stored(dealt.mapInPandas(compare_stretches, "anchor long, doc long, place long"), "long_repeats")

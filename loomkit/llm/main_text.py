@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.llm.page_layouts import MAIN, labelled_pages
+from loomkit.llm.storage import bound_text_batches
 from loomkit.sources.tables import read_table
 
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -217,6 +218,7 @@ def main_text_of(html: Column, field: Field) -> Column:
         for pages in batches:
             yield pd.Series([main_text(h, field) for h in pages], dtype=object)
 
+    bound_text_batches()
     return F.pandas_udf(extract, "string")(html)
 
 

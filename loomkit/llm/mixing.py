@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomkit.llm.storage import stored
+from loomkit.llm.storage import bound_text_batches, stored
 from loomkit.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -155,6 +155,7 @@ def cut_words(text: Column, first: Column, words: Column, size: Column) -> Colum
                 out.append(t[begin.start() : end.end()])
             yield pd.Series(out, dtype=object)
 
+    bound_text_batches()
     part = F.pandas_udf(cut, "string")(text, first, words)
     return F.when(words == size, text).otherwise(part)
 

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.llm.components import connected
-from loomkit.llm.storage import stored
+from loomkit.llm.storage import bound_text_batches, stored
 from loomkit.sources.tables import read_table
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -70,6 +70,7 @@ def fingerprint_of(text: Column, width: int) -> Column:
         for texts in batches:
             yield pd.Series(np.array([fingerprint(t, width) for t in texts], dtype=np.uint64).view(np.int64))
 
+    bound_text_batches()
     return F.pandas_udf(compute, "long")(text)
 
 

@@ -7,13 +7,27 @@ costs the tasks it was running and nothing before the written table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loomkit.session import run_dir
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_IN_A_BATCH = 1000
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared folder and read it back."""
     path = run_dir(df.sparkSession, job) + "/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bound_text_batches() -> None:
+    """Hand texts to Python in small batches from now on in this session.
+
+    Spark bounds a batch by its rows only. At its default of 10,000 a batch of
+    long texts takes much memory twice, in the executor and in its Python worker.
+    """
+    spark = SparkSession.active()
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= TEXTS_IN_A_BATCH:
+        spark.conf.set(BATCH_SETTING, TEXTS_IN_A_BATCH)

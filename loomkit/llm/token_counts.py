@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomkit.llm.storage import bound_text_batches
 from loomkit.sources.tables import read_table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -82,6 +83,7 @@ def tokens_by_section(text: Column, ranks: dict[bytes, int], starts: Callable[[s
         for texts in batches:
             yield pd.Series([sections(t) for t in texts], dtype=object)
 
+    bound_text_batches()
     return F.pandas_udf(count, SECTIONS)(text)
 
 

@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomkit.llm.storage import bound_text_batches
 from loomkit.sources.tables import read_table
 
 FOLDS = 3
@@ -116,6 +117,7 @@ def fit_link(features: list[np.ndarray], earlier: np.ndarray, label: np.ndarray,
 
 def fit_chain(labelled: DataFrame, text: str, labels: list[str], max_rows: int = 20_000) -> list[Link]:
     """Fit one link for each label (columns of 0 and 1), in the order given. Without rows: no links."""
+    bound_text_batches()
     known = labelled.select(text, *labels).dropna(subset=labels)
     n = known.count()
     chosen = known.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < min(1.0, max_rows / max(n, 1)) * (1 << 20))
@@ -159,6 +161,7 @@ def chances(text: Column, links: list[Link], labels: list[str]) -> Column:
                 earlier = np.c_[earlier, log_odds(out[:, k])]
             yield pd.DataFrame(out, columns=labels)
 
+    bound_text_batches()
     return F.pandas_udf(predict, ", ".join(f"`{x}` double" for x in labels))(text)
 
 

@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm.storage import stored
+from loomkit.llm.storage import bound_text_batches, stored
 from loomkit.session import run_dir
 from loomkit.sources.tables import read_table
 
@@ -110,6 +110,7 @@ def write_archives(records: DataFrame, folder: str, date: str = "2024-01-01T00:0
         if out is not None:
             out.close()
 
+    bound_text_batches()
     return stored(records.select("id", "url", "payload", "digest", "refers_to").mapInPandas(write, INDEX), "warc_index")
 
 
@@ -138,6 +139,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             if ranges:
                 yield fetch(open_file, ranges)
 
+    bound_text_batches()
     total = index.agg(F.sum("length")).first()[0] or 0
     dealt = index.select("file", "offset", "length").repartitionByRange(total // TASK_BYTES + 1, "file", "offset")
     return dealt.sortWithinPartitions("file", "offset").mapInPandas(read, RECORDS)
