@@ -11,10 +11,11 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, as $ also matches before a line terminator at the end.
 # Base-10 integer with an optional sign and nothing else (no spaces).
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # Decimal number: sign, digits, optional fraction; surrounding white space allowed.
-DECIMAL_PATTERN = r"^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$"
+DECIMAL_PATTERN = r"^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*\z"
 
 
 def split_dropping_trailing_empty(col: Column, delimiter: str) -> Column:
@@ -34,17 +35,18 @@ def split_dropping_trailing_empty(col: Column, delimiter: str) -> Column:
     if len(set(delimiter)) != 1:
         return split_on_pattern(col, re.escape(delimiter))
     c = re.escape(delimiter[0])
-    stripped = F.regexp_replace(col, rf"(?<!{c})(?:{c}{{{len(delimiter)}}})+$", "")
+    stripped = F.regexp_replace(col, rf"(?<!{c})(?:{c}{{{len(delimiter)}}})+\z", "")
     return _split_stripped(col, stripped, re.escape(delimiter))
 
 
 def split_on_white_space(col: Column) -> Column:
     """Split on every single white-space character, empty end fields dropped."""
-    return _split_stripped(col, F.regexp_replace(col, r"\s+$", ""), r"\s")
+    return _split_stripped(col, F.regexp_replace(col, r"\s+\z", ""), r"\s")
 
 
 def _split_stripped(col: Column, stripped: Column, pattern: str) -> Column:
-    no_fields = (col != "") & (stripped == "")
+    # Looks at the whole text again only if it begins with a delimiter; `stripped` stays in one place.
+    no_fields = col.rlike(rf"^(?:{pattern})+\z")
     return F.when(no_fields, F.array().cast("array<string>")).otherwise(F.split(stripped, pattern, -1))
 
 

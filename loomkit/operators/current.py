@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Columns of the mergeable summaries that latest_partial makes.
+PARTIAL_SCHEMA = "user_id int, movie_id int, v struct<ts:timestamp,rating:double>, n_versions bigint"
 LATEST_COLUMNS = ["user_id", "movie_id", "rating", "ts", "n_versions"]
 
 

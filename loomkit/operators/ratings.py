@@ -98,26 +98,23 @@ def approx_distinct_counts(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_item_rating_stats(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_item_rating_stats(ratings: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """Per-movie rating range with an estimated number of distinct raters.
 
     Unlike the exact count, this needs no (movie, user) shuffle: one sketch
-    per movie is built map-side and merged after a single shuffle by movie.
+    per movie is built map-side and merged after a single shuffle by movie. The
+    sketch of a movie with few raters is a short list.
     """
     return ratings.groupBy("movie_id").agg(
         F.max("rating").alias("rmax"),
         F.min("rating").alias("rmin"),
-        F.approx_count_distinct("user_id", rsd).alias("ucnt"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_buckets)).alias("ucnt"),
     )
 
 
 def filter_ratings(ratings: DataFrame, users: DataFrame, bound: float = 4.0) -> DataFrame:
-    """Ratings strictly above ``bound`` by the users in the small table ``users``.
-
-    ``users`` is a handful of ids (for instance :func:`most_active_user`), so it is
-    broadcast and the ratings are filtered without a shuffle.
-    """
-    return ratings.join(F.broadcast(users.select("user_id")), "user_id").where(F.col("rating") > bound).select(
+    """Ratings strictly above ``bound`` by the users in ``users``."""
+    return ratings.join(users.select("user_id"), "user_id").where(F.col("rating") > bound).select(
         "user_id", "movie_id", "rating"
     )
 

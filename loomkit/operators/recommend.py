@@ -9,20 +9,22 @@ prediction is a join of the pairs with both factor tables.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+BLOCKS_CONF = "spark.loomkit.als.blocks"
 INT32_MIN = -(1 << 31)
 INT32_MAX = (1 << 31) - 1
 
 
-def als(rank: int = 20, max_iter: int = 10, reg_param: float = 0.01, seed: int = 0, checkpoint_interval: int = 5) -> ALS:
+def als(rank: int = 20, max_iter: int = 10, reg_param: float = 0.01, seed: int = 0, checkpoint_interval: int = 5, blocks: int = 10) -> ALS:
     """ALS over user_id, movie_id and rating; unseen ids are dropped when predicting.
 
     The regulariser is scaled by each user's or movie's rating count, as
     MLlib does. ``checkpoint_interval`` cuts the factor lineage every few
     iterations into the session's checkpoint folder, so a lost executor
-    recomputes from the last checkpoint rather than from the start.
+    recomputes from the last checkpoint rather than from the start. Users and
+    movies are each dealt over ``blocks`` blocks, the number of parallel tasks.
     """
     return ALS(
         rank=rank,
@@ -35,6 +37,8 @@ def als(rank: int = 20, max_iter: int = 10, reg_param: float = 0.01, seed: int =
         coldStartStrategy="drop",
         seed=seed,
         checkpointInterval=checkpoint_interval,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
     )
 
 
@@ -50,7 +54,13 @@ def require_int32_ids(ratings: DataFrame) -> DataFrame:
 
 
 def fit_als(train: DataFrame, **params) -> ALSModel:
-    """Fit ALS on the ratings of ``train`` after checking that every id fits in 32 bits."""
+    """Fit ALS on the ratings of ``train`` after checking that every id fits in 32 bits.
+
+    Unless ``blocks`` is given, the session's setting ``spark.loomkit.als.blocks``
+    says how many there are. It is a setting of its own, as the factors' random
+    start, and with it the result, depends on the number.
+    """
+    params.setdefault("blocks", int(train.sparkSession.conf.get(BLOCKS_CONF, "10")))
     return als(**params).fit(require_int32_ids(train))
 
 
@@ -74,22 +84,27 @@ def predict_pairs(factors: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.join(u, "user_id").join(m, "movie_id").withColumn("prediction", dot).drop("_u", "_m")
 
 
+def twins(model: ALSModel, n: int) -> DataFrame:
+    """For every movie the ``n`` smallest ids among the movies with the same factors: movie_id, ids."""
+    same = model.itemFactors.groupBy("features").agg(F.array_sort(F.collect_list("id")).alias("all"))
+    return same.select(F.explode("all").alias("movie_id"), F.slice("all", 1, n).alias("ids"))
+
+
 def recommend(model: ALSModel, n: int = 5, users: DataFrame | None = None) -> DataFrame:
     """Top ``n`` movies per user by predicted score: user_id, rank 1..n, movie_id, score.
 
-    Rated movies are included. Within a user, equal scores are ranked by
-    the smaller movie_id.
+    Rated movies are included. Equal scores are ranked by the smaller movie_id.
+    MLlib picks any of the movies with equal factors, which score alike for every
+    user; each movie it lists therefore stands for all of its kind, and the
+    smallest ids among those are taken.
     """
     recs = model.recommendForAllUsers(n) if users is None else model.recommendForUserSubset(users.select("user_id"), n)
-    ordered = F.array_sort(
-        F.transform("recommendations", lambda r: F.struct((-r["rating"]).alias("neg"), r["movie_id"].alias("movie_id"), r["rating"].alias("score")))
-    )
-    return recs.select("user_id", F.posexplode(ordered).alias("pos", "r")).select(
-        "user_id",
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("r.movie_id").alias("movie_id"),
-        F.col("r.score").cast("double").alias("score"),
+    listed = recs.select("user_id", F.inline("recommendations")).join(twins(model, n), "movie_id")
+    kinds = listed.groupBy("user_id", "ids").agg(F.max("rating").cast("double").alias("score"))
+    ranked = kinds.select("user_id", F.explode("ids").alias("movie_id"), "score").withColumn(
+        "rank", F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id"))
     )
+    return ranked.where(F.col("rank") <= n).select("user_id", "rank", "movie_id", "score")
 
 
 def with_titles(recs: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from loomkit.functions.words import classifier_tokens
 
-SPARSE_VECTOR = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
 
 
 def with_text(df: DataFrame, text: str = "text") -> DataFrame:
@@ -46,11 +45,10 @@ def hashing(num_features: int = 1000) -> HashingTF:
 def sparse_entries(df: DataFrame, vector: str = "features") -> DataFrame:
     """Replace a vector column with its non-zero (index, value) entries, one row each.
 
-    The vector is read through its JSON form, which keeps a sparse vector
-    sparse, so a 1000-bucket row costs its few non-zero entries rather than
-    1000 slots.
+    A sparse vector is read as it is stored, so a 1000-bucket row costs its few
+    non-zero entries rather than 1000 slots.
     """
-    parts = F.from_json(F.to_json(F.struct(F.col(vector).alias("v"))), f"struct<v:{SPARSE_VECTOR}>")["v"]
+    parts = F.unwrap_udt(F.col(vector))
     dense = parts["type"] == 1
     idx = F.when(dense, F.sequence(F.lit(0), F.size(parts["values"]) - 1)).otherwise(parts["indices"])
     entries = F.arrays_zip(idx.alias("i"), parts["values"].alias("x"))

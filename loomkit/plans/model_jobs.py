@@ -17,6 +17,7 @@ from loomkit.operators import metrics
 from loomkit.operators import models as ml_ops
 from loomkit.operators import tuning
 from loomkit.operators.splits import assign_parts
+from loomkit.session import run_dir
 from loomkit.sources.libsvm import parse_libsvm
 from loomkit.sources.tables import read_lines, read_table
 
@@ -74,8 +75,11 @@ def logistic_fit_refit_score(spark: SparkSession, base: str) -> DataFrame:
     vectors = ml_ops.as_vectors(rows)
     first = estimator.fit(vectors)
     second = ml_ops.refit(estimator, vectors, REFIT_OVERRIDES)
-    for name, model in (("fit", first), ("refit", second)):
-        log.info("%s: max_iter=%s reg_param=%s threshold=%s", name, model.getMaxIter(), model.getRegParam(), model.getThreshold())
+    settings = [(name, m.getMaxIter(), m.getRegParam(), m.getThreshold()) for name, m in (("fit", first), ("refit", second))]
+    table = spark.createDataFrame(settings, "name string, max_iter int, reg_param double, threshold double")
+    folder = run_dir(spark, "logistic_fit_refit_score") + "/settings"
+    table.write.parquet(folder)
+    log.warning("settings of both fits are stored in %s: %s", folder, settings)
     return ml_ops.logistic_score(second, rows)
 
 
@@ -125,6 +129,10 @@ def linear_grid(estimator):
     )
 
 
+# Two seeds: with one, the rows left by the outer split would all have small hashes and the inner shares be wrong.
+OUTER_SEED, INNER_SEED = 12345, 54321
+
+
 def _search(spark: SparkSession, rows: DataFrame, seed: int, train_ratio: float = 0.8):
     estimator = ml_ops.elastic_net(max_iter=20)
     maps = linear_grid(estimator)
@@ -143,13 +151,13 @@ def _search(spark: SparkSession, rows: DataFrame, seed: int, train_ratio: float
 
 
 def _outer(spark: SparkSession, base: str) -> DataFrame:
-    return assign_parts(libsvm_rows(spark, base), ["file_name", "line_no"], (0.9, 0.1), ("train", "test"), 12345)
+    return assign_parts(libsvm_rows(spark, base), ["file_name", "line_no"], (0.9, 0.1), ("train", "test"), OUTER_SEED)
 
 
 def holdout_grid_search(spark: SparkSession, base: str) -> DataFrame:
     """RMSE of the 12 elastic-net candidates on one seeded 80/20 holdout of the outer 90%."""
     outer = _outer(spark, base)
-    _, _, table = _search(spark, outer.where(F.col("part") == "train").drop("part"), 12345)
+    _, _, table = _search(spark, outer.where(F.col("part") == "train").drop("part"), INNER_SEED)
     return table
 
 
@@ -157,7 +165,7 @@ def holdout_best_score(spark: SparkSession, base: str) -> DataFrame:
     """Search on the outer 90%, refit the best candidate on all of it, score the outer 10%."""
     outer = _outer(spark, base)
     train = outer.where(F.col("part") == "train").drop("part")
-    estimator, best, _ = _search(spark, train, 12345)
+    estimator, best, _ = _search(spark, train, INNER_SEED)
     model = estimator.fit(ml_ops.as_vectors(train), best)
     scored = ml_ops.linear_score(model, outer.where(F.col("part") == "test"))
     return scored.select(

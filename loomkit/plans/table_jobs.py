@@ -50,7 +50,7 @@ def latest_ratings(spark: SparkSession, base: str) -> DataFrame:
     return write_table(table, os.path.join(run_dir(spark, "latest_ratings"), "ratings"))
 
 
-def rating_upsert_merge(spark: SparkSession, base: str, months: list[str] | None = None) -> DataFrame:
+def rating_upsert_merge(spark: SparkSession, base: str, months: list[str] | None = None, root: str | None = None) -> DataFrame:
     """Build the current-ratings table by a base load plus monthly upserts.
 
     The incoming ratings are staged once, partitioned by month, so every
@@ -59,20 +59,23 @@ def rating_upsert_merge(spark: SparkSession, base: str, months: list[str] | None
     into a keyed table (:mod:`loomkit.sources.keyed_tables`): a month merged
     before is skipped, and an interrupted merge is redone in place. ``months``
     fixes the order the batches are merged in; by default it is calendar order.
+    With ``root``, the table lives in that folder, and a job that was stopped
+    carries on where it was.
     """
-    root = run_dir(spark, "rating_upsert_merge")
+    run = run_dir(spark, "rating_upsert_merge")
+    root = root or run
     month = F.when(F.col("ts") < F.timestamp_seconds(F.lit(UPSERT_BASE_BEFORE)), F.lit("base")).otherwise(
         F.date_format(F.to_utc_timestamp("ts", spark.conf.get("spark.sql.session.timeZone")), "yyyy-MM")
     )
-    staged_path = os.path.join(root, "incoming")
+    staged_path = os.path.join(run, "incoming")
     timed_ratings(spark, base).withColumn("month", month).write.partitionBy("month").parquet(staged_path)
-    staged = spark.read.parquet(staged_path).withColumn("month", F.col("month").cast("string"))
+    staged = spark.read.schema("user_id int, movie_id int, rating double, ts timestamp, month string").parquet(staged_path)
     found = sorted(r[0] for r in staged.select("month").distinct().collect() if r[0] != "base")
     table = os.path.join(root, "current")
     kt.merge_batch(current.latest_partial(staged.where(F.col("month") == "base")), table, "base")
     for m in months if months is not None else found:
         kt.merge_batch(current.latest_partial(staged.where(F.col("month") == m)), table, m)
-    merged = kt.read_combined(spark, table, ["user_id", "movie_id"], current.latest_merge())
+    merged = kt.read_combined(spark, table, current.PARTIAL_SCHEMA, ["user_id", "movie_id"], current.latest_merge())
     return current.from_latest_partial(merged)
 
 
@@ -123,27 +126,32 @@ def row_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def time_based_split(spark: SparkSession, base: str) -> DataFrame:
     """Ratings with ts, the earlier 80% by time marked 'train' and the rest 'test'."""
-    timed = timed_ratings(spark, base)
+    timed = write_table(timed_ratings(spark, base), os.path.join(run_dir(spark, "time_based_split"), "ratings"))
     return split_by_time(timed, 0.8).select(*rf.RATING_COLUMNS, "ts", "part")
 
 
-def word_count_merge(spark: SparkSession, base: str, n_batches: int = 4, order: list[int] | None = None) -> DataFrame:
+def word_count_merge(
+    spark: SparkSession, base: str, n_batches: int = 4, order: list[int] | None = None, root: str | None = None
+) -> DataFrame:
     """Keep corpus word counts current by adding each batch's counts to a stored table.
 
     The corpus lines are cut into ``n_batches`` disjoint batches by their
     position in the file and staged once, partitioned by batch. Each batch's
     counts are merged into a keyed table; the stored counts are their sums.
+    With ``root``, the table lives in that folder, and a job that was stopped
+    carries on where it was.
     """
-    root = run_dir(spark, "word_count_merge")
+    run = run_dir(spark, "word_count_merge")
+    root = root or run
     lines = read_lines(spark, base, "corpus_lines", with_position=True)
     cut = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(n_batches)).cast("int")
-    staged_path = os.path.join(root, "incoming")
+    staged_path = os.path.join(run, "incoming")
     lines.select("value", cut.alias("part")).write.partitionBy("part").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    staged = spark.read.schema("value string, part int").parquet(staged_path)
     table = os.path.join(root, "counts")
     for b in order if order is not None else range(n_batches):
         kt.merge_batch(count_words(staged.where(F.col("part") == b)), table, f"lines{b}")
-    return kt.read_combined(spark, table, ["word"], [F.sum("n").cast("bigint").alias("n")])
+    return kt.read_combined(spark, table, "word string, n bigint", ["word"], [F.sum("n").cast("bigint").alias("n")])
 
 
 # The same results stated as SQL (DuckDB dialect) over ``rating_lines``.

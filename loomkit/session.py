@@ -25,12 +25,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (the SQL conf or the SparkContext's
     checkpoint folder). When neither is set, as in a single-machine session,
-    a folder is created and registered once, with a warning: on a cluster
-    the setting must name shared storage.
+    a folder is created and registered once, with a warning. On a cluster the
+    setting must name shared storage, and a job without it fails.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not found:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         found = tempfile.mkdtemp(prefix="loomkit-")
         log.warning("%s is unset; using the local folder %s", CHECKPOINT_CONF, found)
         spark.conf.set(CHECKPOINT_CONF, found)

@@ -4,8 +4,8 @@ A keyed table is a Parquet folder partitioned by ``batch``. Merging a batch
 writes that batch's rows, already reduced to one row per key, into its own
 partition with dynamic partition overwrite, so:
 
-* the batches merged so far are the table's ``batch`` partitions, found by
-  listing folders, without reading data;
+* the names of the merged batches stand in a small table of their own, written
+  after a batch's data, so finding them reads no data;
 * merging the same batch again replaces its partition instead of adding to
   it, and a run stopped in the middle of a write leaves only an uncommitted
   staging folder that readers ignore, so a resumed run never counts a row
@@ -42,43 +42,40 @@ def write_batch(rows: DataFrame, path: str, batch: str | int) -> None:
     )
 
 
-def _versions(spark: SparkSession, path: str) -> DataFrame | None:
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one if nothing has been written there yet."""
     try:
-        return spark.read.option("basePath", path).parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def merged_batches(spark: SparkSession, path: str) -> set[str]:
-    """Names of the batches merged into the table so far (from partition folders)."""
-    versions = _versions(spark, path)
-    if versions is None:
-        return set()
-    return {str(r[0]) for r in versions.select(BATCH).distinct().collect()}
+    """Names of the batches merged into the table so far."""
+    return {r[0] for r in _read(spark, f"{path}_merged", f"{BATCH} string").collect()}
 
 
-def merge_batch(rows: DataFrame, path: str, batch: str | int, skip_merged: bool = True) -> bool:
+def merge_batch(rows: DataFrame, path: str, batch: str | int) -> bool:
     """Merge one batch unless it is merged already; True when it was written."""
     spark = rows.sparkSession
-    if skip_merged and str(batch) in merged_batches(spark, path):
+    if str(batch) in merged_batches(spark, path):
         return False
     write_batch(rows, path, batch)
+    spark.createDataFrame([(str(batch),)], f"{BATCH} string").coalesce(1).write.mode("append").parquet(f"{path}_merged")
     return True
 
 
-def read_combined(spark: SparkSession, path: str, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
-    """The current table: every key's versions reduced with ``aggs``."""
-    versions = _versions(spark, path)
-    if versions is None:
-        raise FileNotFoundError(f"no keyed table at {path}")
-    return versions.groupBy(*keys).agg(*aggs)
+def read_combined(spark: SparkSession, path: str, schema: str, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
+    """The current table: every key's versions reduced with ``aggs``. ``schema`` declares the stored columns."""
+    return _read(spark, path, f"{schema}, {BATCH} string").groupBy(*keys).agg(*aggs)
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The current table: for every key, its values from the highest numbered batch."""
-    versions = _versions(spark, path)
-    if versions is None:
-        raise FileNotFoundError(f"no keyed table at {path}")
+def read_latest(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The current table: for every key, its row from the highest numbered batch."""
+    versions = _read(spark, path, f"{schema}, {BATCH} string")
+    values = [c for c in versions.columns if c not in (*keys, BATCH)]
     newest = F.max_by(F.struct(*values), F.col(BATCH).cast("bigint")).alias("_v")
     return versions.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 

@@ -18,28 +18,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?"
-LINE = rf"^{NUMBER}(?:\s+[0-9]+:{NUMBER})*$"
+LINE = rf"^{NUMBER}(?:\s+[0-9]+:{NUMBER})*\z"
 
 
 def _indices(text: Column) -> Column:
     """The indices of a well-formed line, each followed by one space ('1 2 4 ')."""
     pairs = F.regexp_replace(text, rf"^{NUMBER}\s*", "")
-    return F.regexp_replace(pairs, rf":{NUMBER}(?:\s+|$)", " ")
+    return F.regexp_replace(pairs, rf":{NUMBER}(?:\s+|\z)", " ")
 
 
 def _feature(text: Column, i: int) -> Column:
     """The value at index ``i`` (leading zeros allowed), 0.0 when absent."""
-    found = F.regexp_extract(text, rf"\s0*{i}:({NUMBER})(?=\s|$)", 1)
+    found = F.regexp_extract(text, rf"\s0*{i}:({NUMBER})(?=\s|\z)", 1)
     return F.when(found == "", F.lit(0.0)).otherwise(found.cast("double"))
 
 
 def parse_libsvm(lines: DataFrame, width: int = 10) -> DataFrame:
     """Add label, features (``width`` doubles, index i at position i-1, zeros elsewhere) and reason."""
-    text = F.regexp_replace(F.col("value"), r"^\s+|\s+$", "")
+    text = F.regexp_replace(F.col("value"), r"^\s+|\s+\z", "")
     indices = _indices(text)
     any_index = "|".join(str(i) for i in range(1, width + 1))
-    in_range = indices.rlike(rf"^(?:0*(?:{any_index}) )*$")
-    increasing = indices.rlike("^" + "".join(f"(?:0*{i} )?" for i in range(1, width + 1)) + "$")
+    in_range = indices.rlike(rf"^(?:0*(?:{any_index}) )*\z")
+    increasing = indices.rlike("^" + "".join(f"(?:0*{i} )?" for i in range(1, width + 1)) + r"\z")
     reason = (
         F.when(~text.rlike(LINE), F.lit("format"))
         .when(~in_range, F.lit("index"))

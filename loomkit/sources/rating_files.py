@@ -28,6 +28,9 @@ RATING_COLUMNS = ["user_id", "movie_id", "rating"]
 USER_COLUMNS = ["user_id", "gender", "age", "occupation", "zip"]
 MOVIE_COLUMNS = ["movie_id", "title", "genres"]
 
+# Epoch seconds at which the years 1 to 9999 begin and end (UTC).
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
 
 def _reason(n_fields: Column, expected: int, numbers: list[Column]) -> Column:
     all_numbers = F.lit(True)
@@ -131,13 +134,18 @@ def ingest_movies(lines: DataFrame) -> DataFrame:
 def ratings_with_time(lines: DataFrame) -> DataFrame:
     """Valid ratings with ``ts``: the fourth field as whole epoch seconds (trimmed).
 
-    Ratings whose fourth field is not an integer are left out.
+    Ratings whose fourth field is not an integer, or no second of the years 1
+    to 9999, are left out.
     """
-    parsed = valid(parse_ratings(lines), [*RATING_COLUMNS, "ts_text"])
-    secs = F.regexp_extract("ts_text", r"^\s*([+-]?[0-9]+)\s*$", 1)
+    return with_time(valid(parse_ratings(lines), [*RATING_COLUMNS, "ts_text"]))
+
+
+def with_time(parsed: DataFrame) -> DataFrame:
+    """Typed ratings with ``ts`` from ``ts_text``; rows without a whole number of seconds in the years 1 to 9999 go."""
+    secs = F.regexp_extract("ts_text", r"^\s*([+-]?[0-9]+)\s*\z", 1)
     return (
         parsed.withColumn("_secs", F.when(secs != "", secs.try_cast("bigint")))
-        .where(F.col("_secs").isNotNull())
+        .where(F.col("_secs").between(FIRST_SECOND, LAST_SECOND))
         .select(*RATING_COLUMNS, F.timestamp_seconds("_secs").alias("ts"))
     )
 
@@ -150,6 +158,7 @@ def write_ingested(parsed: DataFrame, columns: list[str], out_dir: str) -> None:
     ``out_dir/status=rejected``. The input is read and split only once.
     """
     status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
-    parsed.select(*columns, "value", "reason", status.alias("status")).write.mode("overwrite").partitionBy(
+    line = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    parsed.select(*columns, line, "reason", status.alias("status")).write.mode("overwrite").partitionBy(
         "status"
     ).parquet(out_dir)

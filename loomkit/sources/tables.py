@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+LINES_SCHEMA = "value string"
+
+
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
@@ -21,22 +24,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    A Parquet file is split by row group, so a small table written as one
-    row group is read by a single task and every per-row step after it (the
-    line parsing) would run on one core. Such a scan is redistributed round
-    robin over the default parallelism. Large inputs already give at least
-    that many tasks and are left as they are, so they are never shuffled
-    here. Counting the scan's partitions lists files only; no data is read.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_lines(spark: SparkSession, base_dir: str, name: str, with_position: bool = False) -> DataFrame:
     """Read a table of text lines.
 
@@ -45,15 +32,13 @@ def read_lines(spark: SparkSession, base_dir: str, name: str, with_position: boo
     scan's metadata columns. That is the file order of every line without a
     global sort or a single-task numbering pass.
     """
-    df = read_table(spark, base_dir, name)
+    df = spark.read.schema(LINES_SCHEMA).parquet(table_path(base_dir, name))
     if not with_position:
-        return spread(df.select("value"))
-    return spread(
-        df.select(
-            "value",
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.row_index").alias("line_no"),
-        )
+        return df
+    return df.select(
+        "value",
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.row_index").alias("line_no"),
     )
 
 

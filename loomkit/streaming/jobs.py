@@ -1,8 +1,8 @@
 """Structured Streaming jobs over files of lines that keep arriving.
 
 Every job reads a folder (or glob) of Parquet files with a declared schema,
-so the stream never infers one, and takes at most ``files_per_batch`` new
-files per micro-batch. Progress lives in a checkpoint folder below the
+so the stream never infers one. A micro-batch takes all files that have arrived,
+or at most ``files_per_batch`` if that is given. Progress lives in a checkpoint folder below the
 job's output folder: a stopped job started again with the same folder
 carries on from the last committed micro-batch.
 
@@ -59,13 +59,12 @@ def stream_path(path: str) -> str:
     return os.path.join(folder, "{" + name + "}")
 
 
-def read_stream(spark: SparkSession, source: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``source`` with a declared schema."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(stream_path(source))
-    )
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(stream_path(source))
 
 
 def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -79,7 +78,7 @@ def _day(ts: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
 
 
-def run_rating_ingest(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
+def run_rating_ingest(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Append typed ratings and rejected lines of every arriving line; return (ratings, quarantine).
 
     Both go through one file sink partitioned by ``status``, so a line is
@@ -88,7 +87,8 @@ def run_rating_ingest(spark: SparkSession, source: str, root: str, files_per_bat
     out = os.path.join(root, "ingested")
     parsed = rf.parse_ratings(read_stream(spark, source, LINES_SCHEMA, files_per_batch))
     status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
-    rows = parsed.select(*rf.RATING_COLUMNS, "value", "n_fields", "reason", status.alias("status"))
+    line = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    rows = parsed.select(*rf.RATING_COLUMNS, line, "n_fields", "reason", status.alias("status"))
     _drain(rows.writeStream.format("parquet").partitionBy("status").option("path", out), os.path.join(root, "_progress"))
     stored = spark.read.parquet(out)
     return (
@@ -97,48 +97,53 @@ def run_rating_ingest(spark: SparkSession, source: str, root: str, files_per_bat
     )
 
 
-def run_latest_ratings(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_latest_ratings(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Upsert every micro-batch's latest rating per (user_id, movie_id) into a keyed table.
 
     Each batch is reduced to one mergeable summary row per pair before it is
     written; the current table merges all summaries with the same rule as the
-    batch upsert job, so a late line never replaces a newer rating.
+    batch upsert job, so a late line never replaces a newer rating. Invalid
+    lines are set aside in the table ``rejected`` beside it.
     """
     table = os.path.join(root, "current")
-    timed = rf.ratings_with_time(read_stream(spark, source, LINES_SCHEMA, files_per_batch))
+    parsed = rf.parse_ratings(read_stream(spark, source, LINES_SCHEMA, files_per_batch))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        kt.write_batch(current.latest_partial(batch), table, batch_id)
-
-    _drain(timed.writeStream.foreachBatch(upsert), os.path.join(root, "_progress"))
-    merged = kt.read_combined(spark, table, ["user_id", "movie_id"], current.latest_merge())
+        batch.persist()
+        timed = rf.with_time(rf.valid(batch, [*rf.RATING_COLUMNS, "ts_text"]))
+        kt.write_batch(current.latest_partial(timed), table, batch_id)
+        kt.write_batch(rf.rejected(batch), os.path.join(root, "rejected"), batch_id)
+        batch.unpersist()
+
+    _drain(parsed.writeStream.foreachBatch(upsert), os.path.join(root, "_progress"))
+    merged = kt.read_combined(spark, table, current.PARTIAL_SCHEMA, ["user_id", "movie_id"], current.latest_merge())
     return current.from_latest_partial(merged)
 
 
-def _run_state(rows: DataFrame, root: str, keys: list[str], values: list[str]) -> DataFrame:
+def _run_state(rows: DataFrame, root: str, schema: str, keys: list[str]) -> DataFrame:
     """Keep ``rows`` (an update-mode aggregation) current in a keyed table and return that table."""
     table = os.path.join(root, "state_rows")
     writer = rows.writeStream.outputMode("update").foreachBatch(kt.latest_batch_writer(table))
     _drain(writer, os.path.join(root, "_progress"))
-    return kt.read_latest(rows.sparkSession, table, keys, values)
+    return kt.read_latest(rows.sparkSession, table, schema, keys)
 
 
-def run_word_count(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_word_count(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Running count of every space-separated word: word, n."""
     counts = words(read_stream(spark, source, LINES_SCHEMA, files_per_batch)).groupBy("word").agg(
         F.count(F.lit(1)).alias("n")
     )
-    return _run_state(counts, root, ["word"], ["n"])
+    return _run_state(counts, root, "word string, n bigint", ["word"])
 
 
-def run_user_activity(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_user_activity(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Running number of valid ratings per user: user_id, cnt."""
     ratings = rf.ingest_ratings(read_stream(spark, source, LINES_SCHEMA, files_per_batch))
     counts = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("cnt"))
-    return _run_state(counts, root, ["user_id"], ["cnt"])
+    return _run_state(counts, root, "user_id int, cnt bigint", ["user_id"])
 
 
-def run_item_stats(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_item_stats(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Running highest, lowest rating and exact distinct raters per movie.
 
     An exact distinct count must remember which users rated each movie, so
@@ -148,27 +153,35 @@ def run_item_stats(spark: SparkSession, source: str, root: str, files_per_batch:
     """
     ratings = rf.ingest_ratings(read_stream(spark, source, LINES_SCHEMA, files_per_batch))
     pairs = ratings.groupBy("movie_id", "user_id").agg(F.max("rating").alias("rmax"), F.min("rating").alias("rmin"))
-    state = _run_state(pairs, root, ["movie_id", "user_id"], ["rmax", "rmin"])
+    state = _run_state(pairs, root, "movie_id int, user_id int, rmax double, rmin double", ["movie_id", "user_id"])
     return state.groupBy("movie_id").agg(
         F.max("rmax").alias("rmax"), F.min("rmin").alias("rmin"), F.count(F.lit(1)).alias("ucnt")
     )
 
 
-def run_daily_rating_counts(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_daily_rating_counts(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Running rating count and distinct raters per UTC day, late lines counted on their own day.
 
     No watermark is set, as no line may be dropped for lateness; the state
-    holds one count per (day, user_id) and the day row sums those.
+    holds one count per (day, user_id), and every micro-batch writes the rows of
+    the days it changed to the table ``days``.
     """
     timed = rf.ratings_with_time(read_stream(spark, source, LINES_SCHEMA, files_per_batch))
     pairs = timed.groupBy(_day("ts").alias("day"), "user_id").agg(F.count(F.lit(1)).alias("n"))
-    state = _run_state(pairs, root, ["day", "user_id"], ["n"])
-    return state.groupBy("day").agg(
-        F.sum("n").cast("bigint").alias("n_ratings"), F.count(F.lit(1)).alias("n_users")
-    )
+    state, days = os.path.join(root, "state_rows"), os.path.join(root, "days")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        kt.write_batch(batch, state, batch_id)
+        now = kt.read_latest(spark, state, "day date, user_id int, n bigint", ["day", "user_id"])
+        changed = now.join(batch.select("day").distinct(), "day", "left_semi")
+        counts = changed.groupBy("day").agg(F.sum("n").alias("n_ratings"), F.count(F.lit(1)).alias("n_users"))
+        kt.write_batch(counts, days, batch_id)
+
+    _drain(pairs.writeStream.outputMode("update").foreachBatch(update), os.path.join(root, "_progress"))
+    return kt.read_latest(spark, days, "day date, n_ratings bigint, n_users bigint", ["day"])
 
 
-def run_text_scoring(spark: SparkSession, model_path: str, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_text_scoring(spark: SparkSession, model_path: str, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Append the score of every arriving text, loading the saved classifier once."""
     model = PipelineModel.load(model_path)
     out = os.path.join(root, "scored")

@@ -26,9 +26,9 @@ def run_in_two_stops(spark, run, table: pd.DataFrame, tmp_path):
     """Land half the files, drain, land the rest, drain again from the same checkpoint."""
     source, root = str(tmp_path / "landing"), str(tmp_path / "job")
     land(table, source, 0, N_FILES // 2)
-    run(spark, source, root)
+    run(spark, source, root, files_per_batch=1)
     land(table, source, N_FILES // 2, N_FILES)
-    return run(spark, source, root)
+    return run(spark, source, root, files_per_batch=1)
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +84,7 @@ def test_text_scoring_stream_equals_batch_scoring(spark, data_dir, tmp_path):
     model_path = text_jobs.save_text_classifier(spark, base)
     texts = _lines(base, "snippets_new")
     got = run_in_two_stops(
-        spark, lambda s, src, root: jobs.run_text_scoring(s, model_path, src, root), texts, tmp_path
+        spark, lambda s, src, root, **more: jobs.run_text_scoring(s, model_path, src, root, **more), texts, tmp_path
     )
     expected = score_texts(PipelineModel.load(model_path), text_jobs.new_texts(spark, base))
     assert rows_of(got.collect()) == rows_of(expected.collect())
