@@ -41,10 +41,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def without_long_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut out long passages that stand in an earlier document; documents of which nothing is left go."""
-    cut = without_repeats(docs).withColumn("left", text_left(F.col("kept")))
+    some_left = F.trim(F.col("kept").cast("string")) != ""
+    cut = without_repeats(docs).where((F.col("n_removed") == 0) | some_left).withColumn("left", text_left(F.col("kept")))
     changed = {"text": F.col("left"), "n_chars": F.char_length("left").cast("long")}
-    columns = [F.when(F.col("n_removed") > 0, changed[c]).otherwise(F.col("doc")[c]).alias(c) if c in changed else F.col("doc")[c].alias(c) for c in docs.columns]
-    return cut.where((F.col("n_removed") == 0) | (F.trim("left") != "")).select(*columns)
+    own = lambda c: F.col("doc")[c]
+    return cut.select(*[F.when(F.col("n_removed") > 0, changed[c]).otherwise(own(c)).alias(c) if c in changed else own(c).alias(c) for c in docs.columns])
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

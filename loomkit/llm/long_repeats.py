@@ -302,7 +302,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     joined = whole.join(places, ["doc", "variant"], "left")
     own = F.coalesce(F.col("row")[text], F.lit("")).cast("binary")
     left = F.pandas_udf(cut, "n_removed long, n_spans long, kept binary")(own, F.col("places"))
-    return joined.select(F.col("row").alias("doc"), left.alias("left")).select("doc", "left.*")
+    # As a generator's rows, the parts can be filtered on without running the function again.
+    return joined.select(F.col("row").alias("doc"), F.inline(F.array(left)))
 
 
 def text_left(kept: Column) -> Column:

@@ -34,7 +34,7 @@ BUCKETS = 1 << 17
 BATCH = 128
 WORD = re.compile(r"[^\W_]+")
 PART = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 
 
 class WordBuckets(dict):
