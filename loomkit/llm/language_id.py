@@ -41,7 +41,7 @@ WORD_START = "▁"
 UNKNOWN = "und"
 FLOOR = 1e-9
 SLICE = 1 << 20
-CACHED_WORDS = 150_000
+CACHED_WORDS = 300_000
 COUNTED_WORDS = 100_000
 WORDS_AT_ONCE = 4096
 TEXTS_AT_ONCE = 256
