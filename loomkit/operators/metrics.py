@@ -6,6 +6,8 @@ sums inside every task and only one row per task crosses the network.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,3 +57,14 @@ def auc_value(scored: DataFrame, score: str = "score", label: str = "label") ->
 def binary_auc(spark: SparkSession, scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """One-row table holding the AUC of ``score`` against ``label``."""
     return spark.createDataFrame([(auc_value(scored, score, label),)], "auc double")
+
+
+def threshold_counts(scored: DataFrame, percents: Iterable[int], score: str = "score", label: str = "label") -> DataFrame:
+    """threshold_pct, tp, fp, tn and fn: a row counts as predicted 1 when its score is above the threshold."""
+
+    def counts(percent: int):
+        above, positive = F.col(score) > percent / 100, F.col(label) == 1.0
+        cells = {"tp": above & positive, "fp": above & ~positive, "tn": ~above & ~positive, "fn": ~above & positive}
+        return F.struct(F.lit(percent).alias("threshold_pct"), *[F.count_if(c).alias(n) for n, c in cells.items()])
+
+    return scored.agg(F.array(*[counts(p) for p in percents]).alias("_rows")).select(F.inline("_rows"))

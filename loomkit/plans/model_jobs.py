@@ -94,6 +94,22 @@ def logistic_holdout_auc(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame([(counts["n_train"], counts["n_test"], auc)], "n_train bigint, n_test bigint, auc double")
 
 
+def logistic_threshold_report(spark: SparkSession, base: str) -> DataFrame:
+    """Right and wrong predictions on a held-out 20% of points at the thresholds 0.05, 0.10, ... 0.95.
+
+    The scored test rows are written first; all thresholds are counted in one pass over them.
+    """
+    parts = assign_parts(labeled_vectors(spark, base), ["id"], (0.8, 0.2), ("train", "test"), 0)
+    model = ml_ops.refit(ml_ops.logistic(10, 0.01), ml_ops.as_vectors(parts.where(F.col("part") == "train")), REFIT_OVERRIDES)
+    path = run_dir(spark, "logistic_threshold_report") + "/scores"
+    ml_ops.logistic_score(model, parts.where(F.col("part") == "test")).write.parquet(path)
+    counts = metrics.threshold_counts(spark.read.parquet(path), range(5, 100, 5), "p1", "label")
+    share = lambda whole: F.when(whole > 0, F.col("tp") / whole)
+    return counts.select(
+        "*", share(F.col("tp") + F.col("fp")).alias("precision_1"), share(F.col("tp") + F.col("fn")).alias("recall_1")
+    )
+
+
 def libsvm_rows(spark: SparkSession, base: str) -> DataFrame:
     """Valid LIBSVM rows with the position of their line as a row key."""
     lines = read_lines(spark, base, "libsvm_lines", with_position=True)

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from helpers import duckdb_rows, rows_of
-from loomkit.plans import rating_jobs, table_jobs, word_jobs
+from loomkit.plans import line_quality_jobs, rating_jobs, table_jobs, word_jobs
 from loomkit.streaming import jobs as streaming_jobs
 
 LINE_TABLES = ["rating_lines", "user_lines", "movie_lines", "corpus_lines"]
@@ -21,6 +21,8 @@ CASES = {
     "ingest_users": (rating_jobs.ingest_users, rating_jobs.INGEST_USERS_SQL),
     "ingest_movies": (rating_jobs.ingest_movies, rating_jobs.INGEST_MOVIES_SQL),
     "quarantine_report": (rating_jobs.rating_quarantine_report, rating_jobs.QUARANTINE_REPORT_SQL),
+    "quarantine_lines": (line_quality_jobs.rating_quarantine_lines, line_quality_jobs.QUARANTINE_LINES_SQL),
+    "missing_ids": (line_quality_jobs.missing_reference_ids, line_quality_jobs.MISSING_IDS_SQL),
     "field_count_profile": (rating_jobs.validate_arity, rating_jobs.FIELD_COUNT_PROFILE_SQL),
     "corpus_lines": (rating_jobs.scan_text, rating_jobs.CORPUS_LINES_SQL),
     "user_fields": (rating_jobs.split_fields, rating_jobs.USER_FIELDS_SQL),
