@@ -7,8 +7,9 @@ and Viterbi decoding finds the best labelling of the whole page. It is trained o
 labelled pages (see ``page_layouts``) and sent to the tasks, which handle pages
 one by one.
 
-Scripts, styles, form controls and the head are never text. Character references
-are decoded, white space in a block becomes one space, and the blocks of main
+Scripts, styles, form controls, titles and the head are never text. A head without
+an end tag ends where a browser ends it: at the body, or at the first text or tag that
+can't stand in a head. Character references are decoded, white space in a block becomes one space, and the blocks of main
 text are joined by a space in page order.
 
 Defined results for unusual input: null, empty and markup-only pages have an empty
@@ -35,7 +36,8 @@ from loomkit.sources.tables import read_table
 
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head script style noscript template svg select textarea button option iframe object canvas".split())
+HIDDEN = set("head title script style noscript template svg select textarea button option iframe object canvas".split())
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 ENDS_PARAGRAPH = set("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 NAME = re.compile(r"[a-z]+")
 FEATURES = 1 << 14
@@ -53,6 +55,11 @@ class Blocks(HTMLParser):
         self.found: list[tuple[str, list[str], bool]] = []
 
     def handle_starttag(self, tag, attributes):
+        if tag == "body" and "in template" not in self.around:
+            self.handle_endtag("title")
+            self.handle_endtag("head")
+        elif tag not in IN_HEAD:
+            self.close_head()
         if tag == "p" or tag in ENDS_PARAGRAPH:
             self.close_paragraph()
         if tag not in INLINE:
@@ -93,6 +100,10 @@ class Blocks(HTMLParser):
         self.hidden -= element[0] in HIDDEN
         self.around -= Counter(element[1])
 
+    def close_head(self):
+        if self.open and self.open[-1][0] == "head":
+            self.handle_endtag("head")
+
     def close_paragraph(self):
         for tag, _ in reversed(self.open):
             if tag == "p":
@@ -102,6 +113,8 @@ class Blocks(HTMLParser):
         return None
 
     def handle_data(self, data):
+        if data.strip():
+            self.close_head()
         if not self.hidden:
             self.text.append((data, "in a" in self.around))
 

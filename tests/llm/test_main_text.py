@@ -41,3 +41,14 @@ def test_odd_pages(spark):
     pages = spark.createDataFrame(rows, "page_id long, html string")
     found = pages.select("page_id", mt.main_text_of(F.col("html"), mt.trained()).alias("text")).collect()
     assert sorted(map(tuple, found)) == [(1, expected), (1, expected), (2, ""), (3, ""), (4, ""), (5, "")]
+
+
+def test_heads_without_end_tag():
+    head, rest = "<html><head><meta charset=utf-8><title>A <b> title</title><noscript><img src=x></noscript>", "<p>First line.</p><p>Second line.</p>"
+    texts = lambda page: [text for text, _, _ in mt.blocks(page)]
+    for between in ("</head><body>", "<body>", "", "<img src=x><title>Again</title></head><body>", "<title>Never ends<body>"):
+        assert texts(head + between + rest) == ["First line.", "Second line."]
+    assert texts(head + "Bare text." + rest) == ["Bare text.", "First line.", "Second line."]
+    assert texts(head + "<template><body><p>Not shown.</p></template><body>" + rest) == ["First line.", "Second line."]
+    for page in labelled_pages(20, seed=5):
+        assert mt.blocks(page.replace("</head>", "")) == mt.blocks(page) != []
