@@ -129,7 +129,7 @@ class Blocks(HTMLParser):
         n_words = text.count(" ") + 1
         own = [f"parent {next((t for t, _ in reversed(self.open) if t not in INLINE), '')}"]
         own += [f"words {min(7, n_words.bit_length())}", f"linked {round(3 * linked)}", f"ends {text[-1] in '.!?…'}"]
-        own += ["copyright"] * ("©" in text or "copyright" in text.lower()[:200])
+        own += ["copyright"] * ("©" in text or "copyright" in text.lower())
         return own + [x for x in self.around if x != MAIN]
 
 

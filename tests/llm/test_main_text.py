@@ -52,3 +52,9 @@ def test_heads_without_end_tag():
     assert texts(head + "<template><body><p>Not shown.</p></template><body>" + rest) == ["First line.", "Second line."]
     for page in labelled_pages(20, seed=5):
         assert mt.blocks(page.replace("</head>", "")) == mt.blocks(page) != []
+
+
+def test_long_footer_that_names_copyright_late():
+    article, footer = "<article><h1>Harbour</h1><p>The committee met again on Tuesday.</p></article>", "The town keeps this page for all who live along the quay. " * 5
+    page = f"<body>{article}<div><p>{footer}All texts are copyright of the town.</p></div></body>"
+    assert ["copyright" in features for _, features, _ in mt.blocks(page)] == [False, False, True]
