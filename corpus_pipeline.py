@@ -31,9 +31,13 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    Different texts can share an id, so a hash of the text tells them apart.
+    """
     from_text = F.xxhash64("text").bitwiseAND((1 << 62) - 1) + (1 << 62)
-    whole = docs.select(F.coalesce("doc_id", from_text).alias("id"), F.struct("*").alias("doc"))
+    own = F.struct(F.coalesce("doc_id", from_text).alias("doc_id"), F.xxhash64("text").alias("text"))
+    whole = docs.select(own.alias("id"), F.struct("*").alias("doc"))
     groups = near_duplicates(whole.select("id", "doc.text"), "id", "text", width=4, radius=4)
     kept = groups.select(F.col("component_id").alias("id")).distinct()
     return whole.join(kept, "id", "left_semi").dropDuplicates(["id"]).select("doc.*")

@@ -49,3 +49,10 @@ def test_whole_run_and_empty_table(spark, base, tmp_path):
     spark.read.parquet(f"{folder}/documents.parquet").where(F.lit(False)).write.parquet(f"{tmp_path}/documents.parquet")
     spark.read.parquet(f"{folder}/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert cp.run(spark, str(tmp_path)).count() == 0
+
+
+def test_texts_that_share_an_id_keep_their_groups(spark):
+    rng = random.Random(8)
+    first, second = (" ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(80)) for _ in range(2))
+    docs = spark.createDataFrame([(1, first), (1, second), (1, second), (2, first), (3, second)], "doc_id long, text string")
+    assert sorted(map(tuple, cp.one_of_each_group(spark, docs, "").collect())) == sorted([(1, first), (1, second)])
