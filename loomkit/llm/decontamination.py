@@ -15,9 +15,11 @@ The index is sent to every task. It holds at most ``INDEX_CHARS`` characters;
 a larger benchmark is searched part by part, each with an index of its own.
 
 Defined results for unusual input: null or empty texts contain nothing;
-benchmark items that are null or shorter than ``min_chars`` are too short to
-tell a leak from chance and are not searched; a repeated item is found under
-each of its ids; a document that holds an item twice has two matches.
+benchmark items shorter than ``exact_below`` are found only without edits and
+as whole words, as a few edits would turn them into other sentences; items that
+are null or shorter than a q-gram are too short to tell a leak from chance and
+are not searched; a repeated item is found under each of its ids; a document
+that holds an item twice has two matches.
 """
 
 from __future__ import annotations
@@ -69,14 +71,16 @@ class Index:
     ids: list[int]
     items: list[np.ndarray]
     edits: np.ndarray
+    short: np.ndarray
     gram: np.ndarray
     item: np.ndarray
     place: np.ndarray
     table: np.ndarray
 
 
-def build_index(items: list[tuple[int, str]], edit_share: float) -> Index:
-    texts = [codes(text) for _, text in items]
+def build_index(items: list[tuple[int, str]], edit_share: float, exact_below: int = 0) -> Index:
+    short = np.array([len(text) < exact_below for _, text in items], dtype=bool)
+    texts = [codes(text.strip() if own else text) for own, (_, text) in zip(short, items)]
     hashes = [grams(t) for t in texts]
     gram = np.concatenate([*hashes, np.empty(0, dtype=np.uint64)])
     order = np.argsort(gram, kind="stable")
@@ -86,7 +90,8 @@ def build_index(items: list[tuple[int, str]], edit_share: float) -> Index:
     table = np.zeros(1 << TABLE_BITS, dtype=bool)
     table[(gram >> np.uint64(64 - TABLE_BITS)).astype(np.int64)] = True
     edits = np.array([min(int(edit_share * len(t)), (len(t) - Q) // Q) for t in texts], dtype=np.int64)
-    return Index([i for i, _ in items], texts, edits, gram[order], item, place, table)
+    edits[short] = 0
+    return Index([i for i, _ in items], texts, edits, short, gram[order], item, place, table)
 
 
 def regions(points: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray]:
@@ -137,6 +142,15 @@ def align(item: np.ndarray, points: np.ndarray, diagonal: int, edits: int) -> tu
     return found, start, min(len(points), low + len(item) + best)
 
 
+def spaced(c: str) -> bool:
+    """Whether the character is a letter or digit of a script that puts spaces between words."""
+    return c.isalnum() and (c < "\u0e00" or "\u10a0" <= c < "\u1780" or "\u1e00" <= c < "\u2000")
+
+
+def splits_word(text: str, start: int, end: int) -> bool:
+    return any(0 < at < len(text) and spaced(text[at - 1]) and spaced(text[at]) for at in (start, end))
+
+
 def leaks(text: str | None, index: Index) -> list[tuple[int, int, int, int]]:
     """Benchmark items in the text: item id, start, end, edits. Long texts are searched in overlapping parts."""
     if not text or not index.items:
@@ -147,7 +161,7 @@ def leaks(text: str | None, index: Index) -> list[tuple[int, int, int, int]]:
         points = codes(text[offset : offset + PART + overlap])
         for i, diagonal in zip(*regions(points, index)):
             edits, start, end = align(index.items[i], points, int(diagonal), int(index.edits[i]))
-            if edits <= index.edits[i]:
+            if edits <= index.edits[i] and not (index.short[i] and splits_word(text, offset + start, offset + end)):
                 key = (int(i), offset + start)
                 best[key] = min(best.get(key, (edits, offset + end)), (edits, offset + end))
     found: list[tuple[int, int, int, int]] = []
@@ -161,10 +175,10 @@ def leaks(text: str | None, index: Index) -> list[tuple[int, int, int, int]]:
     return found
 
 
-def leaks_of(text: Column, benchmark: DataFrame, edit_share: float = 0.08, min_chars: int = 40) -> Column:
+def leaks_of(text: Column, benchmark: DataFrame, edit_share: float = 0.08, exact_below: int = 40) -> Column:
     """An array of the matches (item_id, start, end, edits) of ``benchmark(item_id, text)`` in the text column."""
     bound_text_batches()
-    items = benchmark.select("item_id", "text").where(F.length("text") >= max(min_chars, Q))
+    items = benchmark.select("item_id", "text").where(F.length("text") >= Q)
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = -(-total // INDEX_CHARS) or 1
 
@@ -176,7 +190,7 @@ def leaks_of(text: Column, benchmark: DataFrame, edit_share: float = 0.08, min_c
         return F.pandas_udf(find, MATCHES)(text)
 
     split = [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) for part in range(parts)]
-    found = [search(build_index([tuple(r) for r in part.collect()], edit_share)) for part in split]
+    found = [search(build_index([tuple(r) for r in part.collect()], edit_share, exact_below)) for part in split]
     return F.concat(*found) if parts > 1 else found[0]
 
 

@@ -7,7 +7,8 @@ seen the row (out of fold), so it learns how far to trust them. At the end
 every link is fitted once more on all rows.
 
 The models are fitted on at most about ``max_rows`` labelled rows, chosen by a
-hash of the text, and applied to every document.
+hash of the whole row, and applied to every document. Copies of a text and rows
+without one are thus drawn one by one if another column, such as an id, differs.
 
 Defined results for unusual input: a null or empty text is scored like any
 text without known words; rows with a null label are not trained on; without
@@ -118,9 +119,9 @@ def fit_link(features: list[np.ndarray], earlier: np.ndarray, label: np.ndarray,
 def fit_chain(labelled: DataFrame, text: str, labels: list[str], max_rows: int = 20_000) -> list[Link]:
     """Fit one link for each label (columns of 0 and 1), in the order given. Without rows: no links."""
     bound_text_batches()
-    known = labelled.select(text, *labels).dropna(subset=labels)
+    known = labelled.select(text, *labels, F.xxhash64(*labelled.columns).alias("draw")).dropna(subset=labels)
     n = known.count()
-    chosen = known.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < min(1.0, max_rows / max(n, 1)) * (1 << 20))
+    chosen = known.where(F.pmod("draw", F.lit(1 << 20)) < min(1.0, max_rows / max(n, 1)) * (1 << 20)).drop("draw")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         buckets = WordBuckets()

@@ -8,17 +8,18 @@ that is left. The result is exact.
 
 Queries are handled in parts of ``QUERIES_AT_ONCE``, which are sent to all tasks;
 each task returns its best k for each query, and the best of those are the result.
+It is written before the next part is collected, so Spark's driver holds one part.
 
 Defined results for unusual input: vectors that are null or hold a null, an
-infinite or a not-a-number component take no part, nor do those with a component
-of 2**27 or more, whose score may not fit; a query is compared with vectors of its
-own length; a repeated id counts once, with its largest vector. Ties go to the
+infinite or a not-a-number component take no part; a component or a score that
+does not fit 64 bits ends the search with an error; a query is compared with vectors
+of its own length; a repeated id counts once, with its largest vector. Ties go to the
 smaller id. With fewer than k candidates all are returned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import reduce
 
 import numpy as np
@@ -29,28 +30,41 @@ from pyspark.sql import functions as F
 from loomkit.llm.storage import stored
 from loomkit.sources.tables import read_table
 
-LIMIT = 1 << 27
 QUERIES_AT_ONCE = 1 << 14
 STEP = 64
 
 
 def approximation_file(vectors: DataFrame) -> DataFrame:
     """From rows id, vector (array of integers): id, size, cells and exact (packed), stored."""
-    usable = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < LIMIT))
+    usable = F.forall("vector", lambda x: x.isNotNull())
     kept = vectors.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & usable).groupBy("id").agg(F.max("vector").alias("vector"))
-    kept = stored(kept, "vectors")
-    most = kept.agg(F.max(F.aggregate("vector", F.lit(0).cast("long"), lambda a, x: F.greatest(a, F.abs(x))))).first()[0] or 0
-    shift = max(0, int(most).bit_length() - 5)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             exact = [np.asarray(v, dtype=np.int64) for v in b["vector"]]
-            cells = [(v >> shift).astype(np.int8).tobytes() for v in exact]
-            yield pd.DataFrame({"id": b["id"], "size": [len(v) for v in exact], "shift": shift, "cells": cells, "exact": [v.astype(np.int32).tobytes() for v in exact]})
+            shift = [max(0, int(np.max(v ^ (v >> 63), initial=0)).bit_length() - 5) for v in exact]
+            cells = [(v >> s).astype(np.int8).tobytes() for v, s in zip(exact, shift)]
+            packed = [v.astype(np.int32 if s <= 26 else np.int64).tobytes() for v, s in zip(exact, shift)]
+            yield pd.DataFrame({"id": b["id"], "size": [len(v) for v in exact], "shift": shift, "cells": cells, "exact": packed})
 
     return stored(kept.mapInPandas(pack, "id long, size int, shift int, cells binary, exact binary"), "vector_cells")
 
 
+def unpacked(packed: Collection[bytes], n: int) -> np.ndarray:
+    """Exact vectors of n components as rows; each is packed in 4 or 8 bytes a component."""
+    return np.array([np.frombuffer(v, np.int64 if len(v) > 4 * n else np.int32) for v in packed], dtype=np.int64).reshape(len(packed), n)
+
+
+def products(exact: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products with the query; an error if one does not fit 64 bits."""
+    if np.abs(exact.astype(np.float64)).max(initial=0) * np.abs(query.astype(np.float64)).sum() < 2.0**62:
+        return exact @ query
+    whole = [sum(a * b for a, b in zip(v, query.tolist())) for v in exact.tolist()]
+    if any(not -(1 << 63) <= x < 1 << 63 for x in whole):
+        raise OverflowError("The inner product of two vectors does not fit 64 bits; scale the vectors down.")
+    return np.array(whole, dtype=np.int64)
+
+
 def best_first(bound: np.ndarray, exact: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int, floor: int | None) -> tuple[np.ndarray, np.ndarray]:
     """Scores and places of the best k, reading exact vectors by falling bound until no other can be among them.
 
@@ -61,7 +75,7 @@ def best_first(bound: np.ndarray, exact: np.ndarray, ids: np.ndarray, query: np.
     score = np.empty(0, dtype=np.int64)
     while len(score) < len(place):
         read = place[len(score) : max(2 * len(score), STEP)]
-        score = np.r_[score, exact[read] @ query]
+        score = np.r_[score, products(exact[read], query)]
         if len(score) < len(place) and len(score) >= k and np.partition(score, -k)[-k] > bound[place[len(score)]]:
             break
     top = np.lexsort((ids[place[: len(score)]], -score))[:k]
@@ -70,7 +84,7 @@ def best_first(bound: np.ndarray, exact: np.ndarray, ids: np.ndarray, query: np.
 
 def search_part(file: DataFrame, queries: pd.DataFrame, k: int) -> DataFrame:
     """Each task's best k for every query: query_id, id, score."""
-    groups = {int(n): (own["id"].to_numpy(), np.array([np.frombuffer(v, np.int32) for v in own["exact"]]).reshape(len(own), n).astype(np.int64)) for n, own in queries.groupby("size")}
+    groups = {int(n): (own["id"].to_numpy(), unpacked(own["exact"], n)) for n, own in queries.groupby("size")}
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -78,12 +92,14 @@ def search_part(file: DataFrame, queries: pd.DataFrame, k: int) -> DataFrame:
             for n, rows in batch.groupby("size"):
                 if n not in groups:
                     continue
-                width = (1 << int(rows["shift"].iat[0])) - 1
+                step = np.exp2(rows["shift"].to_numpy(dtype=np.float64))
                 ids, cells = rows["id"].to_numpy(), np.array([np.frombuffer(c, np.int8) for c in rows["cells"]]).reshape(len(rows), n)
-                exact = np.array([np.frombuffer(v, np.int32) for v in rows["exact"]]).reshape(len(rows), n).astype(np.int64)
-                low = cells.astype(np.float64) * (width + 1)
+                exact = unpacked(rows["exact"], n)
+                low = cells.astype(np.float64) * step[:, None]
+                rounding = 32 * step * (n + 8) * 2.0**-51
                 for query_id, query in zip(*groups[n]):
-                    bound = low @ query + width * query[query > 0].sum()
+                    parts = query.astype(np.float64)
+                    bound = low @ parts + (step - 1) * parts[parts > 0].sum() + rounding * np.abs(parts).sum()
                     bound[ids == query_id] = -np.inf
                     score, found = best.get(query_id, (np.empty(0, np.int64), np.empty(0, np.int64)))
                     new, place = best_first(bound, exact, ids, query, k + 1, int(score[-1]) if len(score) >= k else None)
@@ -101,10 +117,14 @@ def nearest(file: DataFrame, is_query: Column, k: int) -> DataFrame:
     """The k best vectors for every vector of the file that ``is_query`` chooses: query_id, rank, id, score."""
     queries = file.where(is_query).select("id", "size", "exact")
     parts = -(-queries.count() // QUERIES_AT_ONCE) or 1
-    found = [search_part(file, queries.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == i).toPandas(), k) for i in range(parts)]
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    ranked = reduce(DataFrame.unionByName, found).withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+
+    def best(part: int) -> DataFrame:
+        own = queries.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).toPandas()
+        ranked = search_part(file, own, k).withColumn("rank", F.row_number().over(order))
+        return stored(ranked.where(F.col("rank") <= k).select("query_id", "rank", "id", "score"), "neighbours")
+
+    return reduce(DataFrame.unionByName, map(best, range(parts)))
 
 
 def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,6 +132,8 @@ def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Components are scaled by 64 and rounded down, so scores are whole numbers.
     """
-    scaled = F.transform("embedding", lambda x: F.floor(F.when(F.abs(x.cast("double")) < LIMIT / 64, x.cast("double") * 64)))
+    too_large = F.raise_error(F.lit("A component of an embedding does not fit 64 bits; scale the embeddings down.")).cast("long")
+    size = lambda x: F.abs(x.cast("double"))
+    scaled = F.transform("embedding", lambda x: F.when(size(x) < 2.0**57, F.floor(x.cast("double") * 64)).when(size(x) < float("inf"), too_large))
     file = approximation_file(read_table(spark, base_dir, "embeddings").select(F.col("vec_id").alias("id"), scaled.alias("vector")))
     return nearest(file, F.col("id") % 20 == 0, 20).withColumnRenamed("id", "vec_id")

@@ -27,3 +27,12 @@ def test_held_out_texts_and_odd_rows(spark):
     assert all(0 <= r.p.toxic < 0.5 for r in odd.select(tx.chances(F.col("text"), links, labels).alias("p")).collect())
     assert tx.fit_chain(train.limit(0), "text", labels) == []
     assert odd.select(tx.chances(F.col("text"), [], labels).alias("p")).first().p.toxic == 0.5
+
+
+def test_sample_is_bounded_with_copies_and_nulls(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(tx, "fit_link", lambda features, earlier, label: seen.append(len(label)))
+    for text in ("null", "'the same words'"):
+        rows = spark.range(4000).selectExpr("id doc_id", f"cast({text} as string) text", "cast(id % 2 as int) toxic")
+        tx.fit_chain(rows, "text", ["toxic"], max_rows=400)
+    assert len(seen) == 2 and all(300 < n < 500 for n in seen)

@@ -1,6 +1,7 @@
 """Search through the approximation file against a scan of all exact vectors."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from loomkit.llm import vector_search as vs
@@ -10,8 +11,8 @@ def test_equals_full_scan(spark):
     rng = np.random.default_rng(2)
     rows = {i: rng.integers(-60, 60, 8).tolist() for i in range(300)}
     rows |= {300 + i: [5, 5, 5, 5, 5, 5, 5, -40] for i in range(40)}
-    rows |= {400: [1, 2], 401: [3, -4], 402: [0, 0], 403: []}
-    odd = [(500, None), (501, [1, None]), (502, [1 << 40] * 8), (None, [1, 2]), (7, rows[7])]
+    rows |= {400: [1, 2], 401: [3, -4], 402: [0, 0], 403: [], 502: [1 << 40] * 8, 520: [-(1 << 33), 1 << 27, 3, 0, 0, 0, 0, 9]}
+    odd = [(500, None), (501, [1, None]), (None, [1, 2]), (7, rows[7])]
     frame = spark.createDataFrame([*rows.items(), *odd], "id long, vector array<long>").repartition(3)
     found = {}
     for r in vs.nearest(vs.approximation_file(frame), F.col("id") % 20 == 0, 5).collect():
@@ -37,3 +38,25 @@ def test_reads_few_exact_vectors():
     score, place = vs.best_first(bound.astype(float), exact.view(Counted), np.arange(len(exact)), query, 10, None)
     assert sorted(np.asarray(score)) == sorted(np.sort(exact @ query)[-10:])
     assert sum(reads) < 200
+
+
+def test_large_and_unusable_components(spark, tmp_path):
+    table = lambda name, rows: spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/{name}/embeddings.parquet")
+    table("large", [(20, [1.0, 2.0]), (1, [3e6, 0.0]), (2, [1.0, 1.0]), (3, [float("inf"), 1.0]), (4, [float("nan"), 1.0]), (5, [None, 1.0])])
+    found = vs.embedding_neighbours(spark, f"{tmp_path}/large").collect()
+    assert [(r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"])] == [(1, 64 * 64 * 3_000_000), (2, 64 * 64 * 3)]
+    for name, size in (("score", 1e12), ("component", 1e30)):
+        table(name, [(20, [size]), (1, [size])])
+        with pytest.raises(Exception, match="does not fit 64 bits"):
+            vs.embedding_neighbours(spark, f"{tmp_path}/{name}").collect()
+
+
+def test_each_part_is_written_before_the_next_is_collected(spark, monkeypatch):
+    file = vs.approximation_file(spark.createDataFrame([(i, [i, 1]) for i in range(40)], "id long, vector array<long>"))
+    steps, search, store = [], vs.search_part, vs.stored
+    monkeypatch.setattr(vs, "QUERIES_AT_ONCE", 15)
+    monkeypatch.setattr(vs, "search_part", lambda *a: steps.append("search") or search(*a))
+    monkeypatch.setattr(vs, "stored", lambda *a: steps.append("write") or store(*a))
+    found = vs.nearest(file, F.lit(True), 1).collect()
+    assert steps == ["search", "write"] * 3
+    assert {r.query_id: r.id for r in found} == {0: 1} | {i: 39 for i in range(1, 39)} | {39: 38}
