@@ -7,7 +7,7 @@ seen the row (out of fold), so it learns how far to trust them. At the end
 every link is fitted once more on all rows.
 
 The models are fitted on at most about ``max_rows`` labelled rows, chosen by a
-hash of the whole row, and applied to every document. Copies of a text and rows
+hash of the row without its labels, and applied to every document. Copies of a text and rows
 without one are thus drawn one by one if another column, such as an id, differs.
 
 Defined results for unusual input: a null or empty text is scored like any
@@ -119,7 +119,8 @@ def fit_link(features: list[np.ndarray], earlier: np.ndarray, label: np.ndarray,
 def fit_chain(labelled: DataFrame, text: str, labels: list[str], max_rows: int = 20_000) -> list[Link]:
     """Fit one link for each label (columns of 0 and 1), in the order given. Without rows: no links."""
     bound_text_batches()
-    known = labelled.select(text, *labels, F.xxhash64(*labelled.columns).alias("draw")).dropna(subset=labels)
+    drawn_by = [c for c in labelled.columns if c not in labels]
+    known = labelled.select(text, *labels, F.xxhash64(*drawn_by).alias("draw")).dropna(subset=labels)
     n = known.count()
     chosen = known.where(F.pmod("draw", F.lit(1 << 20)) < min(1.0, max_rows / max(n, 1)) * (1 << 20)).drop("draw")
 
@@ -172,7 +173,8 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     Quality comes first in the chain: texts of low quality are told from toxic ones that way.
     """
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    labelled = docs.join(read_table(spark, base_dir, "labels"), "doc_id")
     labels = ["quality", "toxic"]
+    # The sample is drawn by columns of the documents alone, so Spark draws it before the join and moves few texts.
+    labelled = docs.join(read_table(spark, base_dir, "labels").select("doc_id", *labels), "doc_id")
     scored = docs.select("doc_id", chances(F.col("text"), fit_chain(labelled, "text", labels), labels).alias("p"))
     return scored.select("doc_id", (F.col("p.toxic") >= 0.5).alias("toxic"), F.col("p.toxic").alias("p_toxic"), F.col("p.quality").alias("p_quality"))
