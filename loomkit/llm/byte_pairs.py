@@ -19,7 +19,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -35,25 +36,33 @@ from loomkit.sources.tables import read_table
 # White space as Unicode defines it, which \s does not name in every library.
 SPACE = r"\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-KEPT_PIECES = 300_000
+KEPT_TEXTS = 150_000
 KEPT_PAIRS = 2_000_000
 SHORT = 64
+WINDOW = 256
 NEVER = 1 << 62
 
 
-class PieceTokens(dict):
-    """Tokens of pieces seen before; unseen ones are encoded. Long pieces are not kept, and a full store starts anew."""
+class Remembered(dict):
+    """Values of short texts seen lately; others are computed.
 
-    def __init__(self, encoder: Encoder):
-        self.encoder = encoder
+    A full store becomes the old one, from which texts that come back are taken over.
+    """
 
-    def __missing__(self, piece: str) -> list[int]:
-        tokens = self.encoder.encode_bytes(piece.encode("utf-8", "surrogatepass"))
-        if len(piece) <= SHORT:
-            if len(self) >= KEPT_PIECES:
+    def __init__(self, compute: Callable[[str], object]):
+        self.compute = compute
+        self.old: dict[str, object] = {}
+
+    def __missing__(self, text: str) -> object:
+        found = self.old.get(text)
+        if found is None:
+            found = self.compute(text)
+        if len(text) <= SHORT:
+            if len(self) >= KEPT_TEXTS:
+                self.old = dict(self)
                 self.clear()
-            self[piece] = tokens
-        return tokens
+            self[text] = found
+        return found
 
 
 class Encoder:
@@ -68,11 +77,12 @@ class Encoder:
             self.matches.add_word(token.decode("latin-1"), rank)
         self.matches.make_automaton()
         self.sizes = list(map(len, self.tokens))
+        self.longest = max(self.sizes)
         self.halves: dict[int, tuple[int, int]] = {}
         self.agree: dict[tuple[int, int], bool] = {}
         self.shorter = list(map(self.next_shorter, self.tokens))
         self.pieces = regex.compile(split).findall
-        self.known = PieceTokens(self)
+        self.known = Remembered(self.packed)
 
     def next_shorter(self, data: bytes) -> int:
         """The longest token that begins this one, -1 for a single byte."""
@@ -116,40 +126,41 @@ class Encoder:
         """Tokens of one piece."""
         if data in self.ranks:
             return [self.ranks[data]]
-        sizes, agree = self.sizes, self.agree
-        longest = [-1] * (len(data) + 1)
-        for last, token in self.matches.iter(data.decode("latin-1")):  # longer matches of a start end later
-            longest[last + 1 - sizes[token]] = token
+        sizes, agree, text = self.sizes, self.agree, data.decode("latin-1")
         dead: set[int] = set()
         found: list[int] = []
-        at, token, before = 0, longest[0], -1
+        at, before, begin, follows = 0, -1, 0, False
         while at < len(data):
-            if token < 0:  # nothing leads on from here
-                if not found:
-                    raise ValueError("The vocabulary has no token for one of the text's bytes.")
-                dead.add(at)
-                token = found.pop()
-                at -= sizes[token]
-                before = found[-1] if found else -1
-            else:
+            if not follows or at > begin + WINDOW:  # a match must not be cut short by the window's end
+                begin, ahead = at, self.matches.iter_long(text[at : at + WINDOW + self.longest])
+            last, token = next(ahead, (-1, -1))
+            follows = begin + last + 1 - sizes[token] == at
+            if not follows:
+                raise ValueError("The vocabulary has no token for one of the text's bytes.")
+            while True:
                 end = at + sizes[token]
                 fits = end not in dead and (before < 0 or agree.get((before, token)))
                 if fits or fits is None and self.can_follow(before, token):
-                    found.append(token)
-                    at, token, before = end, longest[end], token
-                    continue
-            token = self.shorter[token]
+                    break
+                token, follows = self.shorter[token], False
+                while token < 0:  # nothing leads on from here
+                    dead.add(at)
+                    token = found.pop()
+                    at -= sizes[token]
+                    token, before = self.shorter[token], found[-1] if found else -1
+            found.append(token)
+            at, before = end, token
         return found
 
-    def encode(self, text: str) -> list[int]:
+    def packed(self, piece: str) -> bytes:
+        return array("i", self.encode_bytes(piece.encode("utf-8", "surrogatepass"))).tobytes()
+
+    def encode(self, text: str) -> np.ndarray:
         """Tokens of the text: each match of the split pattern is encoded by itself."""
-        found: list[int] = []
-        for tokens in map(self.known.__getitem__, self.pieces(text)):
-            found += tokens
-        return found
+        return np.frombuffer(b"".join(map(self.known.__getitem__, self.pieces(text))), dtype=np.int32)
 
-    def decode(self, tokens: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, tokens))
+    def decode(self, tokens: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, tokens.tolist()))
 
 
 @lru_cache(maxsize=2)
@@ -158,20 +169,15 @@ def encoder_of(vocabulary: bytes) -> Encoder:
     return Encoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())})
 
 
-def lists(rows: list[list[int]]) -> pa.Array:
-    """Lists of integers as one Arrow array, without an object for each number."""
-    edges = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-    values = np.fromiter((x for row in rows for x in row), dtype=np.int32, count=int(edges[-1]))
-    return pa.ListArray.from_arrays(pa.array(edges), pa.array(values))
-
-
 def encoded(text: Column, vocabulary: bytes) -> Column:
     """The text's tokens as an array of integers. ``vocabulary``: content of a rank file."""
 
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_of(vocabulary)
         for batch in texts:
-            yield lists([encoder.encode(t or "") for t in batch.to_pylist()])
+            rows = [encoder.encode(t or "") for t in batch.to_pylist()]
+            edges = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(rows or [np.empty(0, np.int32)])))
 
     bound_text_batches()
     return F.arrow_udf(encode, "array<int>")(text)
@@ -183,7 +189,9 @@ def decoded(tokens: Column, vocabulary: bytes) -> Column:
     def decode(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_of(vocabulary)
         for batch in rows:
-            yield pa.array([None if t is None else encoder.decode(t) for t in batch.to_pylist()], pa.binary())
+            edges, ids = batch.offsets.to_numpy(), batch.values.to_numpy(zero_copy_only=False)
+            known = batch.is_valid().to_pylist()
+            yield pa.array([encoder.decode(ids[a:b]) if k else None for k, a, b in zip(known, edges, edges[1:])], pa.binary())
 
     bound_text_batches()
     return F.arrow_udf(decode, "binary")(tokens)

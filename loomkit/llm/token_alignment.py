@@ -33,17 +33,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomkit.llm.byte_pairs import encoder_of, read_vocabulary
+from loomkit.llm.byte_pairs import Remembered, encoder_of, read_vocabulary
 from loomkit.llm.storage import bound_text_batches, stored
 from loomkit.llm.token_counts import PATTERN
 from loomkit.sources.tables import read_table
 
 MARK = "▁"
 CUT = re.compile(r"(?<=\S) (?=\S)")
-KEPT_WORDS = 300_000
-SHORT = 64
 FREQUENT = 1 << 18
-GROUPS = "array<struct<a:array<int>,b:array<int>>>"
 LINKS = "array<struct<pair:long,n:int>>"
 
 
@@ -69,7 +66,7 @@ class RankTokenizer:
         try:
             return self.fast.encode_ordinary(" " + text)
         except ValueError:  # a run of white space too long for its splitter
-            return self.own.encode(" " + text)
+            return self.own.encode(" " + text).tolist()
 
 
 class PieceTokenizer:
@@ -106,66 +103,57 @@ def common_ends(a: list[bytes], b: list[bytes]) -> tuple[list[int], list[int]]:
     return list(map(a_after.__getitem__, ends)), list(map(b_after.__getitem__, ends))
 
 
-class AlignedWords(dict):
-    """By word: ids of both tokenizers and the sizes of their groups, each packed; None if either changes the word."""
-
-    def __init__(self, left: Tokenizer, right: Tokenizer):
-        self.left, self.right = left, right
-
-    def __missing__(self, word: str) -> tuple[bytes, ...] | None:
-        a, b = self.left.encode(word), self.right.encode(word)
-        a_bytes, b_bytes = list(map(self.left.tokens.__getitem__, a)), list(map(self.right.tokens.__getitem__, b))
-        found = None
-        if b"".join(a_bytes) == b"".join(b_bytes) == b" " + word.encode("utf-8", "surrogatepass"):
-            a_ends, b_ends = common_ends(a_bytes, b_bytes)
-            sizes = ([y - x for x, y in zip([0, *ends], ends)] for ends in (a_ends, b_ends))
-            found = tuple(array("i", x).tobytes() for x in (a, b, *sizes))
-        if len(word) <= SHORT:
-            if len(self) >= KEPT_WORDS:
-                self.clear()
-            self[word] = found
-        return found
-
-    def of(self, text: str | None) -> list[np.ndarray]:
-        """Ids of both tokenizers and the sizes of their groups, for a whole text."""
-        words = list(map(self.__getitem__, CUT.split(text))) if text else []
-        parts = zip(*words) if words and None not in words else [()] * 4
-        return [np.frombuffer(b"".join(p), dtype=np.int32) for p in parts]
+def aligned_word(word: str, left: Tokenizer, right: Tokenizer) -> tuple[bytes, bytes, int, int]:
+    """Its groups written out, its linked pairs packed, and both numbers of tokens; empty if a tokenizer changes the word."""
+    a, b = left.encode(word), right.encode(word)
+    a_bytes, b_bytes = list(map(left.tokens.__getitem__, a)), list(map(right.tokens.__getitem__, b))
+    if not b"".join(a_bytes) == b"".join(b_bytes) == b" " + word.encode("utf-8", "surrogatepass"):
+        return b"", b"", 0, 0
+    groups, pairs, i, j = [], [], 0, 0
+    for a_end, b_end in zip(*common_ends(a_bytes, b_bytes)):
+        groups.append(",".join(map(str, a[i:a_end])) + "|" + ",".join(map(str, b[j:b_end])))
+        pairs.append(a[a_end - 1] << 32 | b[b_end - 1])
+        i, j = a_end, b_end
+    return ";".join(groups).encode(), array("q", pairs).tobytes(), len(a), len(b)
 
 
 def alignment_of(text: Column, left: Callable[[], Tokenizer], right: Callable[[], Tokenizer]) -> Column:
-    """A column ``struct<groups, links>`` for the text's tokens under two tokenizers.
+    """A column ``struct<groups, n_a, n_b, n_groups, links>`` for the text's tokens under two tokenizers.
 
-    ``groups`` holds the ids of both, group by group. ``links`` counts the linked id
-    pairs; ``pair`` is the left id times 2**32 plus the right one. ``left`` and
-    ``right`` return the tokenizers where the texts are.
+    ``groups`` lists the ids of both, as in ``5,17|9;3|4,8``; see ``ids_by_group``.
+    ``links`` counts the linked id pairs; ``pair`` is the left id times 2**32 plus the
+    right one. ``left`` and ``right`` return the tokenizers where the texts are.
     """
 
-    def edges(sizes: list[int] | np.ndarray) -> pa.Array:
-        return pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
+    def align(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        one, two = left(), right()
+        known = Remembered(lambda word: aligned_word(word, one, two))
 
-    def structs(**fields: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        def row(text: str | None) -> tuple:
+            words = list(map(known.__getitem__, CUT.split(text))) if text else []
+            groups, pairs, n_a, n_b = zip(*words) if words else ((), (), (), ())
+            if not all(groups):
+                groups, pairs, n_a, n_b = (), (), (), ()
+            pairs = np.frombuffer(b"".join(pairs), dtype=np.int64)
+            return b";".join(groups), sum(n_a), sum(n_b), len(pairs), *np.unique(pairs, return_counts=True)
 
-    def align(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = AlignedWords(left(), right())
         for batch in texts:
-            rows = [known.of(t) for t in batch.to_pylist()]
-            last = [(a[np.cumsum(i) - 1].astype(np.int64), b[np.cumsum(j) - 1]) for a, b, i, j in rows]
-            pairs = [np.unique(a << 32 | b, return_counts=True) for a, b in last]
-            a, b, a_sizes, b_sizes = (np.concatenate([np.empty(0, np.int32), *x]) for x in zip(*rows)) if rows else [np.empty(0, np.int32)] * 4
-            groups = structs(a=pa.ListArray.from_arrays(edges(a_sizes), pa.array(a)), b=pa.ListArray.from_arrays(edges(b_sizes), pa.array(b)))
-            links = structs(
-                pair=pa.array(np.concatenate([np.empty(0, np.int64), *(p for p, _ in pairs)])),
-                n=pa.array(np.concatenate([np.empty(0, np.int64), *(n for _, n in pairs)]), pa.int32()),
-            )
-            yield structs(
-                groups=pa.ListArray.from_arrays(edges([len(r[2]) for r in rows]), groups),
-                links=pa.ListArray.from_arrays(edges([len(p) for p, _ in pairs]), links),
-            )
+            groups, n_a, n_b, n_groups, pairs, counts = zip(*map(row, batch.to_pylist())) if len(batch) else [()] * 6
+            flat = [pa.array(np.concatenate([np.empty(0, np.int64), *x]), kind) for x, kind in ((pairs, pa.int64()), (counts, pa.int32()))]
+            edges = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
+            links = pa.ListArray.from_arrays(edges, pa.StructArray.from_arrays(flat, ["pair", "n"]))
+            sizes = [pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups)]
+            yield pa.StructArray.from_arrays([pa.array(groups, pa.binary()).cast(pa.string()), *sizes, links], ["groups", "n_a", "n_b", "n_groups", "links"])
 
     bound_text_batches()
-    return F.arrow_udf(align, f"groups {GROUPS}, links {LINKS}")(text)
+    return F.arrow_udf(align, f"groups string, n_a long, n_b long, n_groups long, links {LINKS}")(text)
+
+
+def ids_by_group(groups: Column) -> Column:
+    """The written groups as an array of structs a and b, each an array of ids."""
+    ids = lambda side: F.split(side, ",").cast("array<int>")
+    one = lambda g: F.struct(ids(F.substring_index(g, "|", 1)).alias("a"), ids(F.substring_index(g, "|", -1)).alias("b"))
+    return F.when(groups == "", F.array().cast("array<struct<a:array<int>,b:array<int>>>")).otherwise(F.transform(F.split(groups, ";"), one))
 
 
 def pair_counts(links: DataFrame) -> DataFrame:
@@ -201,13 +189,9 @@ def document_alignments(spark: SparkSession, base_dir: str) -> DataFrame:
         pieces = partial(piece_tokenizer, file.read())
     ranks = partial(rank_tokenizer, read_vocabulary())
     found = read_table(spark, base_dir, "documents").select("doc_id", alignment_of(F.col("text"), ranks, pieces).alias("found"))
-    n_ids = lambda side: F.aggregate("found.groups", F.lit(0).cast("long"), lambda n, g: n + F.size(g[side]))
-    ids = lambda group, side: F.array_join(group[side].cast("array<string>"), ",")
-    written = F.array_join(F.transform("found.groups", lambda g: F.concat(ids(g, "a"), F.lit("|"), ids(g, "b"))), ";")
     rows = found.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", n_ids("a").alias("n_a"), n_ids("b").alias("n_b"),
-        F.size("found.groups").cast("long").alias("n_groups"), F.col("found.links").alias("links"),
-        F.when(F.size("found.groups") > 0, F.sha2(written.cast("binary"), 256)).otherwise("").alias("groups_sha256"),
+        F.monotonically_increasing_id().alias("row"), "doc_id", "found.n_a", "found.n_b", "found.n_groups", "found.links",
+        F.when(F.col("found.groups") != "", F.sha2(F.col("found.groups").cast("binary"), 256)).otherwise("").alias("groups_sha256"),
     )
     rows = stored(rows, "alignments")
     whole = rows.drop("links").join(link_support(rows), "row", "left")

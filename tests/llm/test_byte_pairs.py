@@ -31,7 +31,7 @@ def test_equals_the_library(encoder, library):
     rng = random.Random(3)
     mixed = ["".join(rng.choice("abest  the-–é日\n1'") for _ in range(rng.randint(1, 60))) for _ in range(3000)]
     for text in [t or "" for t in TEXTS] + mixed:
-        assert encoder.encode(text) == library.encode_ordinary(text)
+        assert encoder.encode(text).tolist() == library.encode_ordinary(text)
         assert encoder.decode(encoder.encode(text)) == text.encode()
 
 

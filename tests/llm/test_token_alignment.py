@@ -11,7 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loomkit.llm.token_alignment import document_alignments, link_support
+from loomkit.llm.token_alignment import document_alignments, ids_by_group, link_support
 
 TEXTS = [
     None, "", " ", "unbelievable stories of tokenizers", "unbelievable stories of tokenizers", "  two  spaces \n\n  and lines\t ", "a ▁ mark",
@@ -72,6 +72,11 @@ def test_stored_documents(spark, tmp_path, tokenizers):
     assert groups[6] == [] and len(groups[4]) > 3
 
 
+def test_written_groups_as_arrays(spark):
+    rows = spark.createDataFrame([("5,17|9;3|4,8",), ("",)], "g string").select(ids_by_group(F.col("g")))
+    assert [[(tuple(g["a"]), tuple(g["b"])) for g in r[0]] for r in rows.collect()] == [[((5, 17), (9,)), ((3,), (4, 8))], []]
+
+
 def test_rare_pairs_are_joined_as_well(spark):
     """With a low share, only the most frequent pair is sent to the tasks; the sums stay the same."""
     rows = [(1, [(7, 50), (8, 1)]), (2, [(7, 2), (9, 3)]), (3, []), (4, [((1 << 32) + 8, 2)])]
