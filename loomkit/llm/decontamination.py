@@ -8,18 +8,20 @@ counted in overlapping bands of diagonals, and the regions that reach the
 bound are verified by an alignment confined to their band. The filter loses no
 match within the edit budget, and nothing unverified is reported.
 
-Letters compare in lower case and all white space as spaces. Offsets count
-characters of the text as it is.
+Letters compare in lower case and every run of white space as one space. Offsets
+count characters of the text as it is.
 
-The index is sent to every task. It holds at most ``INDEX_CHARS`` characters;
-a larger benchmark is searched part by part, each with an index of its own.
+The index is sent to every task. It holds at most ``INDEX_CHARS`` characters. A
+larger benchmark is searched part by part: the matches of a part are written before
+the next part's index is built. Texts are searched in stretches short enough that
+their q-grams have a bounded number of hits.
 
 Defined results for unusual input: null or empty texts contain nothing;
 benchmark items shorter than ``exact_below`` are found only without edits and
-as whole words, as a few edits would turn them into other sentences; items that
-are null or shorter than a q-gram are too short to tell a leak from chance and
-are not searched; a repeated item is found under each of its ids; a document
-that holds an item twice has two matches.
+as whole words, as a few edits would turn them into other sentences; those shorter
+than a q-gram have an automaton of their own; items that are null or blank are not
+searched; a repeated item is found under each of its ids; a document that holds an
+item twice has two matches.
 """
 
 from __future__ import annotations
@@ -27,17 +29,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm.storage import bound_text_batches
+from loomkit.llm.storage import bound_text_batches, stored
 from loomkit.sources.tables import read_table
 
 Q = 10
 INDEX_CHARS = 20_000_000
 PART = 1 << 20
+HITS_AT_ONCE = 1 << 20
 TABLE_BITS = 22
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
 EDIT = 1 << 40
@@ -54,6 +58,19 @@ def codes(text: str) -> np.ndarray:
     return out
 
 
+def folded(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The code points with one space for each run of white space, and where in the text they stand."""
+    points, places, after_space = [np.empty(0, np.uint32)], [np.empty(0, np.int64)], False
+    for offset in range(0, len(text), PART):
+        own = codes(text[offset : offset + PART])
+        space = own == 32
+        kept = np.flatnonzero(~(space & np.r_[after_space, space[:-1]]))
+        after_space = bool(space[-1])
+        points.append(own[kept])
+        places.append(kept + offset)
+    return np.concatenate(points), np.concatenate(places)
+
+
 def grams(points: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the q-gram that starts at each position."""
     n = len(points) - Q + 1
@@ -66,7 +83,7 @@ def grams(points: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Index:
-    """Items of a benchmark with their q-grams sorted by hash."""
+    """Items of a benchmark with their q-grams sorted by hash; ``tiny``: ids of items shorter than a q-gram, by text."""
 
     ids: list[int]
     items: list[np.ndarray]
@@ -76,11 +93,19 @@ class Index:
     item: np.ndarray
     place: np.ndarray
     table: np.ndarray
+    tiny: dict[str, list[int]]
 
 
 def build_index(items: list[tuple[int, str]], edit_share: float, exact_below: int = 0) -> Index:
+    """Items of fewer than ``exact_below`` characters are taken without the white space around them."""
+    points = [folded(text.strip() if len(text) < exact_below else text)[0] for _, text in items]
+    tiny: dict[str, list[int]] = {}
+    for (item_id, _), own in zip(items, points):
+        if 0 < len(own) < Q:
+            tiny.setdefault(own.tobytes().decode("utf-32-le", "surrogatepass"), []).append(item_id)
+    long_enough = [i for i, own in enumerate(points) if len(own) >= Q]
+    items, texts = [items[i] for i in long_enough], [points[i] for i in long_enough]
     short = np.array([len(text) < exact_below for _, text in items], dtype=bool)
-    texts = [codes(text.strip() if own else text) for own, (_, text) in zip(short, items)]
     hashes = [grams(t) for t in texts]
     gram = np.concatenate([*hashes, np.empty(0, dtype=np.uint64)])
     order = np.argsort(gram, kind="stable")
@@ -91,15 +116,20 @@ def build_index(items: list[tuple[int, str]], edit_share: float, exact_below: in
     table[(gram >> np.uint64(64 - TABLE_BITS)).astype(np.int64)] = True
     edits = np.array([min(int(edit_share * len(t)), (len(t) - Q) // Q) for t in texts], dtype=np.int64)
     edits[short] = 0
-    return Index([i for i, _ in items], texts, edits, short, gram[order], item, place, table)
+    return Index([i for i, _ in items], texts, edits, short, gram[order], item, place, table, tiny)
 
 
-def regions(points: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray]:
-    """Items and first diagonals of the bands with enough shared q-grams; a band is 2 * (edits + 1) wide."""
+def hits(points: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of q-grams that the index knows, the first entry of each there and their number."""
     hashes = grams(points)
     at = np.flatnonzero(index.table[(hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)])
     low = np.searchsorted(index.gram, hashes[at])
-    many = np.searchsorted(index.gram, hashes[at], side="right") - low
+    return at, low, np.searchsorted(index.gram, hashes[at], side="right") - low
+
+
+def regions(found: tuple[np.ndarray, ...], index: Index) -> tuple[np.ndarray, np.ndarray]:
+    """Items and first diagonals of the bands with enough shared q-grams; a band is 2 * (edits + 1) wide."""
+    at, low, many = found
     edge = np.cumsum(many)
     entry = np.repeat(low - (edge - many), many) + np.arange(int(edge[-1]) if len(edge) else 0)
     item, place = index.item[entry], index.place[entry]
@@ -151,19 +181,60 @@ def splits_word(text: str, start: int, end: int) -> bool:
     return any(0 < at < len(text) and spaced(text[at - 1]) and spaced(text[at]) for at in (start, end))
 
 
-def leaks(text: str | None, index: Index) -> list[tuple[int, int, int, int]]:
-    """Benchmark items in the text: item id, start, end, edits. Long texts are searched in overlapping parts."""
-    if not text or not index.items:
-        return []
+def stretches(points: np.ndarray, index: Index) -> Iterator[tuple[int, np.ndarray, tuple[np.ndarray, ...]]]:
+    """Overlapping stretches of a text with their hits; where these are many, stretches are shorter."""
     overlap = 2 * max(map(len, index.items))
+    start, size = 0, PART
+    while start < len(points):
+        own = points[start : start + size + overlap]
+        found = hits(own, index)
+        if found[2].sum() > HITS_AT_ONCE and size > overlap:
+            size //= 2
+            continue
+        yield start, own, found
+        start, size = start + size, min(PART, 2 * size)
+
+
+def tiny_leaks(text: str, points: np.ndarray, places: np.ndarray, tiny: ahocorasick.Automaton) -> list[tuple[int, int, int, int]]:
+    """Whole-word matches of the items that are shorter than a q-gram."""
+    found = []
+    for last, (size, ids) in tiny.iter(points.tobytes().decode("utf-32-le", "surrogatepass")):
+        start, end = int(places[last + 1 - size]), int(places[last]) + 1
+        if not splits_word(text, start, end):
+            found += [(i, start, end, 0) for i in ids]
+    return found
+
+
+def automaton(index: Index) -> ahocorasick.Automaton | None:
+    if not index.tiny:
+        return None
+    out = ahocorasick.Automaton()
+    for text, ids in index.tiny.items():
+        out.add_word(text, (len(text), ids))
+    out.make_automaton()
+    return out
+
+
+def leaks(text: str | None, index: Index, tiny: ahocorasick.Automaton | None = None) -> list[tuple[int, int, int, int]]:
+    """Benchmark items in the text: item id, start, end, edits."""
+    if not text:
+        return []
+    points, places = folded(text)
     best: dict[tuple[int, int], tuple[int, int]] = {}
-    for offset in range(0, len(text), PART):
-        points = codes(text[offset : offset + PART + overlap])
-        for i, diagonal in zip(*regions(points, index)):
-            edits, start, end = align(index.items[i], points, int(diagonal), int(index.edits[i]))
-            if edits <= index.edits[i] and not (index.short[i] and splits_word(text, offset + start, offset + end)):
-                key = (int(i), offset + start)
-                best[key] = min(best.get(key, (edits, offset + end)), (edits, offset + end))
+    covered: dict[int, int] = {}
+    for offset, own, known in stretches(points, index) if index.items else ():
+        for i, diagonal in zip(*regions(known, index)):
+            if offset + diagonal + 3 * (index.edits[i] + 1) < covered.get(i, 0):  # within a match without edits
+                continue
+            edits, first, last = align(index.items[i], own, int(diagonal), int(index.edits[i]))
+            if edits == 0:
+                covered[i] = offset + last
+            if edits > index.edits[i] or last <= first:
+                continue
+            start, end = int(places[offset + first]), int(places[offset + last - 1]) + 1
+            if not (index.short[i] and splits_word(text, start, end)):
+                key = (int(i), start)
+                best[key] = min(best.get(key, (edits, end)), (edits, end))
     found: list[tuple[int, int, int, int]] = []
     last: tuple[int, int] = (-1, 0)
     for (i, start), (edits, end) in sorted(best.items()):
@@ -172,30 +243,38 @@ def leaks(text: str | None, index: Index) -> list[tuple[int, int, int, int]]:
         else:
             found.append((index.ids[i], start, end, edits))
         last = (i, end)
-    return found
+    return found + (tiny_leaks(text, points, places, tiny) if tiny else [])
 
 
-def leaks_of(text: Column, benchmark: DataFrame, edit_share: float = 0.08, exact_below: int = 40) -> Column:
-    """An array of the matches (item_id, start, end, edits) of ``benchmark(item_id, text)`` in the text column."""
-    bound_text_batches()
-    items = benchmark.select("item_id", "text").where(F.length("text") >= Q)
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = -(-total // INDEX_CHARS) or 1
+def leaks_of(text: Column, index: Index) -> Column:
+    """An array of the matches (item_id, start, end, edits) of one index in the text column."""
+
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tiny = automaton(index)
+        for texts in batches:
+            yield pd.Series([leaks(t, index, tiny) for t in texts], dtype=object)
 
-    def search(index: Index) -> Column:
-        def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for texts in batches:
-                yield pd.Series([leaks(t, index) for t in texts], dtype=object)
+    bound_text_batches()
+    return F.pandas_udf(find, MATCHES)(text)
 
-        return F.pandas_udf(find, MATCHES)(text)
 
-    split = [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) for part in range(parts)]
-    found = [search(build_index([tuple(r) for r in part.collect()], edit_share, exact_below)) for part in split]
-    return F.concat(*found) if parts > 1 else found[0]
+def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", edit_share: float = 0.08, exact_below: int = 40) -> DataFrame:
+    """Every row of ``docs`` as the struct ``doc``, with ``leaks``: the matches of ``benchmark(item_id, text)``."""
+    items = benchmark.select("item_id", "text").where(F.trim("text") != "")
+    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = -(-total // INDEX_CHARS) or 1
+    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    for part in range(parts):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
+        matches = leaks_of(F.col("doc")[text], build_index([tuple(r) for r in own], edit_share, exact_below))
+        found = found.select("doc", (F.concat("leaks", matches) if part else matches).alias("leaks"))
+        if parts > 1:
+            found = stored(found, "benchmark_leaks")
+    return found
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every occurrence of a benchmark item in a stored document: doc_id, item_id, start, end, edits."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    found = leaks_of(F.col("text"), read_table(spark, base_dir, "benchmark"))
-    return docs.select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.*")
+    found = with_leaks(docs, read_table(spark, base_dir, "benchmark"))
+    return found.select("doc.doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")

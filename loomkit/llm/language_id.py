@@ -12,8 +12,9 @@ forward-backward pass over the counted words of each language gives the
 expected use of every piece, Spark adds these up, and the sums become the next
 probabilities. Only one row per (language, piece) reaches the driver.
 
-Words are runs of letters in lower case. A run of over 32 letters is cut every
-32 letters, which keeps the products within a double's range.
+Words are runs of letters in lower case, whole sentences in scripts without spaces.
+The sums of a long word are scaled up on the way, as they would leave a double's
+range. Only for fitting are words of over ``FITTED`` letters cut into parts of that length.
 
 Defined results for unusual input: a null text, or one without a letter, is
 ``und`` with score 0; with no labelled text to learn from every text is
@@ -36,7 +37,10 @@ from pyspark.sql import functions as F
 from loomkit.llm.storage import bound_text_batches, stored
 from loomkit.sources.tables import read_table
 
-LETTERS = re.compile(r"[^\W\d_]{1,32}")
+# Numbers such as ² or ½ are word characters for a pattern, but no letters.
+NO_LETTERS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{NO_LETTERS}]+")
+FITTED = 32
 WORD_START = "▁"
 UNKNOWN = "und"
 FLOOR = 1e-9
@@ -124,14 +128,43 @@ def forward(arcs: tuple[np.ndarray, ...], weight: np.ndarray, n_words: int) -> n
     return total
 
 
+def long_word_score(word: str, model: PieceModel) -> np.ndarray:
+    """The same for one long word: only sums that a piece can still start from are kept, scaled up when they get small."""
+    text, unknown = WORD_START + word, len(model.probability) - 1
+    scale = np.zeros(len(model.languages))
+    waiting: dict[int, np.ndarray] = {0: np.ones(len(model.languages))}
+    for i in range(len(text)):
+        own = waiting.pop(i)
+        ends = {}
+        for j in range(i + 1, len(text) + 1):
+            row = model.index.get(text[i:j])
+            if row is None:
+                break
+            if row >= 0:
+                ends[j] = row
+        ends.setdefault(i + 1, unknown)
+        for j, row in ends.items():
+            waiting[j] = waiting.get(j, 0) + own * model.probability[row]
+        small = np.max([*waiting.values()], axis=0) < 1e-100
+        if small.any():
+            for total in waiting.values():
+                total[small] *= 1e100
+            scale[small] += np.log(1e100)
+    return np.log(waiting[len(text)]) - scale
+
+
 def word_scores(words: list[str], model: PieceModel) -> np.ndarray:
     """Log probability of every word in every language. Few words at a time bound the memory for their pieces."""
-    found = [np.empty((0, len(model.languages)))]
-    for own in (words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)):
+    found = np.empty((len(words), len(model.languages)))
+    short = [i for i, w in enumerate(words) if len(w) <= FITTED]
+    for numbers in (short[i : i + WORDS_AT_ONCE] for i in range(0, len(short), WORDS_AT_ONCE)):
+        own = [words[i] for i in numbers]
         arcs = lattice(own, model.index)
         total = forward(arcs, model.probability[arcs[3]], len(own))
-        found.append(np.log(total[np.arange(len(own)), [len(w) + 1 for w in own]]))
-    return np.concatenate(found)
+        found[numbers] = np.log(total[np.arange(len(own)), [len(w) + 1 for w in own]])
+    for i in set(range(len(words))).difference(short):
+        found[i] = long_word_score(words[i], model)
+    return found
 
 
 def expected_pieces(languages: np.ndarray, words: list[str], counts: np.ndarray, model: PieceModel) -> np.ndarray:
@@ -161,7 +194,8 @@ def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
             for part in slices(text):
-                counts[lang].update(LETTERS.findall(part.lower()))
+                for word in LETTERS.findall(part.lower()):
+                    counts[lang].update([word] if len(word) <= FITTED else [word[i : i + FITTED] for i in range(0, len(word), FITTED)])
             if sum(map(len, counts.values())) > COUNTED_WORDS:
                 yield gathered()
                 counts.clear()

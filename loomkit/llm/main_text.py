@@ -1,7 +1,7 @@
 """Main text of web pages by a conditional random field over their text blocks.
 
 A page's DOM is cut into leaf blocks: runs of text without a block-level tag
-inside. Each block has features from its ancestors' tags and names and from its
+inside; images, scripts and unknown elements do not part the text around them. Each block has features from its ancestors' tags and names and from its
 text. A linear-chain model weighs the features and how labels follow each other,
 and Viterbi decoding finds the best labelling of the whole page. It is trained on
 labelled pages (see ``page_layouts``) and sent to the tasks, which handle pages
@@ -34,11 +34,14 @@ from loomkit.llm.page_layouts import MAIN, labelled_pages
 from loomkit.llm.storage import bound_text_batches
 from loomkit.sources.tables import read_table
 
-INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+BLOCK = set("""address article aside blockquote body br caption center col colgroup dd details dialog dir div dl dt fieldset figcaption figure footer
+    form frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li listing main menu nav ol optgroup option p plaintext pre search section summary
+    table tbody td tfoot th thead title tr ul xmp""".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = set("head title script style noscript template svg select textarea button option iframe object canvas".split())
 IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 ENDS_PARAGRAPH = set("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
+CLOSES_ALL = BLOCK | HIDDEN  # their end tags also end what was opened inside and left open
 NAME = re.compile(r"[a-z]+")
 FEATURES = 1 << 14
 
@@ -62,7 +65,7 @@ class Blocks(HTMLParser):
             self.close_head()
         if tag == "p" or tag in ENDS_PARAGRAPH:
             self.close_paragraph()
-        if tag not in INLINE:
+        if tag in BLOCK and not self.hidden:
             self.flush()
         if tag in VOID:
             return
@@ -84,9 +87,9 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag):
         if f"in {tag}" not in self.around:
             return
-        if tag not in INLINE:
+        if tag in BLOCK and not self.hidden:
             self.flush()
-        if tag in INLINE:  # a stray inline end does not close the blocks opened since
+        if tag not in CLOSES_ALL:  # a stray inline end does not close the blocks opened since
             at = next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag)
             self.forget(self.open.pop(at))
             return
@@ -108,7 +111,7 @@ class Blocks(HTMLParser):
         for tag, _ in reversed(self.open):
             if tag == "p":
                 return self.handle_endtag("p")
-            if tag not in INLINE:
+            if tag in CLOSES_ALL:
                 return None
         return None
 
@@ -127,7 +130,7 @@ class Blocks(HTMLParser):
     def features(self, text: str) -> list[str]:
         linked = sum(len(t) for t, link in self.text if link) / max(1, sum(len(t) for t, _ in self.text))
         n_words = text.count(" ") + 1
-        own = [f"parent {next((t for t, _ in reversed(self.open) if t not in INLINE), '')}"]
+        own = [f"parent {next((t for t, _ in reversed(self.open) if t in CLOSES_ALL), '')}"]
         own += [f"words {min(7, n_words.bit_length())}", f"linked {round(3 * linked)}", f"ends {text[-1] in '.!?…'}"]
         own += ["copyright"] * ("©" in text or "copyright" in text.lower())
         return own + [x for x in self.around if x != MAIN]

@@ -11,6 +11,8 @@ close to their weights.
 A target is a share of all words by weight, but at most ``most`` times the
 words the source has; what is left over goes to the other sources by weight.
 
+A document's blocks are cut out in one pass over its text, however many there are.
+
 Positions in a stream and ranks of slots are running totals. They are summed
 in buckets first, so that no source, however large, is sorted in one task. One
 row per source reaches the driver.
@@ -23,7 +25,6 @@ separate documents; without any words the mixture is empty.
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -56,7 +57,7 @@ def targets(words: list[int], weights: list[float], most: float) -> list[float]:
         per_weight = left / sum(weights[i] for i in free)
         full = [i for i in free if weights[i] * per_weight > most * words[i]]
         for i in full or free:
-            out[i] = most * words[i] if full else weights[i] * per_weight
+            out[i] = float(most * words[i] if full else weights[i] * per_weight)
         left -= sum(out[i] for i in full)
         free = [i for i in free if i not in full] if full else []
     return out
@@ -79,9 +80,15 @@ def source_table(sized: DataFrame, weights: tuple[float, ...], most: float) -> l
     return [Source(r["source"], r["words"], r["n"], t) for r, t in zip(found, wanted)]
 
 
-def by_source(sources: list[Source], values: list) -> Column:
-    """The value that belongs to the source number in column ``s``."""
-    return F.element_at(F.array(*map(F.lit, values)), F.col("s") + 1)
+def source_of(edges: list[float]) -> Column:
+    """Number of the source whose part of the unit interval holds the golden-ratio point of slot ``id``."""
+
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for slot in batches:
+            point = slot.to_numpy() % (1 << 31) * GOLDEN % (1 << 31) / float(1 << 31)
+            yield pd.Series(np.searchsorted(edges, point, side="right"))
+
+    return F.pandas_udf(find, "int")("id")
 
 
 def schedule(spark: SparkSession, sources: list[Source], block: int) -> DataFrame:
@@ -91,9 +98,7 @@ def schedule(spark: SparkSession, sources: list[Source], block: int) -> DataFram
     need = [g // max(1, x.words) * b + -(-(g % max(1, x.words)) // block) for g, x, b in zip(goal, sources, blocks)]
     edges = np.cumsum(goal) / max(1, sum(goal))
     n_slots = sum(need)
-    point = F.pmod(F.pmod(F.col("id"), F.lit(1 << 31)) * GOLDEN, F.lit(1 << 31)) / float(1 << 31)
-    passed = sum(((point >= float(e)).cast("int") for e in edges[:-1]), F.lit(0))
-    slots = spark.range(n_slots).select("id", passed.alias("s"), F.floor(F.col("id") / BUCKET_ROWS).alias("bucket"), F.lit(1).alias("one"))
+    slots = spark.range(n_slots).select("id", source_of(edges[:-1].tolist()).alias("s"), F.floor(F.col("id") / BUCKET_ROWS).alias("bucket"), F.lit(1).alias("one"))
     ranked = running_start(slots, "s", "bucket", ["id"], "one").select(F.col("id").alias("slot"), "s", F.col("start").alias("rank"))
     reached = {r["s"]: r["count"] for r in ranked.groupBy("s").count().collect()}
     short = [(i, reached.get(i, 0), n) for i, n in enumerate(need) if reached.get(i, 0) < n]
@@ -101,9 +106,9 @@ def schedule(spark: SparkSession, sources: list[Source], block: int) -> DataFram
         rest = spark.createDataFrame(short, "s int, low long, high long")
         rest = rest.select("s", F.explode(F.sequence("low", F.col("high") - 1)).alias("rank"))
         ranked = ranked.unionByName(rest.select((F.col("rank") + n_slots).alias("slot"), "s", "rank"))
-    size, count = by_source(sources, [x.words for x in sources]), by_source(sources, blocks)
-    placed = ranked.select("slot", "s", (F.col("rank") % count).alias("block"), F.floor(F.col("rank") / count).alias("turn"))
-    left = by_source(sources, goal) - F.col("turn") * size - F.col("block") * block
+    known = spark.createDataFrame([(i, x.words, b, g) for i, (x, b, g) in enumerate(zip(sources, blocks, goal))], "s int, size long, blocks long, goal long")
+    placed = ranked.join(known, "s").withColumn("block", F.col("rank") % F.col("blocks")).withColumn("turn", F.floor(F.col("rank") / F.col("blocks")))
+    left = F.col("goal") - F.col("turn") * F.col("size") - F.col("block") * block
     return placed.select("slot", "s", "block", F.least(left, F.lit(block)).alias("words")).where("words > 0")
 
 
@@ -140,24 +145,32 @@ def with_sizes(docs: DataFrame, doc_id: str, text: str, source: str) -> DataFram
     )
 
 
-def cut_words(text: Column, first: Column, words: Column, size: Column) -> Column:
-    """``words`` words of the text from number ``first`` on, with what stands between them."""
+def word_edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text in UTF-8 begin and end; what parts them is ASCII."""
+    apart = np.r_[True, (data == 32) | (data >= 9) & (data <= 13), True]
+    return np.flatnonzero(apart[:-1] & ~apart[1:]), np.flatnonzero(~apart[:-1] & apart[1:])
+
 
-    def cut(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        pattern = re.compile(WORD)
-        for texts, firsts, counts in batches:
+def cut_parts(text: Column, parts: Column) -> Column:
+    """The text of every part (an array of structs with ``first`` and ``words``, in words), with what stands between the words."""
+
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, wanted in batches:
             out = []
-            for t, a, n in zip(texts, firsts, counts):
-                own = itertools.islice(pattern.finditer(t), int(a), int(a + n))
-                begin = end = next(own)
-                for end in own:
-                    pass
-                out.append(t[begin.start() : end.end()])
+            for text, own in zip(texts, wanted):
+                data = text.encode("utf-8", "surrogatepass")
+                begin, end = word_edges(np.frombuffer(data, dtype=np.uint8))
+                spans = [(0, len(data)) if p["words"] == len(begin) else (begin[p["first"]], end[p["first"] + p["words"] - 1]) for p in own]
+                out.append([data[a:b].decode("utf-8", "surrogatepass") for a, b in spans])
             yield pd.Series(out, dtype=object)
 
     bound_text_batches()
-    part = F.pandas_udf(cut, "string")(text, first, words)
-    return F.when(words == size, text).otherwise(part)
+    return F.pandas_udf(cut, "array<string>")(text, parts)
+
+
+def parts_by_document(mix: DataFrame) -> DataFrame:
+    """One row per document with all its parts; their number is bounded by its length."""
+    return mix.groupBy("row").agg(F.collect_list(F.struct("slot", "first", "words")).alias("parts"))
 
 
 def mixed_documents(
@@ -171,10 +184,12 @@ def mixed_documents(
     """
     whole = stored(with_sizes(docs, doc_id, text, source), "mixing")
     mix, _ = mixture(whole.drop("doc"), weights, most, block)
-    joined = mix.join(whole.select("row", "size", "doc"), "row")
-    part = cut_words(F.col("doc")[text], F.col("first"), F.col("words"), F.col("size"))
-    kept = [part.alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns if c not in ("slot", "first_word", "n_words")]
-    return joined.select("slot", F.col("first").alias("first_word"), F.col("words").alias("n_words"), *kept)
+    joined = parts_by_document(mix).join(whole.select("row", "doc"), "row")
+    others = [c for c in docs.columns if c not in ("slot", "first_word", "n_words", text)]
+    cut = joined.select(F.struct(F.lit(0), *[F.col("doc")[c].alias(c) for c in others]).alias("own"), "parts", cut_parts(F.col("doc")[text], F.col("parts")).alias("texts"))
+    laid = cut.select("own", F.inline(F.arrays_zip("parts", "texts")))
+    kept = [F.col("texts").alias(c) if c == text else F.col("own")[c].alias(c) for c in docs.columns if c == text or c in others]
+    return laid.select("parts.slot", F.col("parts.first").alias("first_word"), F.col("parts.words").alias("n_words"), *kept)
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

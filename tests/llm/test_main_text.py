@@ -58,3 +58,18 @@ def test_long_footer_that_names_copyright_late():
     article, footer = "<article><h1>Harbour</h1><p>The committee met again on Tuesday.</p></article>", "The town keeps this page for all who live along the quay. " * 5
     page = f"<body>{article}<div><p>{footer}All texts are copyright of the town.</p></div></body>"
     assert ["copyright" in features for _, features, _ in mt.blocks(page)] == [False, False, True]
+
+
+def test_only_block_level_tags_part_the_text():
+    texts = lambda page: [text for text, _, _ in mt.blocks(page)]
+    for inside in ("<img src=x>", "<acronym>", "<ruby></ruby>", "<my-icon></my-icon>", "<script>x()</script>", "<select><option>a</select>", "<!-- c -->"):
+        assert texts(f"<p>A fig{inside}ure  2</p><p>next") == ["A figure 2", "next"]
+    assert texts("<p>one<br>two<hr>three<table><tr><td>four</table>") == ["one", "two", "three", "four"]
+    assert texts("<my-card><p>one</my-card>two<p>three") == ["onetwo", "three"]
+
+
+def test_registered_texts(spark, tmp_path):
+    page = "<body><nav><a href=/>Home</a></nav><article><h1>Über A</h1><p>First line of the text, long enough to read.</p></article><footer>&copy; me</footer>"
+    spark.createDataFrame([(1, "u", page, 5), (2, None, None, 5)], "page_id long, url string, html string, n_chars int").write.parquet(f"{tmp_path}/pages.parquet")
+    text = "Über A First line of the text, long enough to read."
+    assert sorted(map(tuple, mt.page_texts(spark, str(tmp_path)).collect())) == [(1, "u", text, len(text)), (2, None, "", 0)]
