@@ -51,8 +51,27 @@ def test_whole_run_and_empty_table(spark, base, tmp_path):
     assert cp.run(spark, str(tmp_path)).count() == 0
 
 
-def test_texts_that_share_an_id_keep_their_groups(spark):
+def test_texts_that_share_an_id_keep_their_groups(spark, base):
     rng = random.Random(8)
     first, second = (" ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(80)) for _ in range(2))
     docs = spark.createDataFrame([(1, first), (1, second), (1, second), (2, first), (3, second)], "doc_id long, text string")
-    assert sorted(map(tuple, cp.one_of_each_group(spark, docs, "").collect())) == sorted([(1, first), (1, second)])
+    assert sorted(map(tuple, cp.one_of_each_group(spark, docs, base[0]).collect())) == sorted([(1, first), (1, second)])
+
+
+def test_clean_text_shared_with_a_leaked_document_stays(spark, tmp_path):
+    """The first documents hold a benchmark item; a passage and a near copy they share with clean ones must survive them."""
+    rng = random.Random(9)
+    prose = lambda n: " ".join("".join(rng.choices(["th", "e", "ing", "wh", "on"], k=3)) for _ in range(n))
+    item, passage, article = prose(20), prose(60), prose(300)
+    rows = [(1, f"{prose(80)} {item} {prose(40)} {passage}"), (2, f"{prose(90)} {passage} {prose(80)}"), (3, f"{article} {item}"), (4, f"{article} end")]
+    rows += [(i, prose(80)) for i in range(10, 30)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    mix = {r.doc_id: r.text for r in cp.run(spark, str(tmp_path)).collect()}
+    assert passage in mix[2] and article in mix[4] and not any(item in t for t in mix.values())
+
+
+def test_without_language_labels_documents_with_letters_stay(spark, base):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 ½", None), (3, None, None), (4, "é", None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in cp.known_language(spark, docs, base[0]).collect()) == [1, 4]
