@@ -37,9 +37,7 @@ from pyspark.sql import functions as F
 from loomkit.llm.storage import bound_text_batches, stored
 from loomkit.sources.tables import read_table
 
-# Numbers such as ² or ½ are word characters for a pattern, but no letters.
-NO_LETTERS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-LETTERS = re.compile(rf"[^\W\d_{NO_LETTERS}]+")
+RUNS = re.compile(r"[^\W\d_]+")
 FITTED = 32
 WORD_START = "▁"
 UNKNOWN = "und"
@@ -88,6 +86,11 @@ def slices(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+def letters(run: str) -> str:
+    """The run without numbers such as ² or ½, which are word characters for a pattern, but no letters."""
+    return run if run.isalpha() else "".join(filter(str.isalpha, run))
+
+
 def lattice(words: list[str], index: dict[str, int]) -> tuple[np.ndarray, ...]:
     """All pieces found in the words: word number, start, end and piece row, sorted by end.
 
@@ -188,14 +191,13 @@ def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts: dict[str, Counter] = defaultdict(Counter)
 
     def gathered() -> pd.DataFrame:
-        own = [pd.DataFrame({"lang": lang, "word": list(c), "n": list(c.values())}) for lang, c in counts.items()]
-        return pd.concat(own) if own else pd.DataFrame(columns=["lang", "word", "n"])
+        parts = [(lang, word[i : i + FITTED], n) for lang, c in counts.items() for word, n in ((letters(w), n) for w, n in c.items()) for i in range(0, len(word), FITTED)]
+        return pd.DataFrame(parts, columns=["lang", "word", "n"])
 
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
             for part in slices(text):
-                for word in LETTERS.findall(part.lower()):
-                    counts[lang].update([word] if len(word) <= FITTED else [word[i : i + FITTED] for i in range(0, len(word), FITTED)])
+                counts[lang].update(RUNS.findall(part.lower()))
             if sum(map(len, counts.values())) > COUNTED_WORDS:
                 yield gathered()
                 counts.clear()
@@ -244,19 +246,26 @@ def fit(docs: DataFrame, vocabulary: str, documents_per_language: int = 4000, ro
 
 
 class WordNumbers(dict):
-    """Numbers words in order of first use; ``fresh`` lists those not scored yet."""
+    """Numbers words in order of first use; runs without a letter are -1. ``fresh`` lists the words not scored yet."""
 
     def __init__(self):
         self.fresh: list[str] = []
-
-    def __missing__(self, word: str) -> int:
-        self[word] = n = len(self)
-        self.fresh.append(word)
-        return n
+        self.words = 0
+
+    def __missing__(self, run: str) -> int:
+        word = letters(run)
+        if word != run:
+            self[run] = self[word] if word else -1
+        else:
+            self[run] = self.words
+            self.words += 1
+            self.fresh.append(run)
+        return self[run]
 
     def of(self, text: str | None) -> np.ndarray:
-        parts = [np.array(list(map(self.__getitem__, LETTERS.findall(p.lower()))), dtype=np.int32) for p in slices(text or "")]
-        return np.concatenate(parts)
+        parts = [np.array(list(map(self.__getitem__, RUNS.findall(p.lower()))), dtype=np.int32) for p in slices(text or "")]
+        found = np.concatenate(parts)
+        return found[found >= 0]
 
 
 def summed(scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -286,6 +295,7 @@ def language_of(text: Column, model: PieceModel) -> Column:
                 found += [best_language(summed(known, ids) + model.log_share, model) if len(ids) else (UNKNOWN, 0.0) for ids in used]
                 if len(number) > CACHED_WORDS:
                     number.clear()
+                    number.words = 0
                     known = known[:0]
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
