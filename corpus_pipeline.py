@@ -63,12 +63,13 @@ def without_long_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     Documents with an item of the benchmark come after all others.
     """
     last = F.coalesce("doc.doc_id", F.lit(0)).bitwiseOR(F.lit(1 << 62))
-    place = F.when(F.col("leaked"), last).otherwise(F.col("doc.doc_id"))
-    ordered = stored(marked(spark, docs, base_dir).select(place.alias("place"), "doc.text", "doc"), "pipeline/ordered")
+    place = "place".ljust(1 + max(map(len, docs.columns)), "_")  # longer than any other column's name
+    given = F.when(F.col("leaked"), last).otherwise(F.col("doc.doc_id")).alias(place)
+    ordered = marked(spark, docs, base_dir).select(given, "doc.*")
     some_left = F.trim(F.col("kept").cast("string")) != ""
-    cut = without_repeats(ordered, "place").where((F.col("n_removed") == 0) | some_left).withColumn("left", text_left(F.col("kept")))
+    cut = without_repeats(ordered, place).where((F.col("n_removed") == 0) | some_left).withColumn("left", text_left(F.col("kept")))
     changed = {"text": F.col("left"), "n_chars": F.char_length("left").cast("long")}
-    own = lambda c: F.col("doc.doc")[c]
+    own = lambda c: F.col("doc")[c]
     return cut.select(*[F.when(F.col("n_removed") > 0, changed[c]).otherwise(own(c)).alias(c) if c in changed else own(c).alias(c) for c in docs.columns])
 
 
