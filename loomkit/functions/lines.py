@@ -41,7 +41,7 @@ def split_dropping_trailing_empty(col: Column, delimiter: str) -> Column:
 
 def split_on_white_space(col: Column) -> Column:
     """Split on every single white-space character, empty end fields dropped."""
-    return _split_stripped(col, F.regexp_replace(col, r"\s+\z", ""), r"\s")
+    return _split_stripped(col, F.regexp_replace(col, r"(?<!\s)\s+\z", ""), r"\s")
 
 
 def _split_stripped(col: Column, stripped: Column, pattern: str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 QUERIES_IN_BLOCK = 512
 ITEMS_IN_BLOCK = 4096
+ITEMS_AT_ONCE = 256
 
 
 def _blocks(rows: DataFrame, size: int, columns: list[str]) -> DataFrame:
@@ -23,6 +24,44 @@ def _blocks(rows: DataFrame, size: int, columns: list[str]) -> DataFrame:
     return dealt.agg(F.collect_list(F.struct(*columns)).alias("_rows")).select(*[F.col("_rows")[c].alias(c) for c in columns])
 
 
+def best_items(
+    vectors: np.ndarray, skip: tuple[np.ndarray, np.ndarray], item_ids: np.ndarray, offers: np.ndarray, n: int
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """Ids and scores of each vector's ``n`` best items (score -inf where there are fewer), and the number of products made.
+
+    ``skip``: row numbers of ``vectors`` and the item ids they must not get. Items are
+    tried from the longest vector down. A product is at most the product of both
+    lengths, so a search ends when that cannot reach the n-th score any more.
+    """
+    size = np.sqrt((offers**2).sum(1))
+    order = np.lexsort((item_ids, -size))
+    item_ids, offers, size = item_ids[order], offers[order], size[order]
+    by_id = np.argsort(item_ids)
+    place = by_id[np.minimum(np.searchsorted(item_ids, skip[1], sorter=by_id), len(item_ids) - 1)]
+    hit = item_ids[place] == skip[1]
+    left_out = np.zeros((len(vectors), len(item_ids)), dtype=bool)
+    left_out[skip[0][hit], place[hit]] = True
+
+    own_size = np.sqrt((vectors**2).sum(1)) * (1 + 1e-9)  # room for rounding
+    ids, scores = np.full((len(vectors), n), np.iinfo(item_ids.dtype).max), np.full((len(vectors), n), -np.inf)
+    products = 0
+    for first in range(0, len(item_ids), ITEMS_AT_ONCE):
+        rows = np.flatnonzero(own_size * size[first] >= scores[:, -1])
+        if not len(rows):
+            break
+        part = slice(first, first + ITEMS_AT_ONCE)
+        score = np.zeros((len(rows), len(item_ids[part])))
+        for own, other in zip(vectors[rows].T, offers[part].T):
+            score += own[:, None] * other
+        products += score.size
+        score[left_out[rows, part]] = -np.inf
+        score = np.c_[scores[rows], score]
+        offered = np.c_[ids[rows], np.broadcast_to(item_ids[part], (len(rows), len(item_ids[part])))]
+        best = np.lexsort((offered, -score))[:, :n]
+        ids[rows], scores[rows] = np.take_along_axis(offered, best, 1), np.take_along_axis(score, best, 1)
+    return ids, scores, products
+
+
 def top_items(queries: DataFrame, items: DataFrame, n: int) -> DataFrame:
     """The ``n`` items with the highest dot product for every query: id, rank 1..n, item_id, score.
 
@@ -30,7 +69,7 @@ def top_items(queries: DataFrame, items: DataFrame, n: int) -> DataFrame:
     query must not get; ``items`` holds id and features. Equal scores are ranked
     by the smaller item id. Blocks of queries meet blocks of items, and each pair
     of blocks passes on at most ``n`` items a query, so no product of single rows
-    is ever built. Products are summed factor by factor in a fixed order: items
+    is ever built; short item vectors are left out where they cannot be among the best. Products are summed factor by factor in a fixed order: items
     with equal factors tie exactly.
     """
     wanted = _blocks(queries, QUERIES_IN_BLOCK, ["id", "features", "skip"])
@@ -43,20 +82,12 @@ def top_items(queries: DataFrame, items: DataFrame, n: int) -> DataFrame:
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                order = np.argsort(row.item_id)
-                item_ids = row.item_id[order]
                 vectors = row.features.astype(np.float64).reshape(len(row.id), -1)
-                offers = row.item_features.astype(np.float64).reshape(len(item_ids), -1)[order]
-                score = np.zeros((len(row.id), len(item_ids)))
-                for own, other in zip(vectors.T, offers.T):
-                    score += own[:, None] * other
-                place = np.minimum(np.searchsorted(item_ids, row.skip), len(item_ids) - 1)
-                hit = item_ids[place] == row.skip
-                score[np.repeat(np.arange(len(row.id)), row.skips)[hit], place[hit]] = -np.inf
-                best = np.argsort(-score, axis=1, kind="stable")[:, :n]
-                found = np.take_along_axis(score, best, 1)
-                query, rank = np.nonzero(found > -np.inf)
-                yield pd.DataFrame({"id": row.id[query], "item_id": item_ids[best[query, rank]], "score": found[query, rank]})
+                offers = row.item_features.astype(np.float64).reshape(len(row.item_id), -1)
+                skip = np.repeat(np.arange(len(row.id)), row.skips), row.skip
+                ids, scores, _ = best_items(vectors, skip, row.item_id, offers, n)
+                query, rank = np.nonzero(scores > -np.inf)
+                yield pd.DataFrame({"id": row.id[query], "item_id": ids[query, rank], "score": scores[query, rank]})
 
     found = pairs.mapInPandas(search, "id int, item_id int, score double")
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "item_id")))

@@ -8,6 +8,9 @@ before the pipeline, since the tokenizer cannot take them.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Tokenizer
@@ -18,7 +21,6 @@ from pyspark.sql import functions as F
 from loomkit.functions.words import classifier_tokens
 
 
-
 def with_text(df: DataFrame, text: str = "text") -> DataFrame:
     """Rows whose text is not null."""
     return df.where(F.col(text).isNotNull())
@@ -64,6 +66,14 @@ def hashing_tf(df: DataFrame, num_features: int = 1000, key: str = "id", text: s
     )
 
 
+def hashed_texts(rows: DataFrame, sizes: Iterable[int]) -> DataFrame:
+    """Replace the text by its term counts in each number of buckets, as ``features_<buckets>``; it is tokenised once."""
+    words = tokenizer().transform(with_text(rows))
+    for n in sizes:
+        words = hashing(n).setOutputCol(f"features_{n}").transform(words)
+    return words.drop("text", "words")
+
+
 def text_pipeline(num_features: int = 1000, reg_param: float = 0.01, max_iter: int = 20) -> Pipeline:
     """Unfitted pipeline: Tokenizer -> HashingTF(num_features) -> L2 logistic regression."""
     lr = LogisticRegression(
@@ -89,3 +99,38 @@ def score_texts(model: PipelineModel, texts: DataFrame) -> DataFrame:
     """id, text, probability of class 1 and predicted class for every non-null text."""
     scored = model.transform(with_text(texts).select("id", "text"))
     return scored.select("id", "text", vector_to_array("probability")[1].alias("p1"), "prediction")
+
+
+def optimality(model: PipelineModel, labeled: DataFrame) -> tuple[float, float]:
+    """The fitted objective (mean log-loss plus penalty) on ``labeled``, and how far it is above its minimum at most.
+
+    With the best intercept for the given weights, the objective is strongly convex in
+    the standardised weights, by the regulariser. Its distance to the minimum is then at
+    most the squared gradient over twice the regulariser. That takes a few passes over
+    the rows and needs no second fit; one number per bucket reaches Spark's driver.
+    """
+    lr = model.stages[-1]
+    weights, reg_param = lr.coefficients.toArray(), lr.getRegParam()
+    scored = model.transform(with_text(labeled).select("id", "text", F.col("label").cast("double")))
+    rows = scored.select("features", "label", vector_to_array("rawPrediction")[1].alias("margin")).persist()
+    try:
+        loss = lambda shift: F.avg(F.log1p(F.exp(-F.abs(F.col("margin") + shift))) + F.greatest(F.col("margin") + shift, F.lit(0.0)) - F.col("label") * (F.col("margin") + shift))
+        p = lambda shift: 1 / (1 + F.exp(-(F.col("margin") + shift)))
+        shift = 0.0
+        for _ in range(5):
+            slope, bend = rows.agg(F.avg(p(shift) - F.col("label")), F.avg(p(shift) * (1 - p(shift)))).first()
+            shift -= slope / bend if bend else 0.0
+        n, fitted, best = rows.agg(F.count(F.lit(1)), loss(0.0), loss(shift)).first()
+        entries = sparse_entries(rows.withColumn("off", p(shift) - F.col("label"))).select("off", F.col("_e.i").alias("i"), F.col("_e.x").alias("x"))
+        x = F.col("x")
+        sums = entries.groupBy("i").agg(F.sum(F.col("off") * x), F.sum(x), F.sum(x * x)).collect()
+    finally:
+        rows.unpersist()
+    slope, total, squares = np.zeros((3, len(weights)))
+    for bucket, *values in sums:
+        slope[bucket], total[bucket], squares[bucket] = values
+    spread = np.sqrt(np.maximum(squares - total**2 / n, 0) / max(1, n - 1))
+    varies = spread > 1e-9
+    scaled = weights[varies] * spread[varies]
+    gradient = slope[varies] / n / spread[varies] + reg_param * scaled
+    return fitted + reg_param / 2 * scaled @ scaled, fitted - best + gradient @ gradient / (2 * reg_param)

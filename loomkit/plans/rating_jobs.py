@@ -207,12 +207,16 @@ GROUP BY u.occupation
 """
 
 
-def sql_over_views(spark: SparkSession, base: str, sql: str = OCCUPATION_SQL) -> DataFrame:
-    """Publish ratings, users and movies as temp views and answer ``sql`` over them."""
+def sql_over_views(spark: SparkSession, base: str, sql: str = OCCUPATION_SQL, args: dict[str, object] | None = None) -> DataFrame:
+    """Publish ratings, users and movies as temp views and answer ``sql`` over them.
+
+    ``args`` gives values to markers such as ``:title`` in the SQL text. They are never
+    read as SQL, whatever quotes they hold.
+    """
     ratings_table(spark, base).createOrReplaceTempView("ratings")
     users_table(spark, base).createOrReplaceTempView("users")
     movies_table(spark, base).createOrReplaceTempView("movies")
-    return spark.sql(sql)
+    return spark.sql(sql, args=args)
 
 
 # The same results stated as SQL (DuckDB dialect) over the raw line tables,

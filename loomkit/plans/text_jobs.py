@@ -42,6 +42,12 @@ def text_classifier_fit(spark: SparkSession, base: str) -> DataFrame:
     return text.classifier_weights(spark, _fit(spark, base))
 
 
+def text_classifier_optimality(spark: SparkSession, base: str) -> DataFrame:
+    """The fitted classifier's objective and an upper bound of its distance to the minimum: whether more iterations could pay."""
+    objective, excess = text.optimality(_fit(spark, base), labeled(spark, base))
+    return spark.createDataFrame([(float(objective), float(excess))], "objective double, most_above_minimum double")
+
+
 def text_classifier_score(spark: SparkSession, base: str) -> DataFrame:
     """Probability of class 1 and predicted class for every new text."""
     return text.score_texts(_fit(spark, base), new_texts(spark, base))
@@ -83,32 +89,33 @@ def text_classifier_holdout_auc(spark: SparkSession, base: str) -> DataFrame:
 
 CV_FOLDS = 2
 CV_SEED = 0
+BUCKETS = [10, 100, 1000]
 
 
 def _cv(spark: SparkSession, base: str):
-    pipeline = text.text_pipeline(1000, 0.01, 20)
-    hashing, lr = pipeline.getStages()[1], pipeline.getStages()[2]
-    maps = tuning.grid((hashing.numFeatures, [10, 100, 1000]), (lr.regParam, [0.1, 0.01]))
+    """Search over term counts that are hashed once for all candidates and folds."""
+    lr = text.text_pipeline(1000, 0.01, 20).getStages()[2]
+    maps = tuning.grid((lr.featuresCol, [f"features_{n}" for n in BUCKETS]), (lr.regParam, [0.1, 0.01]))
     rows = assign_folds(labeled(spark, base), ["id"], CV_FOLDS, CV_SEED).withColumn("label", F.col("label").cast("double"))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0)
-    auc = tuning.cv_metrics(pipeline, maps, rows, "fold", CV_FOLDS, evaluator)
+    auc = tuning.cv_metrics(lr, maps, text.hashed_texts(rows, BUCKETS), "fold", CV_FOLDS, evaluator)
     best = tuning.best_index(auc, larger_is_better=True)
+    settings = [(int(m[lr.featuresCol].removeprefix("features_")), float(m[lr.regParam])) for m in maps]
     table = spark.createDataFrame(
-        [(int(m[hashing.numFeatures]), float(m[lr.regParam]), a, i == best) for i, (m, a) in enumerate(zip(maps, auc))],
-        "num_features int, reg_param double, auc double, is_best boolean",
+        [(*own, a, i == best) for i, (own, a) in enumerate(zip(settings, auc))], "num_features int, reg_param double, auc double, is_best boolean"
     )
-    return pipeline, maps[best], (int(maps[best][hashing.numFeatures]), float(maps[best][lr.regParam])), table
+    return settings[best], table
 
 
 def cv_grid_search(spark: SparkSession, base: str) -> DataFrame:
     """Mean two-fold AUC of the six (bucket count, regulariser) candidates."""
-    return _cv(spark, base)[3]
+    return _cv(spark, base)[1]
 
 
 def cv_best_score(spark: SparkSession, base: str) -> DataFrame:
     """Refit the best cross-validated candidate on all labelled texts and score the new ones."""
-    pipeline, best, (num_features, reg_param), _ = _cv(spark, base)
-    model = pipeline.fit(labeled(spark, base).withColumn("label", F.col("label").cast("double")), best)
+    (num_features, reg_param), _ = _cv(spark, base)
+    model = text.fit_text_classifier(labeled(spark, base), text.text_pipeline(num_features, reg_param, 20))
     return text.score_texts(model, new_texts(spark, base)).select(
         "id", "text", "p1", "prediction",
         F.lit(num_features).alias("num_features"), F.lit(reg_param).alias("reg_param"),

@@ -1,10 +1,9 @@
 """LIBSVM lines (``label index:value ...``) to a label and a fixed-width feature array.
 
 The width is declared, never inferred, so reading needs no extra pass over
-the data. Parsing is a handful of regular expressions with literal
-patterns (compiled once per task) and no per-element lambdas, so it stays
-in generated code; a line that breaks the format is rejected with a reason
-instead of failing the job.
+the data. A line is split once at white space; each pair is checked and typed by
+itself, so a line may be as long as it likes. A line that breaks the format is
+rejected with a reason instead of failing the job.
 
 * ``format``: the line is not a decimal label followed by
   ``integer:decimal`` pairs separated by white space;
@@ -14,44 +13,33 @@ instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?"
-LINE = rf"^{NUMBER}(?:\s+[0-9]+:{NUMBER})*\z"
-
-
-def _indices(text: Column) -> Column:
-    """The indices of a well-formed line, each followed by one space ('1 2 4 ')."""
-    pairs = F.regexp_replace(text, rf"^{NUMBER}\s*", "")
-    return F.regexp_replace(pairs, rf":{NUMBER}(?:\s+|\z)", " ")
-
-
-def _feature(text: Column, i: int) -> Column:
-    """The value at index ``i`` (leading zeros allowed), 0.0 when absent."""
-    found = F.regexp_extract(text, rf"\s0*{i}:({NUMBER})(?=\s|\z)", 1)
-    return F.when(found == "", F.lit(0.0)).otherwise(found.cast("double"))
 
 
 def parse_libsvm(lines: DataFrame, width: int = 10) -> DataFrame:
     """Add label, features (``width`` doubles, index i at position i-1, zeros elsewhere) and reason."""
-    text = F.regexp_replace(F.col("value"), r"^\s+|\s+\z", "")
-    indices = _indices(text)
-    any_index = "|".join(str(i) for i in range(1, width + 1))
-    in_range = indices.rlike(rf"^(?:0*(?:{any_index}) )*\z")
-    increasing = indices.rlike("^" + "".join(f"(?:0*{i} )?" for i in range(1, width + 1)) + r"\z")
+    parts = F.array_remove(F.split("value", r"\s+"), "")
+    label, pairs = F.get("_parts", F.lit(0)), F.slice("_parts", 2, F.greatest(F.size("_parts"), F.lit(1)))
+    well_formed = F.forall(pairs, lambda p: p.rlike(rf"^[0-9]+:{NUMBER}\z"))
+    index = lambda p: F.substring_index(p, ":", 1).try_cast("int")
+    value = lambda p: F.substring_index(p, ":", -1).cast("double")
+    split = lines.withColumn("_parts", parts).withColumn("_ok", F.coalesce(label.rlike(rf"^{NUMBER}\z") & well_formed, F.lit(False)))
+    # Lines with more pairs than features hold a wrong index or a wrong order; these need no values.
+    typed = split.withColumn("_indices", F.when(F.col("_ok"), F.transform(pairs, index)))
     reason = (
-        F.when(~text.rlike(LINE), F.lit("format"))
-        .when(~in_range, F.lit("index"))
-        .when(~increasing, F.lit("order"))
-    )
-    label = F.regexp_extract(text, rf"^({NUMBER})", 1).cast("double")
-    features = F.array(*[_feature(text, i) for i in range(1, width + 1)])
-    return (
-        lines.withColumn("reason", reason)
-        .withColumn("label", F.when(F.col("reason").isNull(), label))
-        .withColumn("features", F.when(F.col("reason").isNull(), features))
+        F.when(~F.col("_ok"), F.lit("format"))
+        .when(F.exists("_indices", lambda i: i.isNull() | (i < 1) | (i > width)), F.lit("index"))
+        .when(F.col("_indices") != F.array_sort(F.array_distinct("_indices")), F.lit("order"))
     )
+    judged = typed.withColumn("reason", reason)
+    valid = F.col("reason").isNull()
+    filled = judged.withColumn("label", F.when(valid, label.cast("double"))).withColumn("_values", F.when(valid, F.transform(pairs, value)))
+    at = lambda i: F.coalesce(F.get("_values", (F.array_position("_indices", i) - 1).cast("int")), F.lit(0.0))
+    features = F.when(valid, F.array(*[at(i) for i in range(1, width + 1)]))
+    return filled.withColumn("features", features).select(*lines.columns, "reason", "label", "features")
 
 
 def scan_libsvm(lines: DataFrame, width: int = 10) -> DataFrame:

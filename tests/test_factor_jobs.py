@@ -121,3 +121,46 @@ def test_threshold_report_laws(spark, data_dir):
     assert list(got["threshold_pct"]) == list(range(5, 100, 5))
     assert (got["tp"] + got["fn"]).nunique() == 1 and (got["fp"] + got["tn"]).nunique() == 1
     assert got["tp"].is_monotonic_decreasing and got["fp"].is_monotonic_decreasing
+
+
+def test_short_vectors_are_left_out():
+    """With a few long item vectors, most products are never made, and the lists stay those of all products."""
+    rng = np.random.default_rng(6)
+    offers = rng.normal(size=(4000, 8)) * np.where(np.arange(4000) % 40 == 0, 20.0, 1.0)[:, None]
+    vectors, ids = rng.normal(size=(50, 8)), rng.permutation(4000).astype(np.int32)
+    skip = np.repeat(np.arange(50), 3), rng.integers(0, 5000, 150).astype(np.int32)
+    got_ids, got_scores, products = fac.best_items(vectors, skip, ids, offers, 5)
+    score = vectors @ offers.T
+    for row, item in zip(*skip):
+        score[row, ids == item] = -np.inf
+    order = np.lexsort((np.broadcast_to(ids, score.shape), -score))[:, :5]
+    assert (got_ids == ids[order]).all() and np.allclose(got_scores, np.take_along_axis(score, order, 1))
+    assert products < score.size / 4
+
+
+def test_new_users_get_lists_from_their_own_ratings(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    rows = factor_jobs.new_user_recommendations(spark, base).toPandas()
+    split = table_jobs.time_based_split(spark, base).toPandas()
+    train, test = split[split["part"] == "train"], split[split["part"] == "test"]
+    known = test[test["movie_id"].isin(train["movie_id"])]
+    new = known[~known["user_id"].isin(train["user_id"])]
+    assert set(rows["user_id"]) == set(new["user_id"])
+    assert dict(zip(rows["user_id"], rows["n_ratings"])) == new.groupby("user_id").size().to_dict()
+    assert not set(zip(rows["user_id"], rows["movie_id"])) & set(zip(test["user_id"], test["movie_id"]))
+    for _, own in rows.groupby("user_id"):
+        own = own.sort_values("rank")
+        assert own["rank"].tolist() == [1, 2, 3, 4, 5] and own["score"].is_monotonic_decreasing
+
+
+def test_tuning_judges_on_later_ratings(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    rows = factor_jobs.als_tuning_evaluation(spark, base).toPandas()
+    split = table_jobs.time_based_split(spark, base).toPandas()
+    train, test = split[split["part"] == "train"], split[split["part"] == "test"]
+    judged = test[test["user_id"].isin(train["user_id"]) & test["movie_id"].isin(train["movie_id"])]
+    error = judged["rating"] - judged["movie_id"].map(train.groupby("movie_id")["rating"].mean())
+    assert list(zip(rows["rank"], rows["reg_param"])) == [(10, 0.1), (10, 0.01), (20, 0.1), (20, 0.01)]
+    assert rows["is_best"].sum() == 1 and rows["rmse"].idxmin() == rows["is_best"].idxmax()
+    assert set(rows["test_pairs"]) == {len(judged)} and rows["n_pairs"].nunique() == 1
+    assert rows["baseline_rmse"].to_numpy() == pytest.approx(np.sqrt((error**2).mean())) and rows["test_rmse"].nunique() == 1

@@ -12,6 +12,7 @@ import pytest
 
 from helpers import rows_of
 from loomkit.plans import model_jobs
+from loomkit.sources import libsvm
 
 NUMBER = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?$")
 
@@ -46,6 +47,13 @@ def test_scan_libsvm_matches_plain_parser(spark, data_dir, folder):
     assert got == expected
 
 
+def test_libsvm_lines_of_any_length(spark):
+    lines = [" ".join(["1", *(f"{i}:0.5" for i in range(1, 100_001))]), " ".join(["1", *["1:0.5"] * 100_000]), "2 " + "x" * 100_000, " 3\t01:1 10:-2.5  ", "", "  ", "4", "5 99999999999:1", "6 1:1 ", "7 1:1 :2", "8 2:1 2:1", "+9.5 +1:1"]
+    rows = spark.createDataFrame([(v,) for v in lines], "value string")
+    got = [(r["reason"], r["label"]) for r in libsvm.parse_libsvm(rows).collect()]
+    assert got == [("index", None), ("order", None), ("format", None), (None, 3.0), ("format", None), ("format", None), (None, 4.0), ("index", None), (None, 6.0), ("format", None), ("order", None), ("format", None)]
+
+
 def _points(data_dir: str, folder: str) -> pd.DataFrame:
     df = pd.read_parquet(os.path.join(data_dir, folder, "points_labeled.parquet"))
     ok = df["features"].map(lambda f: f is not None and len(f) == 3 and all(x is not None and not pd.isna(x) for x in f))
