@@ -41,12 +41,12 @@ def latest_partial(timed: DataFrame) -> DataFrame:
 # which is associative and commutative, so batch order cannot matter.
 def latest_merge() -> list:
     """Aggregates that merge stored latest rows with a new batch of them."""
-    return [F.max("v").alias("_v"), F.sum("n_versions").alias("n_versions")]
+    return [F.max("v").alias("v"), F.sum("n_versions").alias("n_versions")]
 
 
 def from_latest_partial(merged: DataFrame) -> DataFrame:
     return merged.select(
-        "user_id", "movie_id", F.col("_v.rating").alias("rating"), F.col("_v.ts").alias("ts"),
+        "user_id", "movie_id", F.col("v.rating").alias("rating"), F.col("v.ts").alias("ts"),
         F.col("n_versions").cast("bigint").alias("n_versions"),
     )
 

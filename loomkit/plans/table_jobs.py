@@ -72,11 +72,11 @@ def rating_upsert_merge(spark: SparkSession, base: str, months: list[str] | None
     staged = spark.read.schema("user_id int, movie_id int, rating double, ts timestamp, month string").parquet(staged_path)
     found = sorted(r[0] for r in staged.select("month").distinct().collect() if r[0] != "base")
     table = os.path.join(root, "current")
-    kt.merge_batch(current.latest_partial(staged.where(F.col("month") == "base")), table, "base")
+    rule = kt.combined(["user_id", "movie_id"], current.latest_merge())
+    kt.merge_batch(current.latest_partial(staged.where(F.col("month") == "base")), table, "base", rule)
     for m in months if months is not None else found:
-        kt.merge_batch(current.latest_partial(staged.where(F.col("month") == m)), table, m)
-    merged = kt.read_combined(spark, table, current.PARTIAL_SCHEMA, ["user_id", "movie_id"], current.latest_merge())
-    return current.from_latest_partial(merged)
+        kt.merge_batch(current.latest_partial(staged.where(F.col("month") == m)), table, m, rule)
+    return current.from_latest_partial(kt.read_current(spark, table, current.PARTIAL_SCHEMA, rule))
 
 
 def movie_catalog(spark: SparkSession, base: str) -> DataFrame:
@@ -149,9 +149,10 @@ def word_count_merge(
     lines.select("value", cut.alias("part")).write.partitionBy("part").parquet(staged_path)
     staged = spark.read.schema("value string, part int").parquet(staged_path)
     table = os.path.join(root, "counts")
+    rule = kt.combined(["word"], [F.sum("n").cast("bigint").alias("n")])
     for b in order if order is not None else range(n_batches):
-        kt.merge_batch(count_words(staged.where(F.col("part") == b)), table, f"lines{b}")
-    return kt.read_combined(spark, table, "word string, n bigint", ["word"], [F.sum("n").cast("bigint").alias("n")])
+        kt.merge_batch(count_words(staged.where(F.col("part") == b)), table, f"lines{b}", rule)
+    return kt.read_current(spark, table, "word string, n bigint", rule)
 
 
 # The same results stated as SQL (DuckDB dialect) over ``rating_lines``.

@@ -1,7 +1,7 @@
 """Keyed Parquet tables kept current by merging batches into them.
 
-A keyed table is a Parquet folder partitioned by ``batch``. Merging a batch
-writes that batch's rows, already reduced to one row per key, into its own
+A keyed table is a Parquet folder partitioned by ``batch``, a number. Merging a
+batch writes that batch's rows, already reduced to one row per key, into its own
 partition with dynamic partition overwrite, so:
 
 * the names of the merged batches stand in a small table of their own, written
@@ -10,9 +10,13 @@ partition with dynamic partition overwrite, so:
   it, and a run stopped in the middle of a write leaves only an uncommitted
   staging folder that readers ignore, so a resumed run never counts a row
   twice;
-* the current table is one aggregation per key over all partitions. With
-  an associative and commutative merge rule (sums, greatest by an ordering)
-  the result does not depend on the order the batches came in.
+* the current table is one aggregation per key. With an associative and
+  commutative merge rule (sums, greatest by an ordering) the result does not
+  depend on the order the batches came in;
+* every ``COMPACT_EVERY`` batches, all rows so far are reduced to a snapshot, so
+  a read touches the newest snapshot and the few batches after it. A snapshot
+  counts once its name is recorded, which is the last step; one that was stopped
+  before is never read, and nothing is deleted.
 
 Two merge rules are provided: ``combine`` reduces every version with given
 aggregate expressions, and ``latest`` keeps the version from the highest
@@ -22,19 +26,21 @@ streaming aggregation in update mode emits it).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch"
+COMPACT_EVERY = 50
 
 
-def write_batch(rows: DataFrame, path: str, batch: str | int) -> None:
+def write_batch(rows: DataFrame, path: str, batch: int) -> None:
     """Replace partition ``batch`` of the table at ``path`` with ``rows``."""
     (
-        rows.withColumn(BATCH, F.lit(str(batch)))
+        rows.withColumn(BATCH, F.lit(batch).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH)
@@ -57,30 +63,70 @@ def merged_batches(spark: SparkSession, path: str) -> set[str]:
     return {r[0] for r in _read(spark, f"{path}_merged", f"{BATCH} string").collect()}
 
 
-def merge_batch(rows: DataFrame, path: str, batch: str | int) -> bool:
-    """Merge one batch unless it is merged already; True when it was written."""
+def combined(keys: Sequence[str], aggs: Sequence[Column]) -> Callable[[DataFrame], DataFrame]:
+    """Reduce every key's versions with ``aggs``, which keep the stored columns' names."""
+    return lambda versions: versions.groupBy(*keys).agg(*aggs, F.max(BATCH).alias(BATCH))
+
+
+def latest(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Keep every key's version from the highest numbered batch."""
+
+    def reduce(versions: DataFrame) -> DataFrame:
+        values = [c for c in versions.columns if c not in (*keys, BATCH)]
+        newest = F.max_by(F.struct(*values, BATCH), F.col(BATCH)).alias("_v")
+        return versions.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in (*values, BATCH)])
+
+    return reduce
+
+
+def _versions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of the newest snapshot and of all batches after it."""
+    schema = f"{schema}, {BATCH} bigint"
+    rows = _read(spark, path, schema)
+    newest = _read(spark, f"{path}_snapshots", "upto bigint, name string").agg(F.max(F.struct("upto", "name")).alias("s")).first()["s"]
+    if newest is None:
+        return rows
+    return rows.where(F.col(BATCH) > newest["upto"]).unionByName(spark.read.schema(schema).parquet(f"{path}_{newest['name']}"))
+
+
+def compact(spark: SparkSession, path: str, schema: str, reduce: Callable[[DataFrame], DataFrame], upto: int) -> None:
+    """Write a snapshot of all batches up to ``upto``, sorted by the first column, and record it."""
+    name = f"snapshot_{uuid.uuid4().hex}"
+    current = reduce(_versions(spark, path, schema).where(F.col(BATCH) <= upto))
+    first = current.columns[0]
+    current.repartitionByRange(first).sortWithinPartitions(first).write.parquet(f"{path}_{name}")
+    spark.createDataFrame([(upto, name)], "upto bigint, name string").coalesce(1).write.mode("append").parquet(f"{path}_snapshots")
+
+
+def write_and_compact(rows: DataFrame, path: str, batch: int, reduce: Callable[[DataFrame], DataFrame]) -> None:
+    """Write a batch; each ``COMPACT_EVERY``-th one is followed by a snapshot."""
+    write_batch(rows, path, batch)
+    if batch % COMPACT_EVERY == COMPACT_EVERY - 1:
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+        compact(rows.sparkSession, path, schema, reduce, batch)
+
+
+def merge_batch(rows: DataFrame, path: str, batch: str | int, reduce: Callable[[DataFrame], DataFrame]) -> bool:
+    """Merge one named batch unless it is merged already; True when it was written.
+
+    Batches are numbered in the order they are merged. One that was stopped before its
+    name was recorded leaves its number, and with it its partition, to the next.
+    """
     spark = rows.sparkSession
-    if str(batch) in merged_batches(spark, path):
+    merged = merged_batches(spark, path)
+    if str(batch) in merged:
         return False
-    write_batch(rows, path, batch)
+    write_and_compact(rows, path, len(merged), reduce)
     spark.createDataFrame([(str(batch),)], f"{BATCH} string").coalesce(1).write.mode("append").parquet(f"{path}_merged")
     return True
 
 
-def read_combined(spark: SparkSession, path: str, schema: str, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
-    """The current table: every key's versions reduced with ``aggs``. ``schema`` declares the stored columns."""
-    return _read(spark, path, f"{schema}, {BATCH} string").groupBy(*keys).agg(*aggs)
-
-
-def read_latest(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
-    """The current table: for every key, its row from the highest numbered batch."""
-    versions = _read(spark, path, f"{schema}, {BATCH} string")
-    values = [c for c in versions.columns if c not in (*keys, BATCH)]
-    newest = F.max_by(F.struct(*values), F.col(BATCH).cast("bigint")).alias("_v")
-    return versions.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+def read_current(spark: SparkSession, path: str, schema: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The current table, one row per key. ``schema`` declares the stored columns."""
+    return reduce(_versions(spark, path, schema)).drop(BATCH)
 
 
-def latest_batch_writer(path: str):
+def latest_batch_writer(path: str, keys: Sequence[str]):
     """A ``foreachBatch`` function that writes each micro-batch to its own partition.
 
     A micro-batch replayed after a restart carries the same id and the same
@@ -88,6 +134,6 @@ def latest_batch_writer(path: str):
     """
 
     def write(rows: DataFrame, batch_id: int) -> None:
-        write_batch(rows, path, batch_id)
+        write_and_compact(rows, path, batch_id, latest(keys))
 
     return write

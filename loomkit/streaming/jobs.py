@@ -106,26 +106,26 @@ def run_latest_ratings(spark: SparkSession, source: str, root: str, files_per_ba
     lines are set aside in the table ``rejected`` beside it.
     """
     table = os.path.join(root, "current")
+    rule = kt.combined(["user_id", "movie_id"], current.latest_merge())
     parsed = rf.parse_ratings(read_stream(spark, source, LINES_SCHEMA, files_per_batch))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         timed = rf.with_time(rf.valid(batch, [*rf.RATING_COLUMNS, "ts_text"]))
-        kt.write_batch(current.latest_partial(timed), table, batch_id)
+        kt.write_and_compact(current.latest_partial(timed), table, batch_id, rule)
         kt.write_batch(rf.rejected(batch), os.path.join(root, "rejected"), batch_id)
         batch.unpersist()
 
     _drain(parsed.writeStream.foreachBatch(upsert), os.path.join(root, "_progress"))
-    merged = kt.read_combined(spark, table, current.PARTIAL_SCHEMA, ["user_id", "movie_id"], current.latest_merge())
-    return current.from_latest_partial(merged)
+    return current.from_latest_partial(kt.read_current(spark, table, current.PARTIAL_SCHEMA, rule))
 
 
 def _run_state(rows: DataFrame, root: str, schema: str, keys: list[str]) -> DataFrame:
     """Keep ``rows`` (an update-mode aggregation) current in a keyed table and return that table."""
     table = os.path.join(root, "state_rows")
-    writer = rows.writeStream.outputMode("update").foreachBatch(kt.latest_batch_writer(table))
+    writer = rows.writeStream.outputMode("update").foreachBatch(kt.latest_batch_writer(table, keys))
     _drain(writer, os.path.join(root, "_progress"))
-    return kt.read_latest(rows.sparkSession, table, schema, keys)
+    return kt.read_current(rows.sparkSession, table, schema, kt.latest(keys))
 
 
 def run_word_count(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -164,21 +164,23 @@ def run_daily_rating_counts(spark: SparkSession, source: str, root: str, files_p
 
     No watermark is set, as no line may be dropped for lateness; the state
     holds one count per (day, user_id), and every micro-batch writes the rows of
-    the days it changed to the table ``days``.
+    the days it changed to the table ``days``. Of the stored counts it reads only those days.
     """
     timed = rf.ratings_with_time(read_stream(spark, source, LINES_SCHEMA, files_per_batch))
     pairs = timed.groupBy(_day("ts").alias("day"), "user_id").agg(F.count(F.lit(1)).alias("n"))
     state, days = os.path.join(root, "state_rows"), os.path.join(root, "days")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        kt.write_batch(batch, state, batch_id)
-        now = kt.read_latest(spark, state, "day date, user_id int, n bigint", ["day", "user_id"])
-        changed = now.join(batch.select("day").distinct(), "day", "left_semi")
-        counts = changed.groupBy("day").agg(F.sum("n").alias("n_ratings"), F.count(F.lit(1)).alias("n_users"))
-        kt.write_batch(counts, days, batch_id)
+        batch.persist()
+        kt.write_and_compact(batch, state, batch_id, kt.latest(["day", "user_id"]))
+        changed = [r["day"] for r in batch.select("day").distinct().collect()]  # bounded by the calendar
+        batch.unpersist()
+        now = kt.read_current(spark, state, "day date, user_id int, n bigint", kt.latest(["day", "user_id"])).where(F.col("day").isin(changed))
+        counts = now.groupBy("day").agg(F.sum("n").alias("n_ratings"), F.count(F.lit(1)).alias("n_users"))
+        kt.write_and_compact(counts, days, batch_id, kt.latest(["day"]))
 
     _drain(pairs.writeStream.outputMode("update").foreachBatch(update), os.path.join(root, "_progress"))
-    return kt.read_latest(spark, days, "day date, n_ratings bigint, n_users bigint", ["day"])
+    return kt.read_current(spark, days, "day date, n_ratings bigint, n_users bigint", kt.latest(["day"]))
 
 
 def run_text_scoring(spark: SparkSession, model_path: str, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
