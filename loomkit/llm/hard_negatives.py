@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.llm.storage import stored
-from loomkit.llm.vector_blocks import CANDIDATES_IN_BLOCK, QUERIES_IN_BLOCK, block_pairs
+from loomkit.llm.vector_blocks import CANDIDATES_IN_BLOCK, QUERIES_IN_BLOCK, block_pairs, blocks_of, whole_vectors
 
 GROUP = 8
 PLANES = "size int, ids binary, labels binary, largest long, planes binary"
@@ -75,23 +75,6 @@ def best(score: np.ndarray, allowed: np.ndarray, k: int) -> Iterator[tuple[np.nd
         left[rows, place] = np.iinfo(score.dtype).min
 
 
-def blocks_of(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[tuple[int, pd.DataFrame]]:
-    """Rows in blocks of one vector length, sorted by id."""
-    held: dict[int, list[pd.DataFrame]] = {}
-    for batch in batches:
-        for size, own in batch.groupby(batch["vector"].str.len()):
-            held.setdefault(int(size), []).append(own)
-            if sum(map(len, held[int(size)])) >= rows:
-                whole = pd.concat(held.pop(int(size)), ignore_index=True)
-                yield from ((int(size), whole.iloc[i : i + rows].sort_values("id")) for i in range(0, len(whole), rows))
-    for size, parts in held.items():
-        yield size, pd.concat(parts, ignore_index=True).sort_values("id")
-
-
-def whole_vectors(rows: pd.DataFrame, size: int) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.int64), *rows["vector"]]).astype(np.int64).reshape(len(rows), size)
-
-
 def pack_candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for size, rows in blocks_of(batches, CANDIDATES_IN_BLOCK):
         vectors = whole_vectors(rows, size)

@@ -1,26 +1,28 @@
 """Exact nearest vectors by inner product, with a vector-approximation file.
 
-Every vector is stored twice: its exact integer components, and a cell number
-of one byte for each. The cells bound a vector's score for a query from both
-sides. A search scans the cells, takes the vectors from the best bound down, and
-reads exact components only until the k-th best score found beats every bound
-that is left. The result is exact.
+The file holds two tables: for every vector one byte a component, the number of the
+cell the component lies in, and apart from them the exact whole numbers. A search
+has two phases.
 
-Queries are handled in parts of ``QUERIES_AT_ONCE``, which are sent to all tasks;
-each task returns its best k for each query, and the best of those are the result.
-It is written before the next part is collected, so Spark's driver holds one part.
+1. Blocks of queries meet blocks of cells. A vector's cells bound its score for a query
+   from both sides. The k-th highest lower bound is a score that k vectors surely reach,
+   so only vectors whose upper bound reaches it stay candidates.
+2. Exact vectors are read for candidates only, the highest upper bounds first: after k
+   of them, the k-th best score found rules out every candidate whose upper bound is
+   below it; the others are read as well, and the result is certain.
+
+Queries stay on Spark like all other vectors; none pass through its driver.
 
 Defined results for unusual input: vectors that are null or hold a null, an
-infinite or a not-a-number component take no part; a component or a score that
-does not fit 64 bits ends the search with an error; a query is compared with vectors
-of its own length; a repeated id counts once, with its largest vector. Ties go to the
-smaller id. With fewer than k candidates all are returned.
+infinite or a not-a-number component take no part; a component that does not fit 64
+bits ends the search with an error, as does such a score of a candidate; a query is
+compared with vectors of its own length; a repeated id counts once, with its largest
+vector. Ties go to the smaller id. With fewer than k candidates all are returned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,103 +30,108 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.llm.storage import stored
+from loomkit.llm.vector_blocks import CANDIDATES_IN_BLOCK, QUERIES_IN_BLOCK, block_pairs, blocks_of, whole_vectors
 from loomkit.sources.tables import read_table
 
-QUERIES_AT_ONCE = 1 << 14
-STEP = 64
+CELL_BITS = 7
 
 
-def approximation_file(vectors: DataFrame) -> DataFrame:
-    """From rows id, vector (array of integers): id, size, cells and exact (packed), stored."""
+def approximation_file(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From rows id, vector (array of integers): blocks of cells, and the exact vectors by id, both stored."""
     usable = F.forall("vector", lambda x: x.isNotNull())
     kept = vectors.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & usable).groupBy("id").agg(F.max("vector").alias("vector"))
+    exact = stored(kept, "exact_vectors")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            exact = [np.asarray(v, dtype=np.int64) for v in b["vector"]]
-            shift = [max(0, int(np.max(v ^ (v >> 63), initial=0)).bit_length() - 5) for v in exact]
-            cells = [(v >> s).astype(np.int8).tobytes() for v, s in zip(exact, shift)]
-            packed = [v.astype(np.int32 if s <= 26 else np.int64).tobytes() for v, s in zip(exact, shift)]
-            yield pd.DataFrame({"id": b["id"], "size": [len(v) for v in exact], "shift": shift, "cells": cells, "exact": packed})
+        for size, rows in blocks_of(batches, CANDIDATES_IN_BLOCK):
+            whole = whole_vectors(rows, size)
+            largest = np.max(whole ^ (whole >> 63), axis=1, initial=0)
+            shift = np.array([max(0, int(x).bit_length() - CELL_BITS) for x in largest], dtype=np.int64)
+            cells = (whole >> shift[:, None]).astype(np.int8)
+            yield pd.DataFrame([(size, rows["id"].to_numpy().tobytes(), shift.tobytes(), cells.tobytes())])
+
+    return stored(exact.mapInPandas(pack, "size int, ids binary, shift binary, cells binary"), "vector_cells"), exact
 
-    return stored(kept.mapInPandas(pack, "id long, size int, shift int, cells binary, exact binary"), "vector_cells")
 
+def bounds(cells: np.ndarray, shift: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lower and upper bound of every vector's score (rows) for every query (columns)."""
+    step = np.exp2(shift.astype(np.float64))[:, None]
+    parts = queries.astype(np.float64).T
+    least = (cells * step) @ parts
+    rounding = 2.0**CELL_BITS * step * (len(parts) + 8) * 2.0**-51 * np.abs(parts).sum(0)
+    return least + (step - 1) * np.minimum(parts, 0).sum(0) - rounding, least + (step - 1) * np.maximum(parts, 0).sum(0) + rounding
 
-def unpacked(packed: Collection[bytes], n: int) -> np.ndarray:
-    """Exact vectors of n components as rows; each is packed in 4 or 8 bytes a component."""
-    return np.array([np.frombuffer(v, np.int64 if len(v) > 4 * n else np.int32) for v in packed], dtype=np.int64).reshape(len(packed), n)
 
+def near_cells(k: int):
+    """From pairs of blocks, the candidates that no k others of the task surely beat: query_id, id, low, high."""
 
-def products(exact: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Inner products with the query; an error if one does not fit 64 bits."""
-    if np.abs(exact.astype(np.float64)).max(initial=0) * np.abs(query.astype(np.float64)).sum() < 2.0**62:
-        return exact @ query
-    whole = [sum(a * b for a, b in zip(v, query.tolist())) for v in exact.tolist()]
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, reached = b"", np.empty(0)
+        for batch in batches:
+            for a, b in zip(batch["query"], batch["block"]):
+                if a["size"] != b["size"]:
+                    continue
+                query_ids, ids = np.frombuffer(a["ids"], np.int64), np.frombuffer(b["ids"], np.int64)
+                if a["ids"] != current:
+                    current, reached = a["ids"], np.full(len(query_ids), -np.inf)
+                cells = np.frombuffer(b["cells"], np.int8).reshape(len(ids), a["size"])
+                low, high = bounds(cells, np.frombuffer(b["shift"], np.int64), np.frombuffer(a["vectors"], np.int64).reshape(len(query_ids), a["size"]))
+                own = ids[:, None] == query_ids
+                low[own] = high[own] = -np.inf
+                if len(ids) >= k:
+                    reached = np.maximum(reached, np.partition(low, len(ids) - k, axis=0)[len(ids) - k])
+                row, query = np.nonzero((high >= reached) & ~own)
+                yield pd.DataFrame({"query_id": query_ids[query], "id": ids[row], "low": low[row, query], "high": high[row, query]})
+
+    return search
+
+
+def products(one: np.ndarray, other: np.ndarray) -> list[int]:
+    """Inner products of vectors row by row; an error if one does not fit 64 bits."""
+    if (np.abs(one.astype(np.float64)) * np.abs(other.astype(np.float64))).sum(1).max(initial=0) < 2.0**62:
+        return (one * other).sum(1).tolist()
+    whole = [sum(a * b for a, b in zip(v, w)) for v, w in zip(one.tolist(), other.tolist())]
     if any(not -(1 << 63) <= x < 1 << 63 for x in whole):
         raise OverflowError("The inner product of two vectors does not fit 64 bits; scale the vectors down.")
-    return np.array(whole, dtype=np.int64)
-
+    return whole
 
-def best_first(bound: np.ndarray, exact: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int, floor: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """Scores and places of the best k, reading exact vectors by falling bound until no other can be among them.
 
-    ``floor``: a score that k vectors seen earlier reach.
-    """
-    place = np.flatnonzero(bound >= floor) if floor is not None else np.arange(len(bound))
-    place = place[np.argsort(-bound[place])]
-    score = np.empty(0, dtype=np.int64)
-    while len(score) < len(place):
-        read = place[len(score) : max(2 * len(score), STEP)]
-        score = np.r_[score, products(exact[read], query)]
-        if len(score) < len(place) and len(score) >= k and np.partition(score, -k)[-k] > bound[place[len(score)]]:
-            break
-    top = np.lexsort((ids[place[: len(score)]], -score))[:k]
-    return score[top], place[top]
-
-
-def search_part(file: DataFrame, queries: pd.DataFrame, k: int) -> DataFrame:
-    """Each task's best k for every query: query_id, id, score."""
-    groups = {int(n): (own["id"].to_numpy(), unpacked(own["exact"], n)) for n, own in queries.groupby("size")}
+def exact_scores(pairs: DataFrame, exact: DataFrame) -> DataFrame:
+    """Read both exact vectors of every pair query_id, id and add their score."""
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for n, rows in batch.groupby("size"):
-                if n not in groups:
-                    continue
-                step = np.exp2(rows["shift"].to_numpy(dtype=np.float64))
-                ids, cells = rows["id"].to_numpy(), np.array([np.frombuffer(c, np.int8) for c in rows["cells"]]).reshape(len(rows), n)
-                exact = unpacked(rows["exact"], n)
-                low = cells.astype(np.float64) * step[:, None]
-                rounding = 32 * step * (n + 8) * 2.0**-51
-                for query_id, query in zip(*groups[n]):
-                    parts = query.astype(np.float64)
-                    bound = low @ parts + (step - 1) * parts[parts > 0].sum() + rounding * np.abs(parts).sum()
-                    bound[ids == query_id] = -np.inf
-                    score, found = best.get(query_id, (np.empty(0, np.int64), np.empty(0, np.int64)))
-                    new, place = best_first(bound, exact, ids, query, k + 1, int(score[-1]) if len(score) >= k else None)
-                    other = ids[place] != query_id
-                    score, found = np.r_[score, new[other]], np.r_[found, ids[place[other]]]
-                    top = np.lexsort((found, -score))[:k]
-                    best[query_id] = score[top], found[top]
-        for query_id, (score, found) in best.items():
-            yield pd.DataFrame({"query_id": query_id, "id": found, "score": score})
-
-    return file.mapInPandas(search, "query_id long, id long, score long")
-
-
-def nearest(file: DataFrame, is_query: Column, k: int) -> DataFrame:
-    """The k best vectors for every vector of the file that ``is_query`` chooses: query_id, rank, id, score."""
-    queries = file.where(is_query).select("id", "size", "exact")
-    parts = -(-queries.count() // QUERIES_AT_ONCE) or 1
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+            for size, rows in batch.groupby(batch["vector"].str.len()):
+                one, other = (whole_vectors(rows[["id", c]].rename(columns={c: "vector"}), int(size)) for c in ("vector", "query"))
+                yield pd.DataFrame({"query_id": rows["query_id"], "id": rows["id"], "score": products(one, other)})
+
+    queries = exact.select(F.col("id").alias("query_id"), F.col("vector").alias("query"))
+    both = pairs.select("query_id", "id").join(exact, "id").join(queries, "query_id")
+    return both.mapInPandas(score, "query_id long, id long, score long")
 
-    def best(part: int) -> DataFrame:
-        own = queries.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).toPandas()
-        ranked = search_part(file, own, k).withColumn("rank", F.row_number().over(order))
-        return stored(ranked.where(F.col("rank") <= k).select("query_id", "rank", "id", "score"), "neighbours")
 
-    return reduce(DataFrame.unionByName, map(best, range(parts)))
+def nearest(file: tuple[DataFrame, DataFrame], is_query: Column, k: int) -> DataFrame:
+    """The k best vectors for every vector of the file that ``is_query`` chooses: query_id, rank, id, score."""
+    cells, exact = file
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for size, rows in blocks_of(batches, QUERIES_IN_BLOCK):
+            yield pd.DataFrame([(size, rows["id"].to_numpy().tobytes(), whole_vectors(rows, size).tobytes())])
+
+    queries = stored(exact.where(is_query).mapInPandas(pack, "size int, ids binary, vectors binary"), "query_blocks")
+    found = stored(block_pairs(queries, cells).mapInPandas(near_cells(k), "query_id long, id long, low double, high double"), "near_cells")
+
+    place = lambda *order: F.row_number().over(Window.partitionBy("query_id").orderBy(*order))
+    surely = found.withColumn("place", place(F.desc("low"))).where(F.col("place") == k).select("query_id", F.col("low").alias("reached"))
+    left = found.join(surely, "query_id", "left").where("reached is null or high >= reached")
+    candidates = stored(left.select("query_id", "id", "high", place(F.desc("high"), "id").alias("place")), "candidates")
+
+    first = stored(exact_scores(candidates.where(F.col("place") <= k), exact), "first_scores")
+    beaten = first.groupBy("query_id").agg(F.min("score").alias("worst"))
+    # More than 2**53, a score rounds as a double; the bounds leave room for that.
+    more = candidates.where(F.col("place") > k).join(beaten, "query_id").where(F.col("high") >= F.col("worst").cast("double"))
+    ranked = first.unionByName(exact_scores(more, exact)).withColumn("rank", place(F.desc("score"), "id"))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,21 +23,26 @@ def test_equals_full_scan(spark):
     assert vs.nearest(vs.approximation_file(frame.limit(0)), F.lit(True), 5).count() == 0
 
 
-def test_reads_few_exact_vectors():
+def test_reads_few_exact_vectors(spark, monkeypatch):
+    """Wide components, of which the cells hold the upper bits only: exact vectors are read for few pairs."""
     rng = np.random.default_rng(3)
-    exact = np.r_[rng.integers(-10, 10, (4000, 8)), rng.integers(90, 99, (30, 8))]
-    query = exact[-1]
-    bound = ((exact >> 2) * 4) @ query + 3 * query.sum()
-    reads = []
+    rows = (rng.normal(size=(1500, 8)) * 5000).astype(int)
+    frame = spark.createDataFrame(list(enumerate(rows.tolist())), "id long, vector array<long>")
+    read, scores = [], vs.exact_scores
+    monkeypatch.setattr(vs, "exact_scores", lambda pairs, exact: read.append(pairs.count()) or scores(pairs, exact))
+    got = {(r.query_id, r["rank"]): r.score for r in vs.nearest(vs.approximation_file(frame), F.col("id") % 100 == 0, 10).collect()}
+    product = rows @ rows[::100].T
+    for n, q in enumerate(range(0, 1500, 100)):
+        assert [got[q, rank] for rank in range(1, 11)] == sorted(np.delete(product[:, n], q), reverse=True)[:10]
+    assert 150 <= sum(read) < 15 * 1499 / 20
 
-    class Counted(np.ndarray):
-        def __getitem__(self, at):
-            reads.append(len(at))
-            return super().__getitem__(at)
 
-    score, place = vs.best_first(bound.astype(float), exact.view(Counted), np.arange(len(exact)), query, 10, None)
-    assert sorted(np.asarray(score)) == sorted(np.sort(exact @ query)[-10:])
-    assert sum(reads) < 200
+def test_bounds_hold():
+    rng = np.random.default_rng(4)
+    rows, shift = rng.integers(-(1 << 40), 1 << 40, (200, 5)), np.full(200, 34)
+    low, high = vs.bounds((rows >> 34).astype(np.int8), shift, rows[:9] >> 20)
+    exact = rows.astype(object) @ (rows[:9] >> 20).astype(object).T
+    assert (low <= exact).all() and (exact <= high).all()
 
 
 def test_large_and_unusable_components(spark, tmp_path):
@@ -49,14 +54,3 @@ def test_large_and_unusable_components(spark, tmp_path):
         table(name, [(20, [size]), (1, [size])])
         with pytest.raises(Exception, match="does not fit 64 bits"):
             vs.embedding_neighbours(spark, f"{tmp_path}/{name}").collect()
-
-
-def test_each_part_is_written_before_the_next_is_collected(spark, monkeypatch):
-    file = vs.approximation_file(spark.createDataFrame([(i, [i, 1]) for i in range(40)], "id long, vector array<long>"))
-    steps, search, store = [], vs.search_part, vs.stored
-    monkeypatch.setattr(vs, "QUERIES_AT_ONCE", 15)
-    monkeypatch.setattr(vs, "search_part", lambda *a: steps.append("search") or search(*a))
-    monkeypatch.setattr(vs, "stored", lambda *a: steps.append("write") or store(*a))
-    found = vs.nearest(file, F.lit(True), 1).collect()
-    assert steps == ["search", "write"] * 3
-    assert {r.query_id: r.id for r in found} == {0: 1} | {i: 39 for i in range(1, 39)} | {39: 38}
