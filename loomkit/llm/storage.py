@@ -25,8 +25,8 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def bound_text_batches() -> None:
     """Hand texts to Python in small batches from now on in this session.
 
-    Spark bounds a batch by its rows only. At its default of 10,000 a batch of
-    long texts takes much memory twice, in the executor and in its Python worker.
+    Spark ends a batch at 10,000 rows or 64 MB. Python objects made of 10,000 texts
+    take several times their size, in every worker of an executor.
     """
     spark = SparkSession.active()
     if not 0 < int(spark.conf.get(BATCH_SETTING)) <= TEXTS_IN_A_BATCH:

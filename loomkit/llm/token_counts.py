@@ -8,27 +8,27 @@ sections' counts add up to the document's.
 
 Defined results for unusual input: a null or empty text is one section without
 tokens; empty sections are kept with 0 tokens; repeated rows are counted each;
-a run of white space too long for the splitter is encoded 8192 characters at a
-time.
+texts with a run of white space too long for the library's splitter get the same
+tokens from ``byte_pairs``.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomkit.llm.byte_pairs import Encoder
 from loomkit.llm.storage import bound_text_batches
 from loomkit.sources.tables import read_table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LONG_SPACE = re.compile(r"\s{8192}|(?:(?!\s{8192}).)+", re.DOTALL)
 SECTIONS = "array<struct<section:int,start:long,end:long,n_tokens:long>>"
 
 
@@ -54,12 +54,12 @@ def section_counts(text: str, starts: np.ndarray, lengths: np.ndarray) -> np.nda
     return np.diff(np.r_[0, edges, len(begins)])
 
 
-def encode(encoding, text: str) -> np.ndarray:
-    """Tokens of the text; the splitter's stack can't hold a huge run of white space, which is then cut."""
+def encode(encoding, text: str, own: Callable[[], Encoder]) -> np.ndarray:
+    """Tokens of the text; ``own`` encodes what the library's splitter has no room for on its stack."""
     try:
         return encoding.encode_to_numpy(text, disallowed_special=())
     except ValueError:
-        return np.concatenate([encoding.encode_to_numpy(part, disallowed_special=()) for part in LONG_SPACE.findall(text)])
+        return own().encode(text)
 
 
 def tokens_by_section(text: Column, ranks: dict[bytes, int], starts: Callable[[str], np.ndarray] = line_starts) -> Column:
@@ -69,6 +69,7 @@ def tokens_by_section(text: Column, ranks: dict[bytes, int], starts: Callable[[s
         import tiktoken
 
         encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        own = cache(lambda: Encoder(ranks))
         size = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, rank in ranks.items():
             size[rank] = len(token)
@@ -77,7 +78,7 @@ def tokens_by_section(text: Column, ranks: dict[bytes, int], starts: Callable[[s
             if not text:
                 return [(0, 0, 0, 0)]
             begin = starts(text)
-            n = section_counts(text, begin, size[encode(encoding, text)])
+            n = section_counts(text, begin, size[encode(encoding, text, own)])
             return list(zip(range(len(begin)), begin.tolist(), [*begin[1:].tolist(), len(text)], n.tolist()))
 
         for texts in batches:

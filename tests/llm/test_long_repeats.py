@@ -1,5 +1,6 @@
 """Removal of long repeats against a plain scan of all strings."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -86,3 +87,12 @@ def test_odd_rows(spark):
     assert first[0] == first[1] and sorted([bool(first[0]), bool(first[2])]) == [False, True]
     assert found[3:] == [(3, len(text)), (4, 0)]
     assert lr.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_registered_columns(spark, tmp_path):
+    rows = corpus()
+    spark.createDataFrame([(i, t, 3) for i, t in rows], "doc_id long, text string, n_removed int").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: tuple(r)[1:] for r in lr.document_remainders(spark, str(tmp_path)).collect()}
+    for i, (kept, runs) in plain_cut(rows).items():
+        n = len((dict(rows)[i] or "").encode())
+        assert got[i] == (n, n - len(kept), runs, hashlib.sha256(kept).hexdigest())

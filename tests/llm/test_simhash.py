@@ -93,3 +93,14 @@ def test_documents_with_odd_rows(spark):
         (0, 3), (1, 1), (3, 3), (3, 3), (7, 3), (8, 8), (9, 8)]
     assert {r.component_id for r in found if (r.doc_id or 0) >= 100} == {100}
     assert simhash.near_duplicates(docs.limit(0), "doc_id", "text").count() == 0
+
+
+def test_registered_columns(spark, tmp_path):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices("abcdefghijkl", k=rng.randint(0, 60))) for _ in range(60)]
+    texts += [texts[5] + " z", texts[5], None, "", "One two"] + [" ".join(["same", "words"] * 40)] * 3
+    spark.createDataFrame([(i + 10, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, fp int").write.parquet(f"{tmp_path}/documents.parquet")
+    prints = [(i + 10, plain_print(t)) for i, t in enumerate(texts)]
+    groups = plain_groups(prints)
+    got = {tuple(r) for r in simhash.document_groups(spark, str(tmp_path)).collect()}
+    assert got == {(i, f"{p:016x}", groups[i]) for i, p in prints}

@@ -2,11 +2,11 @@
 
 import os
 
-import numpy as np
 import tiktoken
 from pyspark.sql import functions as F
 
 from loomkit.llm import token_counts as tc
+from loomkit.llm.byte_pairs import Encoder
 
 
 def test_each_token_counts_where_it_begins(spark):
@@ -31,9 +31,20 @@ def test_each_token_counts_where_it_begins(spark):
 
 
 def test_huge_white_space():
+    """The whole run is one piece: pairs of spaces, of which the last belongs to the next word."""
     ranks = {bytes([i]): i for i in range(256)} | {b"  ": 256}
     encoding = tiktoken.Encoding("small", pat_str=tc.PATTERN, mergeable_ranks=ranks, special_tokens={})
-    text = "a" + " " * 1_500_000 + "b"
-    tokens = tc.encode(encoding, text)
-    assert encoding.decode(tokens.tolist()) == text
-    assert np.isin(tokens, list(ranks.values())).all()
+    for n in (10, 1_500_000):
+        tokens = tc.encode(encoding, "a" + " " * n + "b", lambda: Encoder(ranks))
+        assert tokens.tolist() == [97] + [256] * (n // 2 - 1) + [32, 32, 98]
+
+
+def test_registered_counts(spark, tmp_path):
+    ranks = tc.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoding = tiktoken.Encoding("plain", pat_str=tc.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = {1: "First line\nand a second one.\n", 2: None, 3: "é"}
+    spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id long, text string, start int").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = [tuple(r) for r in tc.document_tokens(spark, str(tmp_path)).orderBy("doc_id", "section").collect()]
+    assert [r[:4] for r in rows] == [(1, 0, 0, 11), (1, 1, 11, 29), (2, 0, 0, 0), (3, 0, 0, 1)]
+    for i, text in texts.items():
+        assert sum(r[4] for r in rows if r[0] == i) == len(encoding.encode_ordinary(text or ""))

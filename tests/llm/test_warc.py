@@ -31,3 +31,15 @@ def test_round_trip(spark):
     files = list(Path(folder.removeprefix("file:")).glob("*.warc.gz"))
     assert sum(gzip.decompress(f.read_bytes()).count(b"\r\nWARC-Record-ID: ") for f in files) == len(rows)
     assert warc.read_records(warc.write_archives(warc.with_revisits(pages.limit(0)), folder), folder).count() == 0
+
+
+def test_registered_columns(spark, tmp_path):
+    big, other = "é" * 500, "<p>" + "z" * 997
+    html = {3: big, 9: big, 12: big, 4: "short", 5: "short", 6: None, 7: other, 8: "x" * 999, 10: "x" * 999}
+    spark.createDataFrame([(i, f"http://a/{i}", h, 1) for i, h in html.items()], "page_id long, url string, html string, digest int").write.parquet(f"{tmp_path}/pages.parquet")
+    want = set()
+    for i, h in html.items():
+        data = (h or "").encode()
+        response = max(j for j, x in html.items() if x == h) if len(data) >= 1000 else i
+        want.add((i, len(data), hashlib.sha1(data).hexdigest(), "response" if response == i else "revisit", None if response == i else response))
+    assert {tuple(r)[:5] for r in warc.page_archive(spark, str(tmp_path)).collect()} == want
