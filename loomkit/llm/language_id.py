@@ -191,7 +191,8 @@ def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts: dict[str, Counter] = defaultdict(Counter)
 
     def gathered() -> pd.DataFrame:
-        parts = [(lang, word[i : i + FITTED], n) for lang, c in counts.items() for word, n in ((letters(w), n) for w, n in c.items()) for i in range(0, len(word), FITTED)]
+        words = ((lang, letters(run), n) for lang, c in counts.items() for run, n in c.items())
+        parts = [(lang, word[i : i + FITTED], n) for lang, word, n in words for i in range(0, len(word), FITTED)]
         return pd.DataFrame(parts, columns=["lang", "word", "n"])
 
     for batch in batches:

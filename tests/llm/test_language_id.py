@@ -75,7 +75,7 @@ def test_long_unspaced_words_are_summed_whole():
     assert np.allclose(li.word_scores([word], model(pieces, columns))[0], want)
 
 
-def test_registered_predictions_never_learn_from_held_out_documents(spark, tmp_path):
+def test_stored_table_predictions_never_learn_from_held_out_documents(spark, tmp_path):
     """Every held-out document carries a wrong label; predictions must still follow the others."""
     rng = random.Random(2)
     word = {"x": lambda: "".join(rng.choices(["the", "ing", "re"], k=2)), "y": lambda: "".join(rng.choices(["eau", "ion", "té"], k=2))}

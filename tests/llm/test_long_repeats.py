@@ -89,7 +89,7 @@ def test_odd_rows(spark):
     assert lr.without_repeats(docs.limit(0)).count() == 0
 
 
-def test_registered_columns(spark, tmp_path):
+def test_stored_table_columns(spark, tmp_path):
     rows = corpus()
     spark.createDataFrame([(i, t, 3) for i, t in rows], "doc_id long, text string, n_removed int").write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: tuple(r)[1:] for r in lr.document_remainders(spark, str(tmp_path)).collect()}

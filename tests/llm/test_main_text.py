@@ -68,7 +68,7 @@ def test_only_block_level_tags_part_the_text():
     assert texts("<my-card><p>one</my-card>two<p>three") == ["onetwo", "three"]
 
 
-def test_registered_texts(spark, tmp_path):
+def test_stored_table_texts(spark, tmp_path):
     page = "<body><nav><a href=/>Home</a></nav><article><h1>Über A</h1><p>First line of the text, long enough to read.</p></article><footer>&copy; me</footer>"
     spark.createDataFrame([(1, "u", page, 5), (2, None, None, 5)], "page_id long, url string, html string, n_chars int").write.parquet(f"{tmp_path}/pages.parquet")
     text = "Über A First line of the text, long enough to read."

@@ -75,7 +75,7 @@ def test_many_sources(spark):
     assert taken[0] == 3000 and 15_000 <= taken[1] <= 18_000
 
 
-def test_registered_columns(spark, tmp_path):
+def test_stored_table_columns(spark, tmp_path):
     rows = [(i, " ".join("w" * (i % 3 + 1) for _ in range(i % 40)), "abc"[i % 3]) for i in range(120)] + [(500, None, None), (501, "x\ty", None)]
     spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, source string, target int").write.parquet(f"{tmp_path}/documents.parquet")
     size = {i: len(WORDS.findall(t or "")) for i, t, _ in rows}

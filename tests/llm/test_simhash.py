@@ -95,7 +95,7 @@ def test_documents_with_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0), "doc_id", "text").count() == 0
 
 
-def test_registered_columns(spark, tmp_path):
+def test_stored_table_columns(spark, tmp_path):
     rng = random.Random(6)
     texts = [" ".join(rng.choices("abcdefghijkl", k=rng.randint(0, 60))) for _ in range(60)]
     texts += [texts[5] + " z", texts[5], None, "", "One two"] + [" ".join(["same", "words"] * 40)] * 3

@@ -39,7 +39,7 @@ def test_huge_white_space():
         assert tokens.tolist() == [97] + [256] * (n // 2 - 1) + [32, 32, 98]
 
 
-def test_registered_counts(spark, tmp_path):
+def test_stored_table_counts(spark, tmp_path):
     ranks = tc.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     encoding = tiktoken.Encoding("plain", pat_str=tc.PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = {1: "First line\nand a second one.\n", 2: None, 3: "é"}

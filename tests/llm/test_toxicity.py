@@ -58,7 +58,7 @@ def test_later_links_learn_from_predictions_for_unseen_texts(spark, monkeypatch)
     assert calls[-1][2].tolist() == [t for *_, t in rows]
 
 
-def test_registered_columns(spark, tmp_path):
+def test_stored_table_columns(spark, tmp_path):
     rng = random.Random(3)
     rows = [(i, " ".join(rng.choices(["ab", "cd", "ef", "gh"], k=30) + ["badword"] * (i % 4 == 0)), 5) for i in range(400)]
     spark.createDataFrame([*rows, (900, None, 5)], "doc_id long, text string, toxic int").write.parquet(f"{tmp_path}/documents.parquet")

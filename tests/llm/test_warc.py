@@ -33,7 +33,7 @@ def test_round_trip(spark):
     assert warc.read_records(warc.write_archives(warc.with_revisits(pages.limit(0)), folder), folder).count() == 0
 
 
-def test_registered_columns(spark, tmp_path):
+def test_stored_table_columns(spark, tmp_path):
     big, other = "é" * 500, "<p>" + "z" * 997
     html = {3: big, 9: big, 12: big, 4: "short", 5: "short", 6: None, 7: other, 8: "x" * 999, 10: "x" * 999}
     spark.createDataFrame([(i, f"http://a/{i}", h, 1) for i, h in html.items()], "page_id long, url string, html string, digest int").write.parquet(f"{tmp_path}/pages.parquet")
