@@ -114,8 +114,10 @@ def optimality(model: PipelineModel, labeled: DataFrame) -> tuple[float, float]:
     scored = model.transform(with_text(labeled).select("id", "text", F.col("label").cast("double")))
     rows = scored.select("features", "label", vector_to_array("rawPrediction")[1].alias("margin")).persist()
     try:
-        loss = lambda shift: F.avg(F.log1p(F.exp(-F.abs(F.col("margin") + shift))) + F.greatest(F.col("margin") + shift, F.lit(0.0)) - F.col("label") * (F.col("margin") + shift))
-        p = lambda shift: 1 / (1 + F.exp(-(F.col("margin") + shift)))
+        moved = lambda shift: F.col("margin") + shift
+        p = lambda shift: 1 / (1 + F.exp(-moved(shift)))
+        # log(1 + exp(m)) without overflow, less m for texts of class 1
+        loss = lambda shift: F.avg(F.log1p(F.exp(-F.abs(moved(shift)))) + F.greatest(moved(shift), F.lit(0.0)) - F.col("label") * moved(shift))
         shift = 0.0
         for _ in range(5):
             slope, bend = rows.agg(F.avg(p(shift) - F.col("label")), F.avg(p(shift) * (1 - p(shift)))).first()

@@ -48,10 +48,22 @@ def test_scan_libsvm_matches_plain_parser(spark, data_dir, folder):
 
 
 def test_libsvm_lines_of_any_length(spark):
-    lines = [" ".join(["1", *(f"{i}:0.5" for i in range(1, 100_001))]), " ".join(["1", *["1:0.5"] * 100_000]), "2 " + "x" * 100_000, " 3\t01:1 10:-2.5  ", "", "  ", "4", "5 99999999999:1", "6 1:1 ", "7 1:1 :2", "8 2:1 2:1", "+9.5 +1:1"]
-    rows = spark.createDataFrame([(v,) for v in lines], "value string")
-    got = [(r["reason"], r["label"]) for r in libsvm.parse_libsvm(rows).collect()]
-    assert got == [("index", None), ("order", None), ("format", None), (None, 3.0), ("format", None), ("format", None), (None, 4.0), ("index", None), (None, 6.0), ("format", None), ("order", None), ("format", None)]
+    cases = [
+        (" ".join(["1", *(f"{i}:0.5" for i in range(1, 100_001))]), "index", None),
+        (" ".join(["1", *["1:0.5"] * 100_000]), "order", None),
+        ("2 " + "x" * 100_000, "format", None),
+        (" 3\t01:1 10:-2.5  ", None, 3.0),
+        ("", "format", None),
+        ("  ", "format", None),
+        ("4", None, 4.0),
+        ("5 99999999999:1", "index", None),
+        ("6 1:1 ", None, 6.0),
+        ("7 1:1 :2", "format", None),
+        ("8 2:1 2:1", "order", None),
+        ("+9.5 +1:1", "format", None),
+    ]
+    rows = spark.createDataFrame([(line,) for line, _, _ in cases], "value string")
+    assert [(r["reason"], r["label"]) for r in libsvm.parse_libsvm(rows).collect()] == [c[1:] for c in cases]
 
 
 def _points(data_dir: str, folder: str) -> pd.DataFrame:
