@@ -15,10 +15,14 @@ compared on the input as it is and never across documents.
    is expanded breadth first: extending the common prefixes of length l
    backwards by a byte gives those of length l + 1, up to the wanted length.
    Suffixes that are still together then start with equal strings.
+4. An anchor with too many different surroundings for one text is crowded, such
+   as the edge of a licence header that many documents carry. Its strings are
+   filed one by one under their own hashes, so they spread over all tasks, and
+   are compared as in step 2.
 
-Only stretches of step 3 travel as text. Stretches that repeat inside a task are
-settled there, so a passage that a third of all documents share sends one row
-from each task to where its anchor is compared.
+Only stretches of steps 3 and 4 travel as text. Stretches and strings that repeat
+inside a task are settled there, so a passage that a third of all documents share
+sends one row from each task to where its anchor is compared.
 
 Defined results for unusual input: null texts are empty; a null id counts as the
 largest; rows that repeat both id and text are one document, each with the same
@@ -28,9 +32,11 @@ result; rows with the same id and another text are separate documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +49,7 @@ GRAMS = LENGTH - GRAM + 1
 PART = 1 << 19
 STRETCHES_AT_ONCE = 1 << 18
 TEXT_AT_ONCE = 1 << 18
+CROWDED = TEXT_AT_ONCE // (LENGTH + GRAMS)  # so many stretches fit one text, whatever their lengths
 BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 BASE = 0x9E3779B97F4A7C15
 FACTOR = np.array([0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
@@ -96,24 +103,24 @@ class Stretches:
         return gram[at], mixed(content ^ (shape + np.uint64(1)) * FACTOR[1]), begin, end - begin
 
 
+def settled(held: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    """Rows key, anchor, content, doc, place from arrays of the last four; later ones of equal content are known repeats."""
+    anchor, content, doc, place = (np.concatenate(x) for x in zip(*held))
+    order = np.lexsort((place, doc, content, anchor))
+    anchor, content, doc, place = anchor[order], content[order], doc[order], place[order]
+    seen = np.r_[False, (anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1])]
+    same_text = np.r_[False, (doc[1:] == doc[:-1]) & (place[1:] == place[:-1])]
+    seen &= ~same_text
+    key = np.where(seen, mixed(place ^ doc.astype(np.uint64)), anchor)
+    anchor, content = np.where(seen, 0, anchor), np.where(seen, 0, content)
+    columns = {"key": key, "anchor": anchor, "content": content, "place": place}
+    return pd.DataFrame({k: v.view(np.int64) for k, v in columns.items()} | {"doc": doc})[["key", "anchor", "content", "doc", "place"]]
+
+
 def find_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows key, anchor, content, doc, place. A stretch seen earlier in the task has anchor and content 0, and any key."""
     finder = Stretches()
     held: list[tuple[np.ndarray, ...]] = []
-
-    def settled() -> pd.DataFrame:
-        anchor, content, doc, place = (np.concatenate(x) for x in zip(*held))
-        held.clear()
-        order = np.lexsort((place, doc, content, anchor))
-        anchor, content, doc, place = anchor[order], content[order], doc[order], place[order]
-        seen = np.r_[False, (anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1])]
-        same_text = np.r_[False, (doc[1:] == doc[:-1]) & (place[1:] == place[:-1])]
-        seen &= ~same_text
-        key = np.where(seen, mixed(place ^ doc.astype(np.uint64)), anchor)
-        anchor, content = np.where(seen, 0, anchor), np.where(seen, 0, content)
-        columns = {"key": key, "anchor": anchor, "content": content, "place": place}
-        return pd.DataFrame({k: v.view(np.int64) for k, v in columns.items()} | {"doc": doc})[["key", "anchor", "content", "doc", "place"]]
-
     for batch in batches:
         for doc, variant, data in zip(batch["doc"], batch["variant"], batch["data"]):
             data = np.frombuffer(data, dtype=np.uint8)
@@ -122,20 +129,21 @@ def find_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 place = variant << OFFSET_BITS + COUNT_BITS | (begin + offset) << COUNT_BITS | count
                 held.append((anchor | np.uint64(1), content, np.full(len(begin), doc), place.astype(np.uint64)))
             if sum(len(x[0]) for x in held) > STRETCHES_AT_ONCE:
-                yield settled()
+                yield settled(held)
+                held.clear()
     if held:
-        yield settled()
+        yield settled(held)
 
 
 def compare_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """From rows sorted by anchor, content and position: repeats (anchor 0) and the first stretches of split anchors.
 
-    Whether an anchor is split shows at the next kind of stretch, so the last
-    first stretch waits for it; nothing else is kept between batches.
+    Whether an anchor is split or crowded shows at its further kinds of stretches,
+    so the first stretches of the last anchor wait for them, at most ``CROWDED``.
     """
     columns = ["anchor", "doc", "place"]
     last = pd.DataFrame({"anchor": [0], "content": [0], "doc": [-1], "place": [-1]})
-    waiting, split = last[columns].iloc[:0], False
+    waiting, busy = last[columns].iloc[:0], 0
     for batch in batches:
         rows = pd.concat([last, batch[["anchor", "content", "doc", "place"]]], ignore_index=True)
         last = rows.iloc[-1:]
@@ -145,17 +153,57 @@ def compare_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         same = np.r_[True, (value["doc"][1:] == value["doc"][:-1]) & (value["place"][1:] == value["place"][:-1])]
         known = value["anchor"] == 0
         repeat = (known | ~new_kind & ~same) & (np.arange(len(rows)) > 0)
-        yield rows.loc[repeat, columns].assign(anchor=0)
+        yield rows.loc[repeat, columns].assign(anchor=0, crowded=False)
         first = new_kind & ~known & (np.arange(len(rows)) > 0)
         kinds = pd.concat([waiting, rows.loc[first, columns]], ignore_index=True)
         if len(kinds):
-            anchor = kinds["anchor"].to_numpy()
-            tied = anchor[1:] == anchor[:-1]
-            several = np.r_[split, tied] | np.r_[tied, False]
-            yield kinds[:-1][several[:-1]]
-            waiting, split = kinds.iloc[-1:], bool(np.r_[split, tied][-1])
-    if split:
-        yield waiting
+            anchor = kinds["anchor"]
+            number = anchor.groupby(anchor).transform("size")
+            crowded = (number > CROWDED) | (anchor == busy)
+            undecided = (anchor == anchor.iloc[-1]) & ~crowded
+            yield kinds.assign(crowded=crowded)[crowded | (number > 1) & ~undecided]
+            waiting, busy = kinds[undecided], anchor.iloc[-1] if crowded.iloc[-1] else 0
+    if len(waiting) > 1:
+        yield waiting.assign(crowded=False)
+
+
+def part_crowded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The strings of crowded anchors one by one, without text, under their hashes; other stretches under their anchor."""
+    held: list[tuple[np.ndarray, ...]] = []
+    for batch in batches:
+        crowded = batch["crowded"].to_numpy()
+        others = batch[~crowded].drop(columns="crowded")
+        yield others.assign(key=others["anchor"], content=0)
+        if crowded.any():
+            rows = batch[crowded]
+            count = rows["data"].str.len().to_numpy() - LENGTH + 1
+            digests = b"".join(xxhash.xxh3_128_digest(d[i : i + LENGTH]) for d, n in zip(rows["data"], count) for i in range(n))
+            anchor, content = np.frombuffer(digests, dtype=np.uint64).reshape(-1, 2).T
+            within = np.arange(len(anchor)) - np.repeat(np.cumsum(count) - count, count)
+            place = np.repeat(rows["place"].to_numpy() >> COUNT_BITS, count) + within << COUNT_BITS | 1
+            held.append((anchor | np.uint64(1), content, np.repeat(rows["doc"].to_numpy(), count), place.astype(np.uint64)))
+            if sum(len(x[0]) for x in held) > STRETCHES_AT_ONCE:
+                yield settled(held).assign(data=None)
+                held.clear()
+    if held:
+        yield settled(held).assign(data=None)
+
+
+def compare_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """From single strings and then stretches with text, each sorted: those that start earlier elsewhere, as rows doc, place."""
+    batches, stretches = iter(batches), []
+
+    def strings() -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            single = batch["data"].isna()
+            yield batch[single]
+            if not single.all():
+                stretches.append(batch[~single])
+                return
+
+    for found in compare_stretches(strings()):
+        yield found.loc[found["anchor"] == 0, ["doc", "place"]]
+    yield from compare_texts(chain(stretches, batches))
 
 
 def suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -266,18 +314,20 @@ def repeated_places(texts: DataFrame) -> DataFrame:
     bound_text_batches()
     found = texts.mapInPandas(find_stretches, "key long, anchor long, content long, doc long, place long")
     dealt = found.repartition("key").sortWithinPartitions("anchor", "content", "doc", "place")
-    compared = stored(dealt.mapInPandas(compare_stretches, "anchor long, doc long, place long"), "long_repeats")
+    compared = stored(dealt.mapInPandas(compare_stretches, "anchor long, doc long, place long, crowded boolean"), "long_repeats")
 
     offset = F.shiftright("place", COUNT_BITS).bitwiseAND((1 << OFFSET_BITS) - 1)
     variant = F.shiftright("place", COUNT_BITS + OFFSET_BITS).alias("variant")
-    wanted = compared.where("anchor <> 0").select("doc", variant, F.struct("anchor", "place", offset.alias("offset")).alias("part"))
+    wanted = compared.where("anchor <> 0").select("doc", variant, F.struct("anchor", "place", "crowded", offset.alias("offset")).alias("part"))
     wanted = wanted.groupBy("doc", "variant").agg(F.collect_list("part").alias("parts"))
     whole = wanted.join(texts, ["doc", "variant"])
     parts = whole.select("doc", "data", F.explode("parts").alias("part"))
     size = F.col("part.place").bitwiseAND((1 << COUNT_BITS) - 1) + LENGTH - 1
     data = F.substring("data", F.col("part.offset").cast("int") + 1, size.cast("int")).alias("data")
-    parts = parts.select("part.anchor", "doc", "part.place", data)
-    edges = parts.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare_texts, "doc long, place long")
+    parts = parts.select("part.anchor", "doc", "part.place", "part.crowded", data)
+    parts = parts.mapInPandas(part_crowded, "key long, anchor long, content long, doc long, place long, data binary")
+    dealt = parts.repartition("key").sortWithinPartitions(F.isnotnull("data"), "anchor", "content", "doc", "place")
+    edges = dealt.mapInPandas(compare_parts, "doc long, place long")
     places = compared.where("anchor = 0").select("doc", "place").unionByName(edges)
     return places.select("doc", variant.alias("variant"), "place")
 

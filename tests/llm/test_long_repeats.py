@@ -48,21 +48,37 @@ def test_equals_plain_scan(spark):
     assert found == plain_cut(rows)
 
 
+def test_passage_with_different_text_around_it_in_most_documents(spark):
+    """More different surroundings than one text holds, at both edges of the passage and inside it."""
+    rng = random.Random(5)
+    passage = "".join(rng.choices("abcdefgh ", k=170))
+    own = lambda: "".join(rng.choices("abcdefgh ", k=rng.randint(0, 90)))
+    rows = [(i, own() + passage[: rng.choice([120, 150, 170])] + own()) for i in range(lr.CROWDED * 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = {r.doc.doc_id: (bytes(r.kept), r.n_spans) for r in lr.without_repeats(docs).collect()}
+    assert found == plain_cut(rows)
+
+
 def test_small_batches_and_parts(monkeypatch):
     """The same steps with limits so small that every text, anchor and group is split."""
     monkeypatch.setattr(lr, "PART", 300)
     monkeypatch.setattr(lr, "TEXT_AT_ONCE", 2000)
     monkeypatch.setattr(lr, "STRETCHES_AT_ONCE", 50)
+    monkeypatch.setattr(lr, "CROWDED", 4)
     rows = corpus()
     data = {doc: (text or "").encode() for doc, text in rows}
     in_batches = lambda f: [f.iloc[i : i + 7] for i in range(0, len(f), 7)]
     texts = pd.DataFrame({"doc": list(data), "variant": 0, "data": list(data.values())})
     found = pd.concat(lr.find_stretches(in_batches(texts))).sort_values(["anchor", "content", "doc", "place"])
     compared = pd.concat(lr.compare_stretches(in_batches(found)))
-    edges = compared[compared.anchor != 0].sort_values("anchor", ignore_index=True)
+    edges = compared[compared.anchor != 0].reset_index(drop=True)
+    assert edges.crowded.any() and not edges.crowded.all()
+    assert edges[~edges.crowded].anchor.value_counts().between(2, 4).all()
     first, count = edges.place // 2**lr.COUNT_BITS, edges.place % 2**lr.COUNT_BITS
     edges["data"] = [data[d][a : a + n + lr.LENGTH - 1] for d, a, n in zip(edges.doc, first, count)]
-    places = pd.concat([compared[compared.anchor == 0], *lr.compare_texts(in_batches(edges))]).groupby("doc").place
+    parts = pd.concat(lr.part_crowded(in_batches(edges)))
+    parts = parts.assign(text=parts.data.notna()).sort_values(["text", "anchor", "content", "doc", "place"])
+    places = pd.concat([compared[compared.anchor == 0], *lr.compare_parts(in_batches(parts))]).groupby("doc").place
     places = {doc: own.to_numpy() for doc, own in places}
     left = {d: lr.cut_out(t, places.get(d, np.empty(0, dtype=np.int64))) for d, t in data.items()}
     assert {d: (kept, runs) for d, (_, runs, kept) in left.items()} == plain_cut(rows)
