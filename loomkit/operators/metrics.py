@@ -38,6 +38,24 @@ def regression_metrics(pairs: DataFrame, actual: str = "rating", predicted: str
     )
 
 
+def segment_errors(pairs: DataFrame, profiles: DataFrame, dimensions: Iterable[str]) -> DataFrame:
+    """Errors of predicted ratings by each of the profiles' ``dimensions``, and over all pairs.
+
+    Columns dimension, value (null for users without a profile), n_pairs, mae, rmse and
+    bias. Errors are summed per user before the profiles are joined, so a user with very
+    many ratings is one row there.
+    """
+    error = F.col("prediction") - F.col("rating")
+    sums = {"n": F.count(F.lit(1)), "away": F.sum(F.abs(error)), "squares": F.sum(error * error), "total": F.sum(error)}
+    users = pairs.groupBy("user_id").agg(*[c.alias(name) for name, c in sums.items()]).join(profiles, "user_id", "left")
+    segments = [F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dimensions]
+    segments.append(F.struct(F.lit("all").alias("dimension"), F.lit("all").alias("value")))
+    n = F.sum("n")
+    return users.select(*sums, F.inline(F.array(*segments))).groupBy("dimension", "value").agg(
+        n.alias("n_pairs"), (F.sum("away") / n).alias("mae"), F.sqrt(F.sum("squares") / n).alias("rmse"), (F.sum("total") / n).alias("bias")
+    )
+
+
 def auc_value(scored: DataFrame, score: str = "score", label: str = "label") -> float | None:
     """Unbinned area under the ROC curve, or None without both classes.
 

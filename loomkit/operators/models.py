@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,6 +104,33 @@ def linear_summary(spark: SparkSession, model: LinearRegressionModel) -> DataFra
     )
 
 
+# Smallest eigenvalue of the features' correlations below which they count as dependent on each other.
+DEPENDENT_BELOW = 1e-10
+
+
+def coefficient_tests(rows: DataFrame, width: int) -> DataFrame:
+    """Least squares without penalty: feature (1 to ``width``, 0 for the intercept), coefficient, std_error, t_value, p_value.
+
+    Fails where the coefficients are not determined: with too few rows, or with a
+    feature that is constant or a linear combination of others. Only sums of products
+    of features reach Spark's driver.
+    """
+    n, vectors = rows.count(), as_vectors(rows)
+    if n < width + 2:
+        raise ValueError(f"{n} rows are too few to test {width} coefficients and an intercept")
+    correlations = Correlation.corr(vectors, "features").first()[0].toArray()
+    if not np.isfinite(correlations).all() or np.linalg.eigvalsh(correlations)[0] < DEPENDENT_BELOW:
+        raise ValueError("X'X has no inverse: a feature is constant or a linear combination of others")
+    model = elastic_net(0.0, 0.0).fit(vectors)
+    found = model.summary
+    tested = zip(
+        [*range(1, width + 1), 0], [*model.coefficients.toArray().tolist(), model.intercept],
+        found.coefficientStandardErrors, found.tValues, found.pValues,
+    )
+    schema = "feature int, coefficient double, std_error double, t_value double, p_value double"
+    return rows.sparkSession.createDataFrame([(i, *map(float, values)) for i, *values in tested], schema)
+
+
 def linear_score(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
     """Label, features (as an array) and the model's prediction for each row."""
     return model.transform(as_vectors(rows)).select(

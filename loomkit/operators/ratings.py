@@ -85,6 +85,37 @@ def distinct_counts(ratings: DataFrame) -> DataFrame:
     )
 
 
+# Columns of the mergeable summaries that id_bitmaps makes.
+BITMAP_SCHEMA = "kind string, bucket bigint, bits binary, n bigint"
+
+
+def id_bitmaps(ratings: DataFrame) -> DataFrame:
+    """A batch's user and movie ids as bitmaps of 32,768 ids each, with the number of ratings behind them.
+
+    Ids are 32-bit integers, so there are at most 131,072 bitmaps of 4 KB of either
+    kind, however many ratings there are; each task sends one row per bitmap it touches.
+    """
+    ids = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id")) for kind in ("user", "movie")])
+    return ratings.select(F.inline(ids)).groupBy("kind", F.expr("bitmap_bucket_number(id)").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("bits"), F.count(F.lit(1)).alias("n")
+    )
+
+
+def bitmap_merge() -> list:
+    """Aggregates that merge stored bitmaps with those of a new batch."""
+    return [F.bitmap_or_agg("bits").alias("bits"), F.sum("n").alias("n")]
+
+
+def counts_from_bitmaps(merged: DataFrame) -> DataFrame:
+    """The columns of :func:`distinct_counts` from merged bitmaps."""
+    is_user = F.col("kind") == "user"
+    total = lambda condition, value: F.coalesce(F.sum(F.when(condition, value)), F.lit(0)).cast("bigint")
+    ids = F.bitmap_count("bits")
+    return merged.agg(
+        total(is_user, F.col("n")).alias("n_ratings"), total(~is_user, ids).alias("n_movies"), total(is_user, ids).alias("n_users")
+    )
+
+
 def approx_distinct_counts(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Total ratings and HyperLogLog++ estimates of distinct movies and users.
 

@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions.words import classifier_tokens
@@ -101,6 +101,23 @@ def score_texts(model: PipelineModel, texts: DataFrame) -> DataFrame:
     return scored.select("id", "text", vector_to_array("probability")[1].alias("p1"), "prediction")
 
 
+def prediction_reasons(texts: DataFrame, weights: DataFrame, num_features: int = 1000) -> DataFrame:
+    """How far each distinct token of a text moved its margin: id, token, n, contribution, margin, p1.
+
+    ``weights`` is a table as made by :func:`classifier_weights`. Tokens that share a
+    bucket share its weight. The contributions and the intercept add up to the margin.
+    """
+    counted = tokenize(texts).groupBy("id", "token").agg(F.count(F.lit(1)).alias("n"))
+    hashed = sparse_entries(hashing(num_features).transform(counted.withColumn("words", F.array("token"))))
+    intercept = weights.where("bucket = -1").select(F.col("weight").alias("intercept"))
+    known = weights.where("bucket >= 0").crossJoin(intercept)  # one row of intercept beside each bucket's weight
+    joined = hashed.withColumn("bucket", F.col("_e.i")).join(F.broadcast(known), "bucket")  # one row per bucket
+    contribution = F.col("n") * F.col("weight")
+    margin = F.col("intercept") + F.sum(contribution).over(Window.partitionBy("id"))
+    told = joined.select("id", "token", "n", contribution.alias("contribution"), margin.alias("margin"))
+    return told.withColumn("p1", 1 / (1 + F.exp(-F.col("margin"))))
+
+
 def optimality(model: PipelineModel, labeled: DataFrame) -> tuple[float, float]:
     """The fitted objective (mean log-loss plus penalty) on ``labeled``, and how far it is above its minimum at most.
 

@@ -136,6 +136,11 @@ def linear_score(spark: SparkSession, base: str) -> DataFrame:
     return ml_ops.linear_score(model, rows)
 
 
+def linear_coefficient_tests(spark: SparkSession, base: str) -> DataFrame:
+    """Which features matter: least-squares coefficients with standard errors, t and p values."""
+    return ml_ops.coefficient_tests(scan_libsvm(spark, base), LIBSVM_WIDTH)
+
+
 def linear_grid(estimator):
     """Elastic-net mix {0, 0.5, 1} x regulariser {0.1, 0.01} x intercept {true, false}."""
     return tuning.grid(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators import current
+from loomkit.operators import ratings as rating_ops
 from loomkit.operators.splits import assign_parts, split_by_time
 from loomkit.operators.words import word_count as count_words
 from loomkit.plans import rating_jobs
@@ -130,6 +131,32 @@ def time_based_split(spark: SparkSession, base: str) -> DataFrame:
     return split_by_time(timed, 0.8).select(*rf.RATING_COLUMNS, "ts", "part")
 
 
+def staged_batches(rows: DataFrame, columns: list[str], n_batches: int, path: str) -> DataFrame:
+    """Deal rows to ``n_batches`` disjoint batches by their position in the file; written once, partitioned by ``part``."""
+    cut = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(n_batches)).cast("int")
+    dealt = rows.select(*columns, cut.alias("part"))
+    dealt.write.partitionBy("part").parquet(path)
+    return rows.sparkSession.read.schema(dealt.schema).parquet(path)
+
+
+def rating_profile_merge(
+    spark: SparkSession, base: str, n_batches: int = 4, order: list[int] | None = None, root: str | None = None
+) -> DataFrame:
+    """Keep the numbers of ratings, rated movies and rating users current, exactly, without reading old ratings again.
+
+    Each batch is reduced to bitmaps of its ids, which are merged into a keyed table.
+    With ``root``, the table lives in that folder, and a job that was stopped carries
+    on where it was.
+    """
+    run = run_dir(spark, "rating_profile_merge")
+    staged = staged_batches(positioned_ratings(spark, base), rf.RATING_COLUMNS, n_batches, os.path.join(run, "incoming"))
+    table = os.path.join(root or run, "ids")
+    rule = kt.combined(["kind", "bucket"], rating_ops.bitmap_merge())
+    for b in order if order is not None else range(n_batches):
+        kt.merge_batch(rating_ops.id_bitmaps(staged.where(F.col("part") == b)), table, f"ratings{b}", rule)
+    return rating_ops.counts_from_bitmaps(kt.read_current(spark, table, rating_ops.BITMAP_SCHEMA, rule))
+
+
 def word_count_merge(
     spark: SparkSession, base: str, n_batches: int = 4, order: list[int] | None = None, root: str | None = None
 ) -> DataFrame:
@@ -144,10 +171,7 @@ def word_count_merge(
     run = run_dir(spark, "word_count_merge")
     root = root or run
     lines = read_lines(spark, base, "corpus_lines", with_position=True)
-    cut = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(n_batches)).cast("int")
-    staged_path = os.path.join(run, "incoming")
-    lines.select("value", cut.alias("part")).write.partitionBy("part").parquet(staged_path)
-    staged = spark.read.schema("value string, part int").parquet(staged_path)
+    staged = staged_batches(lines, ["value"], n_batches, os.path.join(run, "incoming"))
     table = os.path.join(root, "counts")
     rule = kt.combined(["word"], [F.sum("n").cast("bigint").alias("n")])
     for b in order if order is not None else range(n_batches):

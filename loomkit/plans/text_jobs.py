@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loomkit.operators import metrics, text, tuning
 from loomkit.operators.splits import assign_folds, assign_parts
+from loomkit.plans.table_jobs import write_table
 from loomkit.session import run_dir
 from loomkit.sources.tables import read_table
 
@@ -53,6 +54,13 @@ def text_classifier_score(spark: SparkSession, base: str) -> DataFrame:
     return text.score_texts(_fit(spark, base), new_texts(spark, base))
 
 
+def text_prediction_reasons(spark: SparkSession, base: str) -> DataFrame:
+    """Each word's part in the classifier's decision on every new text, from the written weights."""
+    path = os.path.join(run_dir(spark, "text_prediction_reasons"), "weights")
+    weights = write_table(text.classifier_weights(spark, _fit(spark, base)), path)
+    return text.prediction_reasons(new_texts(spark, base), weights)
+
+
 def save_reload_train(spark: SparkSession, base: str) -> DataFrame:
     """Save the unfitted pipeline, load it back and fit the loaded copy."""
     path = os.path.join(run_dir(spark, "save_reload_train"), "pipeline")

@@ -43,6 +43,7 @@ CASES = {
     "occupation_ratings": (rating_jobs.sql_over_views, rating_jobs.OCCUPATION_RATINGS_SQL),
     "latest_ratings": (table_jobs.latest_ratings, table_jobs.LATEST_RATINGS_SQL),
     "upsert_merge": (table_jobs.rating_upsert_merge, table_jobs.LATEST_RATINGS_SQL),
+    "rating_profile_merge": (table_jobs.rating_profile_merge, rating_jobs.RATING_PROFILE_SQL),
     "time_split": (table_jobs.time_based_split, table_jobs.TIME_SPLIT_SQL),
     "word_count_merge": (table_jobs.word_count_merge, word_jobs.WORD_COUNT_SQL),
     "explode_words": (word_jobs.explode_words, word_jobs.EXPLODE_WORDS_SQL),
