@@ -29,6 +29,23 @@ def rating_quarantine_lines(spark: SparkSession, base: str) -> DataFrame:
     return write_table(reduce(DataFrame.unionByName, lines), os.path.join(run_dir(spark, "rating_quarantine_lines"), "lines"))
 
 
+def rating_ingest_audit(spark: SparkSession, base: str, most_rejected: float = 0.5) -> DataFrame:
+    """Write the typed rows and rejected lines of the three files, and return how many lines of each went where.
+
+    The lines are counted while they are written, so the audit needs no second scan. A
+    file with a larger share of rejected lines than ``most_rejected`` fails the job, as
+    its format has probably changed.
+    """
+    root, counts = run_dir(spark, "rating_ingest_audit"), []
+    for name, columns in (("rating_lines", rf.RATING_COLUMNS), ("user_lines", rf.USER_COLUMNS), ("movie_lines", rf.MOVIE_COLUMNS)):
+        found = rf.write_and_count(PARSERS[name](read_lines(spark, base, name)), columns, os.path.join(root, name))
+        n_lines, n_valid, n_rejected = (found[c] for c in ("n_lines", "n_valid", "n_rejected"))
+        if n_rejected > most_rejected * n_lines:
+            raise ValueError(f"{n_rejected} of {n_lines} lines of {name} are rejected")
+        counts.append((name, n_lines, n_valid, n_rejected))
+    return spark.createDataFrame(counts, "source string, n_lines bigint, n_valid bigint, n_rejected bigint")
+
+
 def missing_reference_ids(spark: SparkSession, base: str) -> DataFrame:
     """Users and movies of the ratings that have no valid line of their own, with the ratings that reports would lose.
 
@@ -68,6 +85,14 @@ _ALL_CTES = with_ctes(PARSED_RATINGS_CTE, PARSED_USERS_CTE, PARSED_MOVIES_CTE, _
 
 QUARANTINE_LINES_SQL = _ALL_CTES + "SELECT source, value, reason, n_fields FROM rejected"
 
+INGEST_AUDIT_SQL = _ALL_CTES + """,
+files AS (
+    SELECT 'rating_lines' AS source, COUNT(*) AS n_lines FROM rating_lines
+    UNION ALL SELECT 'user_lines', COUNT(*) FROM user_lines
+    UNION ALL SELECT 'movie_lines', COUNT(*) FROM movie_lines)
+SELECT source, n_lines, n_lines - COUNT(reason) AS n_valid, COUNT(reason) AS n_rejected
+FROM files LEFT JOIN rejected USING (source) GROUP BY source, n_lines"""
+
 MISSING_IDS_SQL = _ALL_CTES + f""",
 bad AS (
     SELECT source, TRY_CAST(regexp_extract(value, '^\\s*({INT_RE})\\s*(::|$)', 1) AS INTEGER) AS id, COUNT(*) AS n

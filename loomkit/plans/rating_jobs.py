@@ -8,6 +8,7 @@ all reports agree on which lines count.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from loomkit.operators import ratings as ops
 from loomkit.plans.line_sql import PARSED_MOVIES_CTE, PARSED_RATINGS_CTE, PARSED_USERS_CTE, split_sql, with_ctes
 from loomkit.session import run_dir
 from loomkit.sources import rating_files as rf
-from loomkit.sources.tables import read_lines
+from loomkit.sources.tables import read_lines, write_bucketed
 
 
 def ratings_table(spark: SparkSession, base: str) -> DataFrame:
@@ -143,6 +144,20 @@ def item_rating_report(spark: SparkSession, base: str) -> DataFrame:
     return ops.item_rating_report(spark.table("ratings"), spark.table("movies"))
 
 
+def tables_by_movie(spark: SparkSession, base: str, buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Typed ratings and movies, stored once in buckets by movie id for reports that are run again and again."""
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    root, run = run_dir(spark, "tables_by_movie"), uuid.uuid4().hex
+    tables = {"ratings": ratings_table(spark, base), "movies": movies_table(spark, base)}
+    ratings, movies = (write_bucketed(t, f"{name}_{run}", os.path.join(root, name), "movie_id", buckets) for name, t in tables.items())
+    return ratings, movies
+
+
+def stored_rating_report(spark: SparkSession, base: str) -> DataFrame:
+    """The per-movie report from tables stored by movie id, whose grouping and join need no shuffle."""
+    return ops.item_rating_report(*tables_by_movie(spark, base))
+
+
 def head_rows(spark: SparkSession, base: str) -> DataFrame:
     return ops.head_rows(ratings_table(spark, base), movies_table(spark, base), 20)
 

@@ -9,7 +9,7 @@ the same expression, so ``rows + rejects == lines`` holds by construction.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loomkit.functions.lines import (
@@ -162,3 +162,11 @@ def write_ingested(parsed: DataFrame, columns: list[str], out_dir: str) -> None:
     parsed.select(*columns, line, "reason", status.alias("status")).write.mode("overwrite").partitionBy(
         "status"
     ).parquet(out_dir)
+
+
+def write_and_count(parsed: DataFrame, columns: list[str], out_dir: str) -> dict[str, int]:
+    """Like :func:`write_ingested`; also returns n_lines, n_valid and n_rejected, counted while the rows are written."""
+    seen, accepted = Observation(), F.col("reason").isNull()
+    counts = [F.count(F.lit(1)).alias("n_lines"), F.count_if(accepted).alias("n_valid"), F.count_if(~accepted).alias("n_rejected")]
+    write_ingested(parsed.observe(seen, *counts), columns, out_dir)
+    return seen.get

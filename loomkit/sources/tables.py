@@ -45,3 +45,14 @@ def read_lines(spark: SparkSession, base_dir: str, name: str, with_position: boo
 def scan_text_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a plain text file (or folder of them) as one ``value`` row per line."""
     return spark.read.text(path)
+
+
+def write_bucketed(df: DataFrame, name: str, path: str, key: str, buckets: int) -> DataFrame:
+    """Store ``df`` below ``path`` as catalogue table ``name``, dealt by ``key`` and sorted by it, and return the table.
+
+    Tables with the same key and number of buckets are joined and grouped by that key
+    without a shuffle, as often as they are read. Each bucket is one file.
+    """
+    dealt = df.repartition(buckets, key)
+    dealt.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)

@@ -11,8 +11,9 @@ import pandas as pd
 import pytest
 
 from helpers import rows_of
+from loomkit.operators import ratings as rating_ops
 from loomkit.operators.splits import assign_parts
-from loomkit.plans import model_jobs, rating_jobs, table_jobs, text_jobs
+from loomkit.plans import line_quality_jobs, model_jobs, rating_jobs, table_jobs, text_jobs
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -110,3 +111,22 @@ def test_saved_text_classifier_scores_like_the_fitted_one(spark, data_dir):
     assert np.allclose(fitted["p1"], saved["p1"], atol=1e-6)
     retrained, first = text_jobs.save_reload_train(spark, base).toPandas(), text_jobs.text_classifier_fit(spark, base).toPandas()
     assert list(retrained.columns) == list(first.columns) and len(retrained) == len(first)
+
+
+def test_tables_by_movie_join_without_a_shuffle(spark, data_dir):
+    ratings, movies = rating_jobs.tables_by_movie(spark, os.path.join(data_dir, "sf0.001"), 3)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = rating_ops.item_rating_stats(ratings).join(movies, "movie_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_a_file_of_another_format_fails_the_audit(spark, tmp_path):
+    for name in ("rating_lines", "user_lines", "movie_lines"):
+        spark.createDataFrame([("1,2,3",), ("1::2::3::4",)], "value string").write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(ValueError, match="2 of 2 lines of user_lines"):
+        line_quality_jobs.rating_ingest_audit(spark, str(tmp_path))

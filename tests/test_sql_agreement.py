@@ -30,6 +30,8 @@ CASES = {
     "genre_rows": (rating_jobs.split_genres, rating_jobs.GENRE_ROWS_SQL),
     "item_rating_stats": (rating_jobs.item_rating_stats, rating_jobs.ITEM_RATING_STATS_SQL),
     "item_rating_report": (rating_jobs.item_rating_report, rating_jobs.ITEM_RATING_REPORT_SQL),
+    "stored_rating_report": (rating_jobs.stored_rating_report, rating_jobs.ITEM_RATING_REPORT_SQL),
+    "ingest_audit": (line_quality_jobs.rating_ingest_audit, line_quality_jobs.INGEST_AUDIT_SQL),
     "report_head": (rating_jobs.head_rows, rating_jobs.REPORT_HEAD_SQL),
     "popularity_rank": (rating_jobs.sort_by_popularity, rating_jobs.POPULARITY_RANK_SQL),
     "user_activity": (rating_jobs.user_activity, rating_jobs.USER_ACTIVITY_SQL),
