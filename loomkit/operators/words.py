@@ -17,10 +17,19 @@ from pyspark.sql import functions as F
 from loomkit.functions.words import classifier_tokens, space_words
 from loomkit.operators.ordering import top_k
 
+LINE_BYTES_IN_TASK = 1 << 19
+
 
 def explode_words(lines: DataFrame) -> DataFrame:
-    """One row per space-separated word: value, 1-based pos, word."""
-    return lines.select("value", F.posexplode(space_words(F.col("value"))).alias("pos", "word")).select(
+    """One row per space-separated word: value, 1-based pos, word.
+
+    Every row repeats its line, so a line of 4,000 words stands in 4,000 rows. Parquet
+    stores a repeated value once, but only while the different values of a file fit its
+    dictionary (1 MB by default). Lines are therefore dealt over tasks of LINE_BYTES_IN_TASK.
+    """
+    size = lines.agg(F.sum(F.octet_length("value"))).first()[0] or 0
+    dealt = lines.repartition(size // LINE_BYTES_IN_TASK + 1)
+    return dealt.select("value", F.posexplode(space_words(F.col("value"))).alias("pos", "word")).select(
         "value", (F.col("pos") + 1).cast("int").alias("pos"), "word"
     )
 

@@ -14,6 +14,7 @@ from helpers import duckdb_rows, rows_of
 from loomkit.functions import lines
 from loomkit.operators import models as ml_ops
 from loomkit.operators import recommend as rec
+from loomkit.operators.words import explode_words
 from loomkit.plans import model_jobs, rating_jobs, recommend_jobs, table_jobs, text_jobs, word_jobs
 from loomkit.sources import rating_files as rf
 from loomkit.streaming import jobs
@@ -129,3 +130,13 @@ def test_saved_and_loaded_classifier_scores_alike(spark, small):
     assert text_jobs.cv_best_score(spark, small).count() > 0
     assert model_jobs.linear_score(spark, small).count() == model_jobs.scan_libsvm(spark, small).count()
     assert model_jobs.logistic_score(spark, small).count() == model_jobs.labeled_vectors(spark, small).count()
+
+
+def test_words_of_long_lines_are_stored_small(spark, tmp_path):
+    """2.4 MB of lines that stand in 120 rows each are not stored 120 times."""
+    texts = [" ".join(f"{line * 120 + at:019x}" for at in range(120)) for line in range(1000)]
+    lines_of = spark.createDataFrame([(t,) for t in texts], "value string").coalesce(1)
+    explode_words(lines_of).write.parquet(str(tmp_path / "words"))
+    stored = spark.read.parquet(str(tmp_path / "words"))
+    assert stored.count() == 120_000 and stored.distinct().count() == 120_000
+    assert sum(f.stat().st_size for f in (tmp_path / "words").glob("*.parquet")) < 3 * sum(map(len, texts))
