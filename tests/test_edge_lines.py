@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 
 import numpy as np
 import pytest
@@ -112,12 +111,10 @@ def test_factor_jobs_agree(spark, small):
         assert r.prediction == pytest.approx(factors["user", r.user_id] @ factors["movie", r.movie_id], rel=1e-3, abs=1e-3)
     top = recommend_jobs.als_recommend(spark, small)
     assert top.count() == 5 * top.select("user_id").distinct().count()
-    try:
-        titled = recommend_jobs.recommendation_titles(spark, small).collect()
-        assert len(titled) == 50 and all(r.title is not None for r in titled)
-    except Exception as error:  # some rated movies have no title; recommending one must name it
-        named = int(re.search(r"has no title: (\d+)", str(error))[1])
-        assert rating_jobs.movies_table(spark, small).where(F.col("movie_id") == named).count() == 0
+    titled = recommend_jobs.recommendation_titles(spark, small).collect()
+    known = {r.movie_id for r in rating_jobs.movies_table(spark, small).select("movie_id").collect()}
+    # Some rated movies have no title; only those are listed without one.
+    assert len(titled) == 50 and all((r.title is None) == (r.movie_id not in known) for r in titled)
 
 
 def test_saved_and_loaded_classifier_scores_alike(spark, small):

@@ -95,6 +95,18 @@ def test_titles_fail_on_unknown_movie(spark):
         rec.with_titles(recs, catalog).collect()
 
 
+def test_titles_are_null_for_unknown_movies_unless_strict(spark):
+    rows = [(1, 1, 10, 4.5), (1, 2, 99, 4.0), (2, 1, 7, 3.0), (2, 2, 99, 2.0)]
+    recs = spark.createDataFrame(rows, "user_id int, rank int, movie_id int, score double")
+    catalog = spark.createDataFrame([(10, "Known (2001)")], "movie_id int, title string")
+    titled = rec.with_titles(recs, catalog, strict=False).select("user_id", "rank", "movie_id", "score", "title").collect()
+    assert {tuple(r) for r in titled} == {(*r, "Known (2001)" if r[2] == 10 else None) for r in rows}
+    with pytest.raises(Exception, match="recommended movie has no title: 7, 99"):
+        rec.with_titles(recs, catalog).collect()
+    known = recs.where("movie_id = 10")
+    assert rec.with_titles(known, catalog).collect() == rec.with_titles(known, catalog, strict=False).collect()
+
+
 def test_ids_beyond_32_bits_fail(spark):
     rows = spark.createDataFrame([(1 << 33, 5, 4.0)], "user_id bigint, movie_id bigint, rating double")
     with pytest.raises(Exception, match="beyond 32 bits"):
