@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 QUERIES_IN_BLOCK = 512
 ITEMS_IN_BLOCK = 4096
-ITEMS_AT_ONCE = 256
+FIRST_ITEMS, ITEMS_AT_ONCE, QUERIES_AT_ONCE = 32, 2048, 256
 
 
 def _blocks(rows: DataFrame, size: int, columns: list[str]) -> DataFrame:
@@ -24,6 +24,16 @@ def _blocks(rows: DataFrame, size: int, columns: list[str]) -> DataFrame:
     return dealt.agg(F.collect_list(F.struct(*columns)).alias("_rows")).select(*[F.col("_rows")[c].alias(c) for c in columns])
 
 
+def _near_products(vectors: np.ndarray, offers: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of ``vectors`` and ``offers`` whose product is not below the vector's ``least``."""
+    found = []
+    for first in range(0, len(vectors), QUERIES_AT_ONCE):
+        part = slice(first, first + QUERIES_AT_ONCE)
+        near = np.flatnonzero(~(vectors[part] @ offers.T < least[part, None]))
+        found.append(near + first * len(offers))
+    return np.divmod(np.concatenate(found), len(offers))
+
+
 def best_items(
     vectors: np.ndarray, skip: tuple[np.ndarray, np.ndarray], item_ids: np.ndarray, offers: np.ndarray, n: int
 ) -> tuple[np.ndarray, np.ndarray, int]:
@@ -32,6 +42,8 @@ def best_items(
     ``skip``: row numbers of ``vectors`` and the item ids they must not get. Items are
     tried from the longest vector down. A product is at most the product of both
     lengths, so a search ends when that cannot reach the n-th score any more.
+    Single-precision matrix products find the few items that may reach that score;
+    only theirs are then summed exactly.
     """
     size = np.sqrt((offers**2).sum(1))
     order = np.lexsort((item_ids, -size))
@@ -39,29 +51,47 @@ def best_items(
     by_id = np.argsort(item_ids)
     place = by_id[np.minimum(np.searchsorted(item_ids, skip[1], sorter=by_id), len(item_ids) - 1)]
     hit = item_ids[place] == skip[1]
-    left_out = np.zeros((len(vectors), len(item_ids)), dtype=bool)
-    left_out[skip[0][hit], place[hit]] = True
+    left_out = np.unique(skip[0][hit].astype(np.int64) * len(item_ids) + place[hit])
 
     own_size = np.sqrt((vectors**2).sum(1)) * (1 + 1e-9)  # room for rounding
+    rough_vectors, rough_offers = vectors.astype(np.float32), offers.astype(np.float32)
+    rounding = (vectors.shape[1] + 4) * np.finfo(np.float32).eps
     ids, scores = np.full((len(vectors), n), np.iinfo(item_ids.dtype).max), np.full((len(vectors), n), -np.inf)
-    products = 0
-    for first in range(0, len(item_ids), ITEMS_AT_ONCE):
+    products = first = 0
+    while first < len(item_ids):
         rows = np.flatnonzero(own_size * size[first] >= scores[:, -1])
         if not len(rows):
             break
-        part = slice(first, first + ITEMS_AT_ONCE)
-        score = np.zeros((len(rows), len(item_ids[part])))
-        for own, other in zip(vectors[rows].T, offers[part].T):
-            score += own[:, None] * other
-        products += score.size
-        score[left_out[rows, part]] = -np.inf
-        score = np.c_[scores[rows], score]
-        offered = np.c_[ids[rows], np.broadcast_to(item_ids[part], (len(rows), len(item_ids[part])))]
-        best = np.lexsort((offered, -score))[:, :n]
-        ids[rows], scores[rows] = np.take_along_axis(offered, best, 1), np.take_along_axis(score, best, 1)
+        # As many as were tried before, so that few of them beat the n-th score.
+        part = slice(first, first + min(max(first, FIRST_ITEMS), ITEMS_AT_ONCE))
+        least = scores[rows, -1] - rounding * own_size[rows] * size[first]
+        least = np.nextafter(least.astype(np.float32), np.float32(-np.inf))
+        row, item = _near_products(rough_vectors[rows], rough_offers[part], least)
+        products += len(rows) * len(item_ids[part])
+        row, item = rows[row], item + first
+        first = part.stop
+        if len(left_out):
+            pair = row * len(item_ids) + item
+            wanted = left_out[np.minimum(np.searchsorted(left_out, pair), len(left_out) - 1)] != pair
+            row, item = row[wanted], item[wanted]
+        score = np.zeros(len(row))
+        for own, other in zip(vectors[row].T, offers[item].T):
+            score += own * other
+        _put_best(ids, scores, row, item_ids[item], score)
     return ids, scores, products
 
 
+def _put_best(ids: np.ndarray, scores: np.ndarray, row: np.ndarray, item_id: np.ndarray, score: np.ndarray) -> None:
+    """Put each scored item into the list of its row if it is among the best there; equal scores by the smaller id."""
+    n, rows = ids.shape[1], np.unique(row)
+    row = np.concatenate([np.repeat(rows, n), row])
+    item_id, score = np.concatenate([ids[rows].ravel(), item_id]), np.concatenate([scores[rows].ravel(), score])
+    order = np.lexsort((item_id, -score, row))
+    rank = np.arange(len(order)) - np.searchsorted(row[order], row[order])
+    best = order[rank < n]
+    ids[rows], scores[rows] = item_id[best].reshape(-1, n), score[best].reshape(-1, n)
+
+
 def top_items(queries: DataFrame, items: DataFrame, n: int) -> DataFrame:
     """The ``n`` items with the highest dot product for every query: id, rank 1..n, item_id, score.
 
@@ -69,8 +99,8 @@ def top_items(queries: DataFrame, items: DataFrame, n: int) -> DataFrame:
     query must not get; ``items`` holds id and features. Equal scores are ranked
     by the smaller item id. Blocks of queries meet blocks of items, and each pair
     of blocks passes on at most ``n`` items a query, so no product of single rows
-    is ever built; short item vectors are left out where they cannot be among the best. Products are summed factor by factor in a fixed order: items
-    with equal factors tie exactly.
+    is ever built; short item vectors are left out where they cannot be among the best.
+    Scores are summed factor by factor in a fixed order: items with equal factors tie exactly.
     """
     wanted = _blocks(queries, QUERIES_IN_BLOCK, ["id", "features", "skip"])
     offered = _blocks(items, ITEMS_IN_BLOCK, ["id", "features"]).select(F.col("id").alias("item_id"), F.col("features").alias("item_features"))

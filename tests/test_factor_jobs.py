@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -138,6 +139,24 @@ def test_short_vectors_are_left_out():
     assert products < score.size / 4
 
 
+def test_lists_among_many_items_of_one_length_are_quick_and_exact():
+    """Lengths rule nothing out here: every vector is multiplied with every item."""
+    rng = np.random.default_rng(8)
+    unit = lambda n: (lambda v: v / np.linalg.norm(v, axis=1)[:, None])(rng.normal(size=(n, 20)))
+    vectors, offers, ids = unit(4096), unit(40_000), rng.permutation(40_000).astype(np.int32)
+    offers[20_000:20_100] = offers[:100]  # these tie
+    none = np.empty(0, dtype=np.int32)
+    start = time.process_time()
+    got_ids, got_scores, _ = fac.best_items(vectors, (none, none), ids, offers, 5)
+    assert time.process_time() - start < 6
+    some = vectors[:100] @ offers.T
+    assert np.allclose(got_scores[:100], -np.sort(-some, axis=1)[:, :5])
+    place = np.argsort(ids)[got_ids]
+    assert np.allclose(got_scores, np.einsum("qk,qnk->qn", vectors, offers[place]))
+    tied = got_scores[:, :-1] == got_scores[:, 1:]
+    assert tied.any() and (got_ids[:, :-1] < got_ids[:, 1:])[tied].all()
+
+
 def test_new_users_get_lists_from_their_own_ratings(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     rows = factor_jobs.new_user_recommendations(spark, base).toPandas()
