@@ -12,16 +12,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERIES_IN_BLOCK = 512
-ITEMS_IN_BLOCK = 4096
+QUERIES_IN_BLOCK = 1 << 13
+ITEMS_IN_BLOCK = 1 << 17
 FIRST_ITEMS, ITEMS_AT_ONCE, QUERIES_AT_ONCE = 32, 2048, 256
 
 
 def _blocks(rows: DataFrame, size: int, columns: list[str]) -> DataFrame:
-    """Rows dealt by id into blocks of about ``size``, each column as a list in the same order."""
+    """Rows dealt by id into blocks of about ``size``, one to a task, each column as a list in the same order."""
     blocks = max(1, -(-rows.count() // size))
-    dealt = rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("_block"))
-    return dealt.agg(F.collect_list(F.struct(*columns)).alias("_rows")).select(*[F.col("_rows")[c].alias(c) for c in columns])
+    dealt = rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("_block"))
+    listed = dealt.agg(F.collect_list(F.struct(*columns)).alias("_rows")).repartitionById(blocks, "_block")
+    return listed.select(*[F.col("_rows")[c].alias(c) for c in columns])
 
 
 def _near_products(vectors: np.ndarray, offers: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

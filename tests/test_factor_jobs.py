@@ -7,6 +7,7 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loomkit.operators import factors as fac
 from loomkit.operators.metrics import threshold_counts
@@ -33,6 +34,13 @@ def test_top_items_equal_brute_force_over_many_blocks(spark, small_blocks):
     assert sorted(tuple(r) for r in fac.top_items(wanted, offered, 5).collect()) == sorted(expected)
 
 
+def test_blocks_are_few_and_alone_in_their_tasks(spark):
+    blocks = fac._blocks(spark.range(30_000), fac.QUERIES_IN_BLOCK, ["id"])
+    tasks = [r[0] for r in blocks.select(F.spark_partition_id()).collect()]
+    assert len(tasks) == len(set(tasks)) == 4
+    assert blocks.select(F.explode("id")).distinct().count() == 30_000
+
+
 def test_top_items_without_rows_or_with_few_items(spark):
     wanted = spark.createDataFrame([(1, [1.0], [10]), (2, [1.0], [10, 11])], "id int, features array<double>, skip array<int>")
     offered = spark.createDataFrame([(10, [2.0]), (11, [1.0])], "id int, features array<double>")
