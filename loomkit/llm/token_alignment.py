@@ -109,9 +109,15 @@ def aligned_word(word: str, left: Tokenizer, right: Tokenizer) -> tuple[bytes, b
     a_bytes, b_bytes = list(map(left.tokens.__getitem__, a)), list(map(right.tokens.__getitem__, b))
     if not b"".join(a_bytes) == b"".join(b_bytes) == b" " + word.encode("utf-8", "surrogatepass"):
         return b"", b"", 0, 0
+    if len(a) == len(b) and list(map(len, a_bytes)) == list(map(len, b_bytes)):  # both cut the word alike
+        groups = [f"{x}|{y}" for x, y in zip(a, b)]
+        return ";".join(groups).encode(), array("q", [x << 32 | y for x, y in zip(a, b)]).tobytes(), len(a), len(b)
     groups, pairs, i, j = [], [], 0, 0
     for a_end, b_end in zip(*common_ends(a_bytes, b_bytes)):
-        groups.append(",".join(map(str, a[i:a_end])) + "|" + ",".join(map(str, b[j:b_end])))
+        if a_end - i == b_end - j == 1:
+            groups.append(f"{a[i]}|{b[j]}")
+        else:
+            groups.append(",".join(map(str, a[i:a_end])) + "|" + ",".join(map(str, b[j:b_end])))
         pairs.append(a[a_end - 1] << 32 | b[b_end - 1])
         i, j = a_end, b_end
     return ";".join(groups).encode(), array("q", pairs).tobytes(), len(a), len(b)
