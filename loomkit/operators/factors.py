@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 QUERIES_IN_BLOCK = 1 << 13
 ITEMS_IN_BLOCK = 1 << 17
 FIRST_ITEMS, ITEMS_AT_ONCE, QUERIES_AT_ONCE = 32, 2048, 256
+MANY_RATINGS = 1 << 12
 
 
 def _blocks(rows: DataFrame, size: int, columns: list[str]) -> DataFrame:
@@ -135,17 +136,20 @@ def with_rated(users: DataFrame, ratings: DataFrame) -> DataFrame:
 def user_equations(ratings: DataFrame, movie_factors: DataFrame, rank: int) -> DataFrame:
     """The sums that determine every user's factors: user_id, n_ratings, ``gram`` (V'V, upper half by rows) and ``right`` (V'r).
 
-    V holds the factors of the rated movies, a row for each rating. The sums are
-    combined inside every task first, so an account with a large share of all
-    ratings sends one row a task.
+    V holds the factors of the rated movies, a row for each rating. The sums are much
+    longer than a rating with its factors, so ratings travel to their user's task and
+    are summed there, however many tasks read them. Accounts with over ``MANY_RATINGS``
+    are summed inside every reading task first: they send one row a task.
     """
-    rated = ratings.join(movie_factors.select(F.col("id").alias("movie_id"), F.col("features").cast("array<double>").alias("v")), "movie_id")
-    at = lambda i: F.get("v", F.lit(i))
-    gram = [F.sum(at(i) * at(j)).alias(f"g{i}_{j}") for i in range(rank) for j in range(i, rank)]
-    right = [F.sum(at(i) * F.col("rating")).alias(f"r{i}") for i in range(rank)]
-    sums = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings"), *gram, *right)
-    gram_names = [f"g{i}_{j}" for i in range(rank) for j in range(i, rank)]
-    return sums.select("user_id", "n_ratings", F.array(*gram_names).alias("gram"), F.array(*[f"r{i}" for i in range(rank)]).alias("right"))
+    rated = ratings.join(movie_factors.select(F.col("id").alias("movie_id"), "features"), "movie_id").select("user_id", "rating", "features")
+    busy = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MANY_RATINGS).select("user_id")
+    at = lambda i: F.get("features", F.lit(i)).cast("double")
+    gram = {f"g{i}_{j}": F.sum(at(i) * at(j)) for i in range(rank) for j in range(i, rank)}
+    right = {f"r{i}": F.sum(at(i) * F.col("rating")) for i in range(rank)}
+    totals = [F.count(F.lit(1)).alias("n_ratings"), *[total.alias(name) for name, total in (gram | right).items()]]
+    few = rated.join(busy, "user_id", "left_anti").repartition("user_id").groupBy("user_id").agg(*totals)
+    many = rated.join(busy, "user_id", "left_semi").groupBy("user_id").agg(*totals)
+    return few.unionByName(many).select("user_id", "n_ratings", F.array(*gram).alias("gram"), F.array(*right).alias("right"))
 
 
 def _systems(gram: pd.Series, right: pd.Series, n: pd.Series, reg_param: float) -> tuple[np.ndarray, np.ndarray]:

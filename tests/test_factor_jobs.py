@@ -64,6 +64,47 @@ def test_solved_factors_and_their_residual(spark):
         assert row["residual"] < 1e-9
 
 
+def _shuffled_bytes(node) -> int:
+    """Bytes that the shuffles of an executed plan have sent."""
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return _shuffled_bytes(node.executedPlan())
+    if name.endswith("QueryStage"):
+        return _shuffled_bytes(node.plan())
+    own = node.metrics().apply("dataSize").value() if name == "Exchange" else 0
+    return own + sum(_shuffled_bytes(node.children().apply(i)) for i in range(node.children().size()))
+
+
+def _spread_ratings(spark):
+    """30 users whose 40 ratings each lie in 40 different partitions, and the factors of 40 movies."""
+    features = F.transform(F.sequence(F.lit(1), F.lit(20)), lambda i: F.sin(i * (F.col("id") + 1)).cast("float"))
+    movies = spark.range(40).select(F.col("id").cast("int").alias("id"), features.alias("features"))
+    ratings = spark.range(1200, numPartitions=40).select(
+        (F.col("id") % 30).cast("int").alias("user_id"), F.floor(F.col("id") / 30).cast("int").alias("movie_id"), (F.col("id") % 7 % 5 + 1.0).alias("rating")
+    )
+    return ratings, movies
+
+
+def test_equations_shuffle_no_sums_of_scattered_users(spark):
+    equations = fac.user_equations(*_spread_ratings(spark), 20)
+    assert len(equations.collect()) == 30
+    # One user's sums take 1,848 bytes, a rating with its movie's factors about 150.
+    assert 1200 * 100 < _shuffled_bytes(equations._jdf.queryExecution().executedPlan()) < 1200 * 400
+
+
+def test_equations_of_busy_accounts_are_the_same(spark, monkeypatch):
+    ratings, movies = _spread_ratings(spark)
+    ratings = ratings.where("user_id < 10 or movie_id < 5")
+    found = []
+    for many in (1000, 20, 0):
+        monkeypatch.setattr(fac, "MANY_RATINGS", many)
+        found.append(fac.user_equations(ratings, movies, 20).toPandas().sort_values("user_id"))
+    for other in found:
+        assert other["user_id"].tolist() == list(range(30)) and other["n_ratings"].tolist() == [40] * 10 + [5] * 20
+        for column in ("gram", "right"):
+            assert np.allclose(np.stack(other[column]), np.stack(found[0][column]))
+
+
 def test_recommendation_feed_laws(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     feed = factor_jobs.user_recommendation_feed(spark, base).toPandas()
