@@ -12,7 +12,7 @@ from loomkit.functions.lines import int32_or_null
 from loomkit.plans import rating_jobs
 from loomkit.plans.line_sql import INT_RE, PARSED_MOVIES_CTE, PARSED_RATINGS_CTE, PARSED_USERS_CTE, with_ctes
 from loomkit.plans.table_jobs import write_table
-from loomkit.session import run_dir
+from loomkit.session import run_dir, sibling_session
 from loomkit.sources import rating_files as rf
 from loomkit.sources.tables import read_lines
 
@@ -36,9 +36,9 @@ def rating_ingest_audit(spark: SparkSession, base: str, most_rejected: float = 0
     file with a larger share of rejected lines than ``most_rejected`` fails the job, as
     its format has probably changed.
     """
-    root, counts = run_dir(spark, "rating_ingest_audit"), []
+    root, counts, observing = run_dir(spark, "rating_ingest_audit"), [], sibling_session(spark)
     for name, columns in (("rating_lines", rf.RATING_COLUMNS), ("user_lines", rf.USER_COLUMNS), ("movie_lines", rf.MOVIE_COLUMNS)):
-        found = rf.write_and_count(PARSERS[name](read_lines(spark, base, name)), columns, os.path.join(root, name))
+        found = rf.write_and_count(PARSERS[name](read_lines(observing, base, name)), columns, os.path.join(root, name))
         n_lines, n_valid, n_rejected = (found[c] for c in ("n_lines", "n_valid", "n_rejected"))
         if n_rejected > most_rejected * n_lines:
             raise ValueError(f"{n_rejected} of {n_lines} lines of {name} are rejected")

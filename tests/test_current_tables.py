@@ -9,6 +9,9 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from helpers import rows_of
 from loomkit.operators import ratings as rating_ops
@@ -130,3 +133,12 @@ def test_a_file_of_another_format_fails_the_audit(spark, tmp_path):
         spark.createDataFrame([("1,2,3",), ("1::2::3::4",)], "value string").write.parquet(f"{tmp_path}/{name}.parquet")
     with pytest.raises(ValueError, match="2 of 2 lines of user_lines"):
         line_quality_jobs.rating_ingest_audit(spark, str(tmp_path))
+
+
+def test_classifiers_score_after_an_audit(spark, tmp_path):
+    """The audit observes its writes; the session that ran it must still be able to send fitted models to tasks."""
+    for name, line in (("rating_lines", "1::2::3::4"), ("user_lines", "1::M::35::17::00255"), ("movie_lines", "2::Title (2001)::Drama")):
+        spark.createDataFrame([(line,)], "value string").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert [r["n_valid"] for r in line_quality_jobs.rating_ingest_audit(spark, str(tmp_path)).collect()] == [1, 1, 1]
+    rows = spark.range(20).select((F.col("id") % 2).cast("double").alias("label"), array_to_vector(F.array("id")).alias("features"))
+    assert len(LogisticRegression(maxIter=2).fit(rows).transform(rows).select("prediction").collect()) == 20
