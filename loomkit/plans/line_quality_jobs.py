Parse only doubtful lines in rating_quarantine_lines

Symptom: listing the few rejected lines of the rating files took 1837 JVM CPU seconds per GB of input, 60 s in one stage for 3.1 million lines.
Evidence: the plan evaluates the filter on the reason below the parse, so it splits each line again for every field that the reason looks at; nearly all CPU samples were in regular expressions.
Fix: lines that one pattern shows to be valid are dropped first, and only the others are parsed; missing_reference_ids finds rejected lines the same way.
Effect: at 1 GB of input CPU 620 -> 118 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 52 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3334 -> 217 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 96 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 615 -> 106 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 52 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -17,10 +17,18 @@ from loomkit.sources import rating_files as rf
 from loomkit.sources.tables import read_lines
 
 PARSERS = {"rating_lines": rf.parse_ratings, "user_lines": rf.parse_users, "movie_lines": rf.parse_movies}
+PLAIN_LINES = {"rating_lines": rf.PLAIN_RATING, "user_lines": rf.PLAIN_USER, "movie_lines": rf.PLAIN_MOVIE}
 
 
 def _rejected(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return rf.rejected(PARSERS[name](read_lines(spark, base, name)))
+    """The rejected lines of a file.
+
+    Spark repeats the parse in the filter on ``reason``, once for every field that the reason
+    looks at. Most lines are valid and one match tells so; only the others are parsed.
+    """
+    value = F.col("value")
+    unsure = read_lines(spark, base, name).where(value.isNull() | ~value.rlike(PLAIN_LINES[name]))
+    return rf.rejected(PARSERS[name](unsure))
 
 
 def rating_quarantine_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -28,6 +28,13 @@ RATING_COLUMNS = ["user_id", "movie_id", "rating"]
 USER_COLUMNS = ["user_id", "gender", "age", "occupation", "zip"]
 MOVIE_COLUMNS = ["movie_id", "title", "genres"]
 
+# A line that matches its file's pattern is valid: numbers of up to 9 digits fit an int, and no field
+# holds a colon. Other lines can be valid too, which only parsing them tells.
+_INT = "[+-]?[0-9]{1,9}"
+PLAIN_RATING = rf"^{_INT}::{_INT}::[+-]?[0-9]+(\.[0-9]+)?::[^:]+\z"
+PLAIN_USER = rf"^{_INT}::[^:]*::{_INT}::{_INT}::[^:]+\z"
+PLAIN_MOVIE = rf"^{_INT}::[^:]*::[^:]+\z"
+
 # Epoch seconds at which the years 1 to 9999 begin and end (UTC).
 FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 

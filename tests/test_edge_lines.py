@@ -14,7 +14,7 @@ from loomkit.functions import lines
 from loomkit.operators import models as ml_ops
 from loomkit.operators import recommend as rec
 from loomkit.operators.words import explode_words
-from loomkit.plans import model_jobs, rating_jobs, recommend_jobs, table_jobs, text_jobs, word_jobs
+from loomkit.plans import line_quality_jobs, model_jobs, rating_jobs, recommend_jobs, table_jobs, text_jobs, word_jobs
 from loomkit.sources import rating_files as rf
 from loomkit.streaming import jobs
 
@@ -42,6 +42,21 @@ def test_numbers_allow_no_line_end(spark):
     assert [r[0] for r in texts.select(lines.int32_or_null(F.col("t"))).collect()] == [None, None, -7, None]
 
 
+@pytest.mark.parametrize("name, texts", [
+    ("rating_lines", ["1::2::3::4", "+1::-2::3.5::x", "1::2::3::4::", "1::2:::3::4", "1::2::3:::4", "1::2::3::", "1::2::3::4\n", "1::2:: 3 ::4",
+                      "999999999::2::3::4", "2147483648::2::3::4", "01234567890::2::3::4", "1::2::3.::4", "1::2\r::3::4", "1::2::3::4::5"]),
+    ("user_lines", ["1::F::25::3::123", "1::::25::3::123", "1::F::25::3::", "1::F::25::3::a:b", "1::F::25 ::3::123", "1::F:::25::3::1", "1::F::25::3000000000::1"]),
+    ("movie_lines", ["1::A: B::C|D", "1::A::B", "1::::B", "1::A::", "1::A:::", "x::A::B", "1::A::B::", "1::A\nB::C\n", "1::A::B::C", "3000000000::A::B"]),
+])
+def test_plain_lines_are_not_parsed_to_find_rejected_ones(spark, tmp_path, name, texts):
+    lines_of = spark.createDataFrame([(t,) for t in [*texts, texts[2], "", "::", "::::", "text", None]], "value string")
+    lines_of.write.parquet(f"{tmp_path}/{name}.parquet")
+    found = line_quality_jobs._rejected(spark, str(tmp_path), name)
+    assert rows_of(found.collect()) == rows_of(r for r in line_quality_jobs.PARSERS[name](lines_of).select("value", "n_fields", "reason").collect() if r.reason)
+    condition = found._jdf.queryExecution().executedPlan().toString().split("Filter ")[1]
+    assert "RLIKE(value" in condition.split("split(")[0].split("CASE")[0]
+
+
 def test_times_out_of_range_are_left_out(spark):
     texts = spark.createDataFrame([("1::2::3::99999999999999",), ("1::2::3::1704067984",)], "value string")
     assert rf.ratings_with_time(texts).count() == 1
