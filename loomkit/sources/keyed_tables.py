@@ -79,14 +79,20 @@ def latest(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     return reduce
 
 
-def _versions(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of the newest snapshot and of all batches after it."""
+def _stored(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of all batches after the newest snapshot, and that snapshot's rows if there is one."""
     schema = f"{schema}, {BATCH} bigint"
     rows = _read(spark, path, schema)
     newest = _read(spark, f"{path}_snapshots", "upto bigint, name string").agg(F.max(F.struct("upto", "name")).alias("s")).first()["s"]
     if newest is None:
-        return rows
-    return rows.where(F.col(BATCH) > newest["upto"]).unionByName(spark.read.schema(schema).parquet(f"{path}_{newest['name']}"))
+        return rows, None
+    return rows.where(F.col(BATCH) > newest["upto"]), spark.read.schema(schema).parquet(f"{path}_{newest['name']}")
+
+
+def _versions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of the newest snapshot and of all batches after it."""
+    rows, snapshot = _stored(spark, path, schema)
+    return rows if snapshot is None else rows.unionByName(snapshot)
 
 
 def compact(spark: SparkSession, path: str, schema: str, reduce: Callable[[DataFrame], DataFrame], upto: int) -> None:
@@ -122,8 +128,17 @@ def merge_batch(rows: DataFrame, path: str, batch: str | int, reduce: Callable[[
 
 
 def read_current(spark: SparkSession, path: str, schema: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The current table, one row per key. ``schema`` declares the stored columns."""
-    return reduce(_versions(spark, path, schema)).drop(BATCH)
+    """The current table, one row per key. ``schema`` declares the stored columns.
+
+    A table that holds its first batch only has one row per key as it is stored, so it is
+    not merged. Looking for a later batch reads one row at most.
+    """
+    rows, snapshot = _stored(spark, path, schema)
+    if snapshot is not None:
+        rows = rows.unionByName(snapshot)
+    elif rows.where(F.col(BATCH) > 0).isEmpty():
+        return rows.drop(BATCH)
+    return reduce(rows).drop(BATCH)
 
 
 def latest_batch_writer(path: str, keys: Sequence[str]):
